@@ -76,9 +76,8 @@ def variable_id(name: Column | str) -> Column:
     c = F.col(name) if isinstance(name, str) else name
     trimmed = F.regexp_replace(c, f"(?U)^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
     marker = F.coalesce(*[F.when(trimmed.rlike(f"(?iu){m}"), F.lit(m)) for m in DEPRECATION_MARKERS])
-    without = trimmed
-    for m in DEPRECATION_MARKERS:
-        without = F.when(marker == m, F.regexp_replace(without, f"(?iu){m}", "")).otherwise(without)
+    without = F.when(marker.isNull(), trimmed).otherwise(
+        F.regexp_replace(trimmed, F.concat(F.lit("(?iu)"), marker), F.lit("")))
     kept = F.regexp_replace(without, f"(?U)[^A-Za-z0-9{WHITESPACE_CLASS}]", "")
     underscored = F.regexp_replace(kept, f"(?U)[{WHITESPACE_CLASS}]+", "_")
     tagged = F.when(marker.isNotNull(), F.concat(underscored, F.lit("_"), marker)).otherwise(underscored)

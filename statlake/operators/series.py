@@ -153,14 +153,17 @@ def prepare_run(landed_files: DataFrame, series_rows: DataFrame, catalog: DataFr
     snap = snapshot or latest_run(landed_files)
     if snap is None:
         raise MissingCatalogError("no series run has been landed")
-    files = series_files(landed_files, snap)
+    # The per-file and per-code tables are bounded by the number of series
+    # files and catalog lines; they are cached so that the several jobs of a
+    # run reuse them instead of re-deriving them from the line table.
+    files = series_files(landed_files, snap).cache()
     lines = run_lines(series_rows, snap)
-    entries = catalog_entries(catalog, themes)
-    rejects = file_rejects(files, entries)
-    levels = level_values(lines)
+    entries = catalog_entries(catalog, themes).cache()
+    rejects = file_rejects(files, entries).cache()
+    levels = level_values(lines).cache()
     profile = level_profile(files, levels)
     accepted = (profile.join(rejects.select("file_name"), "file_name", "left_anti")
-                .join(entries.select("code", "variable"), "code", "left"))
+                .join(entries.select("code", "variable"), "code", "left")).cache()
     return SeriesRun(snap, files, lines, entries, rejects, profile, accepted, levels)
 
 
@@ -228,7 +231,7 @@ def place_dimension(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
     states = state_crosswalk(place_ids).select(
         F.lit("state").alias("route"), "key", F.lit(None).cast("string").alias("nome"), "entity")
     cities = city_dimension(localities, place_ids).select(F.lit("city").alias("route"), "key", "nome", "entity")
-    return states.unionByName(cities)
+    return states.unionByName(cities).cache()
 
 
 def resolve_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
