@@ -27,7 +27,8 @@ def write_sliced_csv(rows: DataFrame, headers: DataFrame, output_dir: str,
     """
     text = F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
     body = rows.select("file_name", F.lit(1).alias("kind"), F.col(order_col).alias("ord"), text.alias("value"))
-    head = headers.select("file_name", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("ord"),
+    order_type = rows.schema[order_col].dataType
+    head = headers.select("file_name", F.lit(0).alias("kind"), F.lit(None).cast(order_type).alias("ord"),
                           F.col("header").alias("value"))
     (head.unionByName(body)
      .repartitionByRange("file_name", "kind", "ord")
