@@ -37,13 +37,13 @@ def prior_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def posterior_reidentification(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset with all seven QIDs known: classes and classes over records."""
-    sweep = rk.posterior_sweep(read_microdata(spark, folder), GROUP, QIDS, [], [tuple(QIDS)])
+    sweep = rk.sweep(read_microdata(spark, folder), GROUP, QIDS, [], [tuple(QIDS)])
     return sweep.select("dataset", "n_classes", "posterior_reid")
 
 
 def posterior_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset and sensitive attribute with all seven QIDs known."""
-    sweep = rk.posterior_sweep(read_microdata(spark, folder), GROUP, QIDS, SENSITIVE, [tuple(QIDS)])
+    sweep = rk.sweep(read_microdata(spark, folder), GROUP, QIDS, SENSITIVE, [tuple(QIDS)])
     return sweep.select("dataset", "attribute", "posterior_ai")
 
 
@@ -148,7 +148,7 @@ def assess(spark: SparkSession, microdata: DataFrame, specs: DataFrame, output_d
             continue
         paths = sorted({g["path"] for g in group})
         rows = microdata.filter(F.col("dataset").isin(paths))
-        measured.append(rk.posterior_sweep(rows, GROUP, list(qids), list(sensitive),
+        measured.append(rk.sweep(rows, GROUP, list(qids), list(sensitive),
                                            rk.qid_subsets(list(qids))))
     paths = sorted({s["path"] for s in todo})
     scoped = microdata.filter(F.col("dataset").isin(paths)) if paths else microdata.limit(0)
