@@ -159,9 +159,4 @@ def page_facts_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     columns = [c.split()[0] for c in PAGE_FACTS_SCHEMA.split(", ")]
     for batch in batches:
         rows = [r for u, h in zip(batch["url"], batch["html"]) for r in page_facts(u, h)]
-        out = pd.DataFrame(rows, columns=columns)
-        for c in ("pos", "pager_items"):
-            out[c] = out[c].astype("Int64")
-        for c in ("has_first_link", "has_button"):
-            out[c] = out[c].astype("boolean")
-        yield out
+        yield pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
