@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +104,15 @@ def advance_ledger(spark: SparkSession, folder: str, output_dir: str | None = No
     ledger = read_table(spark, folder, "portal_ledger")
     new = inc.advance_ledger(ledger, _verify(spark, folder, p)).cache()
     out = output_dir or f"{work_dir(spark)}/portal_ledger"
-    run = snapshot or (ledger.agg(F.max("snapshot")).first()[0] or "") + "_next"
-    land_snapshot(new.select("dataset_name"), out, "portal_ledger", run)
+    land_snapshot(new.select("dataset_name"), out, "portal_ledger", snapshot or run_stamp())
     return new
 
 
+def run_stamp() -> str:
+    """Snapshot name of a run started now, ``YYYYMMDD_HHMMSS`` in UTC."""
+    return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+
+
 def replay_ledger_history(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after each earlier run, replayed in snapshot order."""
     p = _portal(spark, folder)
@@ -115,9 +120,8 @@ def replay_ledger_history(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "portal_ledger"), p.deduped.select("name"))
 
 
-def harvest_portal_run(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Whole portal job: outcome and planned file count per listed dataset."""
-    p = _portal(spark, folder)
+def portal_outcomes(spark: SparkSession, folder: str, p: Portal) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcome and planned file count per listed dataset, with the file and API plans."""
     ledger = read_table(spark, folder, "portal_ledger").select(F.col("dataset_name").alias("name")) \
         .distinct().withColumn("in_ledger", F.lit(True))
     present = _verify(spark, folder, p).select(F.col("dataset_name").alias("name"), "present")
@@ -137,17 +141,37 @@ def harvest_portal_run(spark: SparkSession, folder: str, output_dir: str | None
                .when(~F.coalesce(F.col("best_ok"), F.lit(False)), "failed")
                .when(F.col("is_open"), "open_api")
                .otherwise("planned"))
-    return j.select(F.col("name").alias("dataset_name"), outcome.alias("outcome"),
-                    F.when(outcome == "planned", F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
-                    .cast("bigint").alias("n_files"))
+    result = j.select(F.col("name").alias("dataset_name"), outcome.alias("outcome"),
+                      F.when(outcome == "planned", F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
+                      .cast("bigint").alias("n_files"))
+    return result, files, apis
+
+
+def harvest_portal_run(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Whole portal job: outcome and planned file count per listed dataset. The
+    download plan, the outcomes and the advanced ledger are written for the run."""
+    p = _portal(spark, folder)
+    result, files, apis = portal_outcomes(spark, folder, p)
+    result = result.cache()
+    out = output_dir or f"{work_dir(spark)}/portal_run"
+    planned = result.filter(F.col("outcome") == "planned").select("dataset_name")
+    plan = (files.select("dataset_name", "file_name", "url", F.lit("file").alias("kind"))
+            .unionByName(apis.filter(F.col("kind") == "api").select("dataset_name", "file_name", "url",
+                                                                    F.lit("api").alias("kind")))
+            .join(planned, "dataset_name", "left_semi"))
+    plan.write.mode("overwrite").parquet(f"{out}/plan")
+    result.write.mode("overwrite").parquet(f"{out}/outcomes")
+    new_ledger = inc.advance_ledger(read_table(spark, folder, "portal_ledger"), _verify(spark, folder, p))
+    land_snapshot(new_ledger.select("dataset_name"), f"{out}/ledger", "portal_ledger", run_stamp())
+    return result
 
 
 def summarize_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Total, succeeded and failed items of the current run, for the portal and the API."""
-    from statlake.plans.api import harvest_api_run
-    portal = harvest_portal_run(spark, folder).select(
+    from statlake.plans.api import reuse_complete_runs
+    portal = portal_outcomes(spark, folder, _portal(spark, folder))[0].select(
         F.lit("portal").alias("kind"), (F.col("outcome") != "failed").alias("ok"))
-    api = harvest_api_run(spark, folder).select(
+    api = reuse_complete_runs(spark, folder).select(
         F.lit("api").alias("kind"), F.col("action").isin("keep", "carry_over").alias("ok"))
     return (portal.unionByName(api).groupBy("kind")
             .agg(F.count(F.lit(1)).alias("total"), F.count_if("ok").alias("succeeded"),

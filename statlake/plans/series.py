@@ -308,11 +308,15 @@ def process_series_run(spark: SparkSession, folder: str, output_dir: str | None
     out = output_dir or f"{work_dir(spark)}/series_output"
     rows = se.drop_incomplete_rows(se.routed_observations(run, places, "compat", country),
                                    ["entity", "date"], ["value"])
+    # The long table is written once; the CSV files, the summary and the
+    # returned rows all read it back instead of re-running the harmonisation.
+    sinks.write_table(rows.select(*se.OUTPUT_COLUMNS, "line_no"), f"{out}/observations_table")
+    stored = spark.read.parquet(f"{out}/observations_table")
     sinks.write_table(se.quarantine(run), f"{out}/rejects")
-    _write_observations(run, rows, out)
+    _write_observations(run, stored, out)
     doc = _document(spark, folder, run, publisher=publisher, publisher_url=publisher_url)
     sinks.write_json_document(mf.manifest_json(doc), f"{out}/manifest")
-    return rows.select(se.OUTPUT_COLUMNS)
+    return stored.select(se.OUTPUT_COLUMNS)
 
 
 # ------------------------------------------------------------------ places
