@@ -23,7 +23,11 @@ def prefix_sum(df: DataFrame, partition_cols: list[str], order_col: str, value_c
                            F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_bstart"))
     within = (Window.partitionBy(*partition_cols, "_bucket").orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, -1))
+    # Null-safe keys keep rows whose partition or order value is null (they sort first).
+    keys = [*partition_cols, "_bucket"]
+    starts = starts.select(*[F.col(k).alias(f"_s{i}") for i, k in enumerate(keys)], "_bstart")
+    on = [F.col(k).eqNullSafe(F.col(f"_s{i}")) for i, k in enumerate(keys)]
     return (rows.withColumn("_within", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
-            .join(starts, [*partition_cols, "_bucket"])
+            .join(starts, on)
             .withColumn(out_col, (F.col("_bstart") + F.col("_within")).cast("bigint"))
-            .drop("_bucket", "_within", "_bstart"))
+            .drop("_bucket", "_within", "_bstart", *[f"_s{i}" for i in range(len(keys))]))

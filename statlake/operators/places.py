@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.text import fold_accents, match_key
 from statlake.operators.joins import bounded_broadcast
+from statlake.operators.ordering import prefix_sum
 
 
 def gazetteer_municipalities(localities: DataFrame) -> DataFrame:
@@ -42,19 +43,25 @@ def name_keys(names: DataFrame, col: str = "name") -> DataFrame:
 
 def match_ignoring_accents(candidates: DataFrame, probes: DataFrame,
                            candidate_col: str = "name", order_col: str = "id",
-                           probe_col: str = "probe") -> DataFrame:
+                           probe_col: str = "probe", bucket_width: int = 1_000_000) -> DataFrame:
     """For each probe, the zero-based position of the first candidate equal to it
     once accents are removed (case and punctuation still matter), else null.
 
-    Positions rank the candidates by ``order_col``. The ranking is a single
-    ordered pass over the candidate list, which is a bounded dimension (the
-    country's municipalities); the probes are matched with an equi-join on the
-    folded key, so they are never compared pairwise.
+    Positions rank the candidates by the numeric ``order_col`` (nulls first, as
+    an ascending sort puts them). A candidate's position is the number of
+    candidates ordered before it, taken from a bucketed prefix sum of the row
+    count per order value, so no task sorts the whole candidate list. Each
+    folded name keeps only its least order value; the probes meet those with an
+    equi-join on the folded key and are never compared pairwise.
     """
-    ranked = candidates.select(
-        F.row_number().over(Window.orderBy(order_col)).alias("rn"),
-        fold_accents(candidate_col).alias("folded"))
-    first = ranked.groupBy("folded").agg((F.min("rn") - 1).cast("bigint").alias("position"))
+    cands = candidates.select(F.col(order_col).alias("_o"), fold_accents(candidate_col).alias("folded"))
+    per_value = cands.groupBy("_o").agg(F.count(F.lit(1)).alias("_n"))
+    before = prefix_sum(per_value, [], "_o", "_n", "position", bucket_width).select("_o", "position")
+    # Structs order false before true, so a null order value counts as the least.
+    least = (cands.groupBy("folded")
+             .agg(F.min(F.struct(F.col("_o").isNotNull().alias("known"), F.col("_o").alias("o")))["o"]
+                  .alias("_first")))
+    first = least.join(before, least["_first"].eqNullSafe(before["_o"])).select("folded", "position")
     keyed = probes.select(F.col(probe_col).alias("probe"), fold_accents(probe_col).alias("folded"))
     return keyed.join(bounded_broadcast(first), "folded", "left").select("probe", "position")
 

@@ -81,3 +81,27 @@ def test_territory_key_in_join_is_exact(spark):
     keys = spark.createDataFrame([("35",)], "k string")
     assert df.join(keys, "k").count() == 1
     assert df.filter(F.col("k") == "35").count() == 1
+
+
+def test_match_ignoring_accents_matches_brute_force(spark):
+    import unicodedata
+
+    def fold(s):
+        return "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c))
+
+    # Repeated names, repeated ids and a null id; ids spread over several buckets.
+    rows = [(7, "São Paulo"), (3, "Sao Paulo"), (3, "Belém"), (None, "Belem"), (2_500_000, "Itaú"),
+            (1_200_000, "Itau"), (9, "Outra"), (9, "outra"), (4, "Belém")]
+    candidates = spark.createDataFrame(rows, "id long, name string")
+    probes = spark.createDataFrame([("Sao Paulo",), ("Belem",), ("Itau",), ("OUTRA",), ("Nenhuma",)], "probe string")
+    got = {r["probe"]: r["position"]
+           for r in match_ignoring_accents(candidates, probes, bucket_width=1_000_000).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
+    ids = [r[0] for r in ordered]
+
+    def position(probe):
+        hits = [i for i, r in enumerate(ordered) if fold(r[1]) == fold(probe)]
+        # Ties in the order value share the position of the first of them.
+        return ids.index(ordered[hits[0]][0]) if hits else None
+
+    assert got == {p: position(p) for p in ["Sao Paulo", "Belem", "Itau", "OUTRA", "Nenhuma"]}
