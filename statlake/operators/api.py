@@ -8,7 +8,7 @@ are exploded only for the pages that are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.operators.ordering import prefix_sum
@@ -197,3 +197,31 @@ def stored_records(kept: DataFrame, summaries: DataFrame) -> DataFrame:
     return recs.select("snapshot", store_name().alias("file_name"),
                        (F.col("start") + F.col("position")).cast("bigint").alias("position"),
                        "record", "status")
+
+
+def run_order(snapshot: str = "snapshot") -> F.Column:
+    """Sort key of harvest runs: finished runs by name, the unfinished run last."""
+    return F.struct(F.col(snapshot).startswith(UNFINISHED_PREFIX).alias("unfinished"), F.col(snapshot).alias("name"))
+
+
+def endpoint_freshness(summaries: DataFrame, endpoints: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per eligible endpoint: its newest complete run and how many runs came after it.
+
+    ``runs`` holds one row per harvest run (``snapshot``). Runs are few (one per
+    harvest), so they are ranked with one small window and the rank meets the
+    endpoints through an equi-join; endpoints and runs are never paired.
+    ``runs_since`` is 0 when the newest run is complete and null when no run
+    ever was.
+    """
+    distinct_runs = runs.select("snapshot").distinct()
+    n_runs = distinct_runs.count()
+    ranked = distinct_runs.select(F.col("snapshot").alias("newest_complete"),
+                                  F.row_number().over(Window.orderBy(run_order())).alias("_rank"))
+    newest = (summaries.filter(F.col("status") == "complete")
+              .groupBy("endpoint").agg(F.max_by("snapshot", run_order()).alias("newest_complete")))
+    return (endpoints.select("endpoint", "tag").distinct()
+            .join(newest, "endpoint", "left")
+            .join(ranked, "newest_complete", "left")
+            .select("endpoint", "tag", "newest_complete",
+                    (F.lit(n_runs) - F.col("_rank")).cast("bigint").alias("runs_since"),
+                    F.lit(n_runs).cast("bigint").alias("n_runs")))

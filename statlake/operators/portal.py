@@ -131,3 +131,18 @@ def resolve_api_links(best_pages: DataFrame, pages: DataFrame, api_base: str = A
                     (~open_api & needs_auth).alias("needs_auth"), url.alias("url"),
                     F.concat("dataset_name", F.lit("_"), "resource_name", F.lit(".json")).alias("file_name"))
     return out, failed
+
+
+def ledger_drift(ledger: DataFrame, listed_names: DataFrame) -> DataFrame:
+    """Ledger names that no listing page shows any more, with the run that first
+    recorded them, the last run still holding them and how many runs did.
+
+    The ledger is aggregated per name before it meets the listing, so repeated
+    ledger rows cost one row each per map task; the listing is an anti-join key.
+    """
+    per_name = (ledger.filter(F.col("dataset_name").isNotNull())
+                .groupBy("dataset_name")
+                .agg(F.min("snapshot").alias("added_in"), F.max("snapshot").alias("last_in"),
+                     F.count_distinct("snapshot").cast("bigint").alias("n_runs")))
+    listed = listed_names.select(F.col("name").alias("dataset_name"))
+    return per_name.join(listed, "dataset_name", "left_anti")

@@ -131,3 +131,11 @@ def current_run(responses: DataFrame) -> str | None:
     return (responses.filter((F.col("source") == api.API_SOURCE)
                              & F.col("snapshot").startswith(UNFINISHED_PREFIX))
             .agg(F.max("snapshot")).first()[0])
+
+
+def endpoint_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per eligible endpoint: newest complete run and how many runs ago it was, to schedule refetches."""
+    responses = read_table(spark, folder, "responses")
+    h = harvest_tables(responses)
+    runs = responses.filter((F.col("source") == api.API_SOURCE) & F.col("endpoint").isNotNull()).select("snapshot")
+    return api.endpoint_freshness(h.summaries, h.endpoints, runs)

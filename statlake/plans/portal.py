@@ -176,3 +176,9 @@ def summarize_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return (portal.unionByName(api).groupBy("kind")
             .agg(F.count(F.lit(1)).alias("total"), F.count_if("ok").alias("succeeded"),
                  F.count_if(~F.col("ok")).alias("failed")))
+
+
+def ledger_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger names no listing page shows any more, with the run that added them, to prune retired datasets."""
+    p = _portal(spark, folder)
+    return po.ledger_drift(read_table(spark, folder, "portal_ledger"), p.deduped.select("name"))

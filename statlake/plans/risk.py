@@ -187,3 +187,17 @@ def run_risk_assessment(spark: SparkSession, folder: str, output_dir: str | None
     """Whole disclosure-risk job: every spec's sweep with priors, one result file per dataset."""
     out = output_dir or fresh_dir(spark, "risk-results")
     return assess(spark, read_microdata(spark, folder), read_table(spark, folder, "risk_specs"), out).results
+
+
+AREA_QID = "co_municipio_paciente"
+
+
+def risk_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and patient municipality, re-identification risk when the other six QIDs are known.
+
+    Locates small-area disclosure hot spots: a municipality where few records
+    share each combination of the remaining QIDs is riskier to release. A null
+    municipality is an area of its own."""
+    others = [q for q in QIDS if q != AREA_QID]
+    return rk.reidentification_by_area(read_microdata(spark, folder), GROUP, AREA_QID, others).select(
+        "dataset", F.col(AREA_QID).alias("municipality"), "n", "n_classes", "posterior_reid")

@@ -202,6 +202,23 @@ def series_slice_coverage(spark: SparkSession, folder: str) -> DataFrame:
                     "min_date", "max_date"))
 
 
+def series_by_theme(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog theme: harmonised series, kept slices and observation rows, to review coverage before import.
+
+    Rows are counted per slice first (a partial aggregation before the
+    shuffle), so a theme holding most of the observations sends one row per
+    slice and map task to the theme step. Kept slices without rows still count
+    as slices."""
+    run = _run(spark, folder)
+    rows = se.harmonize(run, _places(spark, folder)).groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
+    themes = bounded_broadcast(run.entries.select("code", "theme_code", "theme"))
+    slices = se.kept_slices(run).select("file_name", "code").join(rows, "file_name", "left").join(themes, "code", "left")
+    return (slices.groupBy("theme_code", "theme")
+            .agg(F.count_distinct("code").cast("bigint").alias("n_series"),
+                 F.count_distinct("file_name").cast("bigint").alias("n_slices"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows")))
+
+
 # ------------------------------------------------------------------ manifest
 
 def manifest_inputs(spark: SparkSession, folder: str) -> DataFrame:

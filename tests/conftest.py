@@ -20,7 +20,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "4g")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(work)
     session.sparkContext.setLogLevel("ERROR")
     yield session
