@@ -96,3 +96,16 @@ def test_reuse_decisions(spark):
     got = {r["endpoint"]: (r["action"], r["source_snapshot"]) for r in api.reuse_decisions(s, eps).collect()}
     assert got == {"/a": ("refetch", None), "/b": ("carry_over", "20240101_000000"),
                    "/c": ("keep", "tmp_1"), "/d": ("fetch", None)}
+
+
+def test_endpoint_freshness(spark):
+    rows = [("20240101_000000", "/a", "complete"), ("20240201_000000", "/a", "failed"),
+            ("tmp_1", "/a", "in_progress"), ("20240201_000000", "/b", "complete"), ("tmp_1", "/c", "complete"),
+            ("20240101_000000", "/d", "failed"), (None, "/d", "complete")]
+    s = spark.createDataFrame(rows, "snapshot string, endpoint string, status string")
+    eps = spark.createDataFrame([(e, "t") for e in "/a /b /c /d /d".split()], "endpoint string, tag string")
+    runs = s.select("snapshot").filter("snapshot is not null")
+    got = {r["endpoint"]: (r["newest_complete"], r["runs_since"], r["n_runs"])
+           for r in api.endpoint_freshness(s.filter("snapshot is not null"), eps, runs).collect()}
+    assert got == {"/a": ("20240101_000000", 2, 3), "/b": ("20240201_000000", 1, 3),
+                   "/c": ("tmp_1", 0, 3), "/d": (None, None, 3)}

@@ -70,3 +70,12 @@ def test_verify_datasets(spark):
     got = {r["dataset_name"]: (r["present"], r["snapshot"], r["n_files"]) for r in inc.verify(landed, names).collect()}
     assert got == {"D": (True, "20240101_000000", 1), "E": (True, "tmp_x", 1), "F": (False, None, 0),
                    "G_x": (True, "20240101_000000", 1), "H": (False, None, 0)}
+
+
+def test_ledger_drift(spark):
+    ledger = spark.createDataFrame(
+        [("r1", "gone"), ("r2", "gone"), ("r2", "gone"), ("r1", "kept"), ("r3", "late"), ("r1", None)],
+        "snapshot string, dataset_name string")
+    listed = spark.createDataFrame([("kept",), ("kept",), ("new",), (None,)], "name string")
+    got = sorted(tuple(r) for r in po.ledger_drift(ledger, listed).collect())
+    assert got == [("gone", "r1", "r2", 2), ("late", "r3", "r3", 1)]

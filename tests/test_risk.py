@@ -119,3 +119,17 @@ def test_packed_and_grouping_sets_agree_on_all_subsets(spark):
     g = {(r["dataset"], r["qids"]): (r["n_classes"], r["posterior_ai"])
          for r in rk.posterior_sweep(df, ["dataset"], qids, ["s"], subsets).collect()}
     assert p == g
+
+
+def test_reidentification_by_area_matches_brute_force(spark):
+    rows = [("d", "a1", "F", "30"), ("d", "a1", "F", "30"), ("d", "a1", "M", "30"), ("d", "a2", "F", "30"),
+            ("d", None, "F", None), ("d", None, "F", None), ("e", "a1", "F", "30")]
+    df = spark.createDataFrame(rows, "dataset string, area string, sex string, age string")
+    got = {(r["dataset"], r["area"]): (r["n"], r["n_classes"], r["posterior_reid"])
+           for r in rk.reidentification_by_area(df, ["dataset"], "area", ["sex", "age"]).collect()}
+    want = {}
+    for key in {(r[0], r[1]) for r in rows}:
+        inside = [r for r in rows if (r[0], r[1]) == key]
+        classes = {(r[2], r[3]) for r in inside}
+        want[key] = (len(inside), len(classes), len(classes) / len(inside))
+    assert got == want

@@ -131,3 +131,13 @@ def test_manifest_document_keeps_nulls(spark, tables):
     run = ps._run(spark, tables)
     doc = mf.manifest_json(ps._document(spark, tables, run)).first()["json"]
     assert '"description":"about N"' in doc
+
+
+def test_series_by_theme_counts_every_harmonised_row(spark, tables):
+    out = ps.series_by_theme(spark, tables).collect()
+    harmonised = ps.harmonize_series(spark, tables)
+    assert sum(r["n_rows"] for r in out) == harmonised.count()
+    kept = se.kept_slices(ps._run(spark, tables)).select("file_name").distinct().count()
+    assert sum(r["n_slices"] for r in out) == kept
+    assert kept >= harmonised.select("file_name").distinct().count()
+    assert all(r["n_series"] <= r["n_slices"] for r in out)
