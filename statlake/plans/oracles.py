@@ -34,6 +34,6 @@ def oracle_statements() -> dict[str, str]:
         uses = _uses(text)
         if uses:
             bound = ",\n".join(f"{used} AS (\n{raw[used]}\n)" for used in uses)
-            text = f"WITH {bound}\n{text}"
+            text = f"WITH {bound}\nSELECT * FROM (\n{text}\n)"
         out[name] = text
     return out
