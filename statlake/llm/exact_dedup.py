@@ -45,7 +45,8 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     rows = staged(rows.select("id", "length", "digest", "key", "content"), "content-hashes")
     best = F.min(F.struct(-F.col("length"), F.col("id").isNull(), "id"))
     groups = rows.groupBy("key", "content").agg(best.alias("best"), F.count("*").alias("group_size"))
-    groups = groups.select("key", "content", F.col("best.id").alias("keep_id"), "group_size")
+    # Read back, the groups are a plain side of the join, so Spark can split a text with very many copies.
+    groups = staged(groups.select("key", "content", F.col("best.id").alias("keep_id"), "group_size"), "content-groups")
     return rows.join(groups, ["key", "content"]).select(
         "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
