@@ -2,46 +2,34 @@
 
 from __future__ import annotations
 
+import base64
 import heapq
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from statlake.sources.tables import read_table
 
 POOL_TOKENS = 4 << 20
-WORDS_KEPT = 400_000
 PIECES = "id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-# A byte-level tokenizer never joins what stands before and after the start of a blank and a visible character.
-CUT = re.compile(r"(?= \S)")
+#: The split pattern that belongs to the vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordIds(dict):
-    """Token ids of words with their leading blank, as little-endian bytes; the words met so far are remembered."""
-
-    def __init__(self, path: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def of_text(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, CUT.split(text))) if text else b""
+@lru_cache(2)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a rank file; strings of special tokens are ordinary text."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def attention_cost(tokens: int, linear: float = 1.0, quadratic: float = 1.0 / 512) -> float:
@@ -102,18 +90,19 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
     A document's tokens are its text's ids and ``end_id``; a null text has none of its own. Pieces
     cover each token once. Rows that repeat an id are separate documents. Each Spark partition packs
     its rows in pools of a few million tokens, so nothing is shuffled and one sequence in a pool is
-    left partly empty at most. ``tokenizer_path`` must be readable on the executors.
+    left partly empty at most. ``tokenizer_path`` is a file of
+    token ranks that the executors can read.
     """
     id_type = documents.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokenizer = encoding(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 40
         names, tokens, held = [], [], 0
         for batch in batches:
             for name, text in zip(batch["id"], batch["text"]):
                 names.append(name)
-                tokens.append(words.of_text(text or "") + end)
+                tokens.append(array("I", [*tokenizer.encode_ordinary(text or ""), end_id]).tobytes())
                 held += len(tokens[-1]) // 4
                 if held >= POOL_TOKENS:
                     yield placed(names, tokens, sequence)
@@ -136,5 +125,5 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 1024 tokens."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.withColumnRenamed("id", "doc_id")

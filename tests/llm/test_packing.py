@@ -10,21 +10,20 @@ from tokenizers import Tokenizer
 
 from statlake.llm import packing
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 # Made-up texts with runs of blanks, odd white space, special strings and a very long word.
 TEXTS = [None, "", " ", "a", "  a  b\n \nc \n d ", "it's  \t x  y z <|endoftext|> 12 345", "Ünï cödé 漢字 🙂 x" * 9, "q" * 5000, "the cat sat. " * 900, "\x1c \x1c a \x85 b"]
 
 
 def ids_of(text):
-    tokenizer = Tokenizer.from_file(PATH)
+    tokenizer = Tokenizer.from_file(PATH.replace(".tiktoken", ".json"))
     tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("text", TEXTS)
-def test_remembered_words_give_the_tokenizers_ids(text):
-    got = np.frombuffer(packing.WordIds(PATH).of_text(text or ""), "<u4").tolist()
-    assert [*got, 0] == ids_of(text)
+def test_rank_file_gives_the_vocabularys_ids(text):
+    assert [*packing.encoding(PATH).encode_ordinary(text or ""), 0] == ids_of(text)
 
 
 def test_pieces_cover_documents_and_fill_sequences(spark):
