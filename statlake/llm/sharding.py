@@ -105,7 +105,8 @@ def balanced_shards(documents: DataFrame, shards: int = 24, rounds: int = 5, id_
     rows = documents.select(F.col(id_col).alias("id"), (F.octet_length(text) + 8).cast("long").alias("size"),
                             F.crc32(text.cast("binary")).alias("text_crc32"), F.unhex(F.md5(text.cast("binary"))).alias("group"))
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "shard-rows")
-    groups = rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group", F.lit(False).alias("single"))
+    # Read back, the groups are a plain side of the join, so Spark can split a text with very many copies.
+    groups = staged(rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group", F.lit(False).alias("single")), "shard-groups")
     known = staged(rows.select("row", "group", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
                    .join(groups, "group", "left").withColumn("single", F.coalesce("single", F.lit(True))), "shard-links")
     alone = known.where("single")
