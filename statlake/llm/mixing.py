@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm.classifier import fit_softmax, softmax, text_features
-from statlake.llm.staging import labelled_sample, staged
+from statlake.llm.staging import labelled_sample, sampled_texts, staged
 from statlake.sources.tables import read_table
 
 GRAM, BITS = 3, 11
+SAMPLE = 1000  # labelled documents of each domain that the classifier learns from
 #: Share of all tokens that each quality label should have.
 QUALITY_TARGETS = {"0": 0.1, "1": 0.9}
 
 
-def domain_shares(rows: DataFrame, labelled: DataFrame, domains: list[str], per_label: int = 1000) -> DataFrame:
+def domain_shares(rows: DataFrame, labelled: DataFrame, domains: list[str], per_label: int = SAMPLE) -> DataFrame:
     """Add ``shares``, the probability of each domain, to rows with a column ``text``.
 
     The classifier learns from the columns ``text`` and ``label``, about ``per_label`` rows of each label.
@@ -119,9 +120,9 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, targets: dict[str,
 
 
 def quality_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label as text."""
-    known = labels.select("doc_id", F.col("quality").cast("string").alias("label")).where("label is not null")
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    """Texts to learn from, with their quality label as text."""
+    known = labels.select("doc_id", F.col("quality").cast("string").alias("label")).where(F.col("label").isin(list(QUALITY_TARGETS)))
+    return sampled_texts(documents, known, SAMPLE)
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

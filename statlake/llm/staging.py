@@ -37,3 +37,13 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, order: str = "t
     place = F.pmod(F.xxhash64(order), F.lit(1_000_003)) / 1_000_003.0
     return (known.join(F.broadcast(shares) if shares.count() <= 1000 else shares, F.col(label) == F.col("_label"))
             .where(place < F.col("_share")).drop("_label", "_share"))
+
+
+def sampled_texts(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``text`` and ``label`` of about ``per_label`` documents of each label.
+
+    ``labels`` has the columns ``doc_id`` and ``label``, with few different labels. The sample is taken
+    from it before any text is read; its bounded size makes it safe to broadcast.
+    """
+    chosen = labelled_sample(labels, "label", per_label, order="doc_id")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

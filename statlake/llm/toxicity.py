@@ -18,12 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm.staging import fold, labelled_sample
+from statlake.llm.staging import fold, labelled_sample, sampled_texts
 from statlake.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 CHAIN = 64  # a text's words form chains of this length
 WORDS_KEPT = 400_000
+SAMPLE = 1500  # labelled documents of each label that the model learns from
 
 
 def word_features(word: str) -> list[str]:
@@ -134,7 +135,7 @@ def _unlike(texts: list[str], labels: np.ndarray) -> np.ndarray:
     return np.array(keep, int)
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 1500, epochs: int = 60) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, per_label: int = SAMPLE, epochs: int = 60) -> ToxicityModel:
     """Learn from the columns ``text`` and ``label`` (1 for toxic), about ``per_label`` rows of each label.
 
     The sample is small enough for the driver at any corpus size. Without both labels, no text is toxic.
@@ -222,9 +223,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of labelled documents; one fold of three takes no part in learning."""
-    known = labels.select("doc_id", F.col("toxic").alias("label")).where((fold("doc_id", 3) != 1) & F.col("label").isNotNull())
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    """``text`` and ``label`` of documents to learn from; one fold of three takes no part."""
+    known = labels.select("doc_id", F.col("toxic").alias("label")).where((fold("doc_id", 3) != 1) & F.col("label").isin(0, 1))
+    return sampled_texts(documents, known, SAMPLE)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
