@@ -40,8 +40,9 @@ def domain_shares(rows: DataFrame, labelled: DataFrame, domains: list[str], per_
     def shares(texts: pd.Series) -> pd.Series:
         out = np.zeros((len(texts), len(domains)))
         if known:
-            x = np.array([text_features(t, GRAM, BITS) for t in texts]).reshape(len(texts), -1)
-            out[:, [domains.index(d) for d in known]] = softmax(np.c_[x, np.ones(len(x))] @ weights) if len(x) else 0
+            places = [domains.index(d) for d in known]
+            for i, text in enumerate(texts):  # one row at a time: a batch's features would fill the memory
+                out[i, places] = softmax(np.r_[text_features(text, GRAM, BITS), 1.0][None] @ weights)[0]
         else:
             out[:] = 1 / len(domains)
         return pd.Series(list(out))

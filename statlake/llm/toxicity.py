@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,7 +23,7 @@ from statlake.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 CHAIN = 64  # a text's words form chains of this length
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
 SAMPLE = 1500  # labelled documents of each label that the model learns from
 
 
@@ -92,26 +92,27 @@ class ToxicityModel:
     transition: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
     document: np.ndarray = field(default_factory=lambda: np.array([-4.0, 0.0, 0.0]))
 
-    def tag(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """Each text's word marginals."""
+    def tag(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Each text's word marginals, in order; only a few texts are held at a time."""
         known = Emissions(self.weights, self.bias)
-        out, held, size = [], [], 0
-        def flush() -> None:
+        held, size = [], 0
+
+        def tagged() -> Iterator[np.ndarray]:
             tables = [in_chains(values) for values in held]
             if size:
                 found = chain_marginals(np.concatenate([t for t, _ in tables]), np.concatenate([n for _, n in tables]), self.transition)
             at = 0
             for values, (table, _) in zip(held, tables):
-                out.append(found[at:at + len(table)].ravel()[:len(values)] if len(values) else values)
+                yield found[at:at + len(table)].ravel()[:len(values)] if len(values) else values
                 at += len(table)
+
         for text in texts:
             held.append(np.fromiter((known[m[0]] for m in WORD.finditer(text or "")), float))
             size += len(held[-1])
-            if size > 1 << 18:
-                flush()
+            if size > 1 << 16:
+                yield from tagged()
                 held, size = [], 0
-        flush()
-        return out
+        yield from tagged()
 
     def score(self, marginals: np.ndarray) -> float:
         """The document's probability of being toxic."""
