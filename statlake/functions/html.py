@@ -38,13 +38,19 @@ class Node:
 
     def elements(self) -> Iterator[Node]:
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield child
-                yield from child.elements()
+        return (part for part in self.parts() if isinstance(part, Node))
 
     def text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        return "".join(part for part in self.parts() if isinstance(part, str))
+
+    def parts(self) -> Iterator[Node | str]:
+        """Descendant elements and texts in document order, however deeply nested."""
+        stack = self.children[::-1]
+        while stack:
+            part = stack.pop()
+            yield part
+            if isinstance(part, Node):
+                stack.extend(reversed(part.children))
 
 
 class _TreeBuilder(HTMLParser):

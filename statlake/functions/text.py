@@ -30,7 +30,7 @@ def _fold_table() -> tuple[str, str]:
     maps to that base character. ``translate`` then folds it in one pass.
     """
     src, dst = [], []
-    for code in range(0xC0, 0x3000):
+    for code in range(0xC0, 0x110000):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         if decomposed == ch:

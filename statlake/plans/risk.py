@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.operators import risk as rk
-from statlake.session import fresh_dir
+from statlake.session import entries, fresh_dir
 from statlake.sources.tables import read_table
 
 QIDS = list(rk.VACCINATION_QIDS)
@@ -99,11 +98,8 @@ class RiskAssessment:
     output_dir: str = ""
 
 
-def _existing_results(output_dir: str) -> set[str]:
-    local = output_dir.replace("file:", "", 1)
-    if "://" in local or not os.path.isdir(local):
-        return set()
-    return {name[len("result_file="):] for name in os.listdir(local) if name.startswith("result_file=")}
+def _existing_results(spark: SparkSession, output_dir: str) -> set[str]:
+    return {name.removeprefix("result_file=") for name in entries(spark, output_dir) if name.startswith("result_file=")}
 
 
 def assess(spark: SparkSession, microdata: DataFrame, specs: DataFrame, output_dir: str) -> RiskAssessment:
@@ -116,7 +112,7 @@ def assess(spark: SparkSession, microdata: DataFrame, specs: DataFrame, output_d
     over the records of their datasets only.
     """
     spec_rows = specs.orderBy("spec_pos").collect()
-    done = _existing_results(output_dir)
+    done = _existing_results(spark, output_dir)
     report, todo = [], []
     for s in spec_rows:
         path = s["path"] or ""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="statlake-work-")
         spark.sparkContext.setCheckpointDir(configured)
@@ -55,6 +58,13 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark reaches; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [unquote(s.getPath().getName()) for s in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared work folder for one run's output."""
     path = f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

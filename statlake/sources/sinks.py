@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +24,28 @@ def write_sliced_csv(rows: DataFrame, headers: DataFrame, output_dir: str,
 
     ``headers`` has one row per slice (``file_name``, ``header``), so a slice
     with no rows still gets a header-only file. Rows are range-partitioned on
-    (slice, header flag, ``order_col``): a very large slice is spread over
-    several tasks whose part files, in name order, form the CSV with its header
-    first. ``overwrite`` replaces the previous output.
+    (slice, ``order_col``, text): a very large slice is spread over several
+    part files, each with the header, so a CSV reader that skips headers gets
+    every row. ``overwrite`` replaces the previous output.
     """
     text = F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
     body = rows.select("file_name", F.lit(1).alias("kind"), F.col(order_col).alias("ord"), text.alias("value"))
     order_type = rows.schema[order_col].dataType
     head = headers.select("file_name", F.lit(0).alias("kind"), F.lit(None).cast(order_type).alias("ord"),
-                          F.col("header").alias("value"))
-    (head.unionByName(body)
-     .repartitionByRange("file_name", "kind", "ord")
-     .sortWithinPartitions("file_name", "kind", "ord")
-     .select("file_name", "value")
+                          F.lit(None).cast("string").alias("value"))
+
+    def with_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            first = batch["file_name"] != batch["file_name"].shift(fill_value=last)
+            value = batch["value"].where(~first, batch["header"] + ("\n" + batch["value"]).fillna(""))
+            yield pd.DataFrame({"file_name": batch["file_name"], "value": value})
+            last = batch["file_name"].iloc[-1] if len(batch) else last
+
+    (head.unionByName(body).join(headers.select("file_name", "header"), "file_name")
+     .repartitionByRange("file_name", "kind", "ord", "value")
+     .sortWithinPartitions("file_name", "kind", "ord", "value")
+     .select("file_name", "header", "value").mapInPandas(with_headers, "file_name string, value string")
      .write.mode("overwrite").partitionBy("file_name").text(output_dir))
 
 

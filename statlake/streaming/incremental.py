@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from statlake.operators import api
 from statlake.operators import readings as rd
 from statlake.operators import series as se
-from statlake.session import fresh_dir
+from statlake.session import entries, fresh_dir
 from statlake.sources.tables import read_table
 
 
@@ -95,12 +95,13 @@ def stream_series(spark: SparkSession, lines: DataFrame, landed_files: DataFrame
     return out.filter(F.col("file_name").isNotNull())
 
 
-def read_output(spark: SparkSession, path: str, columns: list[str], empty_schema: str) -> DataFrame:
-    """The accumulated output table, or an empty frame when no batch wrote any."""
-    local = path.replace("file:", "", 1)
-    if "://" not in local and not os.path.isdir(local):
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(path).select(columns)
+def read_output(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
+    """The accumulated output table, or an empty frame when no batch wrote any.
+
+    The schema keeps text in partition names as text, leading zeros included."""
+    if not entries(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(columns)
 
 
 def stream_series_observations(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -132,13 +133,17 @@ def stream_records(spark: SparkSession, responses: DataFrame, work: str) -> Data
         staged = _staged(spark, staged_path, schema).join(touched, ["snapshot", "endpoint"], "left_semi")
         kept = api.trim_pages(api.page_records(api.landed_pages(staged)))
         recs = api.explode_records(kept, ["response_id", "snapshot", "endpoint", "page_offset"])
-        _overwrite_partitions(recs.withColumn("run", F.col("snapshot")).withColumn("ep", F.col("endpoint")),
+        # Endpoints whose result became empty still replace their old partition.
+        marker = touched.select(*[F.col(f.name) if f.name in touched.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                  for f in recs.schema])
+        _overwrite_partitions(recs.unionByName(marker).withColumn("run", F.col("snapshot")).withColumn("ep", F.col("endpoint")),
                               out_path, ["run", "ep"])
 
     run_until_caught_up(responses, on_batch, f"{work}/checkpoint")
-    return read_output(spark, out_path, RECORD_COLUMNS,
-                       "response_id bigint, snapshot string, endpoint string, page_offset bigint, "
-                       "position bigint, record string")
+    out = read_output(spark, out_path, RECORD_COLUMNS,
+                      "response_id bigint, snapshot string, endpoint string, page_offset bigint, "
+                      "position bigint, record string")
+    return out.filter(F.col("response_id").isNotNull())
 
 
 def stream_api_records(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
