@@ -61,16 +61,34 @@ def endpoints_by_tag(endpoints: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ pages
 
+def fetched_pages(responses: DataFrame, source: str = API_SOURCE) -> DataFrame:
+    """Every landed page response with its body."""
+    return (responses.filter((F.col("source") == source) & F.col("endpoint").isNotNull())
+            .select("response_id", "snapshot", "endpoint", "page_offset", "fetched_at", "body"))
+
+
+def latest_fetch(pages: DataFrame) -> DataFrame:
+    """One row per page: when a page was fetched twice the latest fetch (then greatest response id) wins."""
+    keys = ["snapshot", "endpoint", "page_offset"]
+    rest = [c for c in pages.columns if c not in keys]
+    return (pages.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "response_id")).alias("p"))
+            .select(*keys, "p.*"))
+
+
 def landed_pages(responses: DataFrame, source: str = API_SOURCE) -> DataFrame:
-    """One row per page: repeated landings of a response count once, and when
-    a page was fetched twice the latest fetch (then greatest response id) wins."""
-    pages = (responses.filter((F.col("source") == source) & F.col("endpoint").isNotNull())
-             .select("response_id", "snapshot", "endpoint", "page_offset", "fetched_at", "body")
-             .dropDuplicates(["response_id"]))
-    return (pages.groupBy("snapshot", "endpoint", "page_offset")
-            .agg(F.max_by(F.struct("response_id", "fetched_at", "body"),
-                          F.struct("fetched_at", "response_id")).alias("p"))
-            .select("snapshot", "endpoint", "page_offset", "p.response_id", "p.fetched_at", "p.body"))
+    """The page bodies that count."""
+    return latest_fetch(fetched_pages(responses, source))
+
+
+def page_states(responses: DataFrame, source: str = API_SOURCE) -> DataFrame:
+    """State and record count of the pages that count. Bodies are read beside the scan and never shuffled."""
+    return latest_fetch(page_records(fetched_pages(responses, source)).drop("body", "records"))
+
+
+def with_records(pages: DataFrame, responses: DataFrame, source: str = API_SOURCE) -> DataFrame:
+    """``pages`` with their records; only their own bodies are shuffled."""
+    bodies = fetched_pages(responses, source).select("response_id", "body").join(pages.select("response_id"), "response_id", "left_semi")
+    return page_records(pages.drop("n_records", "page_state").join(bodies.dropDuplicates(["response_id"]), "response_id"))
 
 
 def _truthy(v: F.Column) -> F.Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlake.operators.joins import bounded_broadcast
 from statlake.sources.snapshots import UNFINISHED_PREFIX
 
 HEALTH_SOURCE = "health"
@@ -66,8 +65,8 @@ def replay_history(landed_files: DataFrame, ledger: DataFrame, names: DataFrame,
     """The ledger after each earlier (finished) run, replayed in snapshot order.
 
     Each name's ``added_in`` is the first run whose ledger holds it; the ledger
-    after run ``k`` is every name added in a run up to ``k``. Runs are few, so
-    the run list is broadcast against the names."""
+    after run ``k`` is every name added in a run up to ``k``. Runs are few (one
+    per harvest), so every name unfolds the runs from its first one on."""
     runs = (landed_files.filter((F.col("source") == source) & ~F.col("snapshot").startswith(UNFINISHED_PREFIX))
             .select("snapshot").distinct())
     first_run = runs.agg(F.min("snapshot").alias("first_run"))
@@ -77,5 +76,5 @@ def replay_history(landed_files: DataFrame, ledger: DataFrame, names: DataFrame,
                 .filter(F.col("verifies") & ~F.col("snapshot").startswith(UNFINISHED_PREFIX))
                 .select(F.col("name").alias("dataset_name"), F.col("snapshot").alias("run")))
     added = initial.unionByName(verified).groupBy("dataset_name").agg(F.min("run").alias("added_in"))
-    return (added.join(bounded_broadcast(runs, 100_000), F.col("added_in") <= F.col("snapshot"))
-            .select("snapshot", "dataset_name", "added_in"))
+    held = F.filter(runs.agg(F.collect_set("snapshot")).scalar(), lambda run: run >= F.col("added_in"))
+    return added.select(F.explode(held).alias("snapshot"), "dataset_name", "added_in")

@@ -3,21 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task; larger ones are
-# joined with a shuffle (adaptive execution still splits skewed keys).
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def measured(dim: DataFrame) -> DataFrame:
+    """Compute a dimension once and cache it, so that the planner knows its size in bytes.
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a large
-    table. Beyond the bound the plain DataFrame is returned and the join falls
-    back to a shuffle join instead of shipping an unbounded table to every
-    executor.
+    Joins then broadcast it only below ``spark.sql.autoBroadcastJoinThreshold``;
+    beyond that they shuffle, and adaptive execution splits skewed keys.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
+    dim = dim.cache()
+    dim.count()
     return dim

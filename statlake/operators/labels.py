@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlake.operators.joins import bounded_broadcast
 
 DEPRECATED_PREFIX = "[deprecated] "
 
@@ -39,7 +38,7 @@ def parse_answers(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
 def apply_labels(entries: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labelled name and category per catalog code, else the original name and theme."""
     good, rejects = parse_answers(answers)
-    out = (entries.join(bounded_broadcast(good), "code", "left")
+    out = (entries.join(good, "code", "left")
            .select("code",
                    F.when(F.col("labelled"), F.col("label_name")).otherwise(F.col("name")).alias("name"),
                    F.when(F.col("labelled"), F.col("label_category")).otherwise(F.col("theme")).alias("category"),

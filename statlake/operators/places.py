@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.text import fold_accents, match_key
-from statlake.operators.joins import bounded_broadcast
 from statlake.operators.ordering import prefix_sum
 
 
@@ -63,7 +62,7 @@ def match_ignoring_accents(candidates: DataFrame, probes: DataFrame,
                   .alias("_first")))
     first = least.join(before, least["_first"].eqNullSafe(before["_o"])).select("folded", "position")
     keyed = probes.select(F.col(probe_col).alias("probe"), fold_accents(probe_col).alias("folded"))
-    return keyed.join(bounded_broadcast(first), "folded", "left").select("probe", "position")
+    return keyed.join(first, "folded", "left").select("probe", "position")
 
 
 def homonym_fanout(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def homonym_fanout(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
           .select(match_key("local_key").alias("name_key"), "place_id").distinct())
     ids = cw.groupBy("name_key").agg(F.sort_array(F.collect_set("place_id")).alias("place_ids"))
     gaz = gazetteer_municipalities(localities)
-    return (gaz.join(bounded_broadcast(ids), "name_key")
+    return (gaz.join(ids, "name_key")
             .select("municipality_id", "nome", F.size("place_ids").cast("bigint").alias("n_place_ids"),
                     "place_ids")
             .filter(F.col("n_place_ids") > 1))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.text import match_key, territory_key, variable_id
-from statlake.operators.joins import bounded_broadcast
+from statlake.operators.joins import measured
 
 SERIES_SOURCE = "series"
 STATE_LEVEL = "Estados"
@@ -101,15 +101,15 @@ def catalog_entries(catalog: DataFrame, themes: DataFrame) -> DataFrame:
                          "r.source_url"))
     theme_names = (themes.groupBy("id").agg(F.min_by("name", "row_pos").alias("theme"))
                    .withColumnRenamed("id", "theme_code"))
-    return (first_row.join(bounded_broadcast(theme_names), "theme_code", "left")
+    return (first_row.join(theme_names, "theme_code", "left")
             .withColumn("variable", variable_id("name")))
 
 
 def file_rejects(files: DataFrame, entries: DataFrame) -> DataFrame:
     """File-level rejects with the first reason that applies."""
     cat_codes = entries.select("code", F.lit(True).alias("in_catalog"))
-    joined = files.join(bounded_broadcast(cat_codes), "code", "left").join(
-        bounded_broadcast(entries.select("code", "theme")), "code", "left")
+    joined = files.join(cat_codes, "code", "left").join(
+        entries.select("code", "theme"), "code", "left")
     reason = (F.when(~F.col("readable"), "unreadable")
               .when(~(F.col("has_valdata") & F.col("has_valvalor")), "missing_columns")
               .when(F.col("in_catalog").isNull(), "no_catalog")
@@ -222,7 +222,7 @@ def city_dimension(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
     cities = place_ids.filter(F.col("kind") == "city").select(
         match_key("local_key").alias("name_key"), F.col("place_id").alias("entity"))
     return (municipal_gazetteer(localities)
-            .join(bounded_broadcast(cities), "name_key", "left")
+            .join(cities, "name_key", "left")
             .select("key", "nome", "entity"))
 
 
@@ -231,16 +231,16 @@ def place_dimension(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
     states = state_crosswalk(place_ids).select(
         F.lit("state").alias("route"), "key", F.lit(None).cast("string").alias("nome"), "entity")
     cities = city_dimension(localities, place_ids).select(F.lit("city").alias("route"), "key", "nome", "entity")
-    return states.unionByName(cities).cache()
+    return states.unionByName(cities)
 
 
 def resolve_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Left-join lines carrying a ``route`` to the place dimension.
 
-    The dimension is bounded by the gazetteer and crosswalk sizes, so it is
-    broadcast and the hot series never meets a shuffle here.
+    The dimension holds the gazetteer and crosswalk only, so it is normally
+    small enough to broadcast, and the hot series meets no shuffle here.
     """
-    dim = bounded_broadcast(places.withColumnRenamed("route", "p_route").withColumnRenamed("key", "p_key"))
+    dim = measured(places).withColumnRenamed("route", "p_route").withColumnRenamed("key", "p_key")
     keyed = lines.withColumn("t_key", territory_key("tercodigo"))
     return keyed.join(dim, (F.col("route") == F.col("p_route")) & (F.col("t_key") == F.col("p_key")), "left") \
         .drop("p_route", "p_key", "t_key")
@@ -266,7 +266,7 @@ def routed_observations(run: SeriesRun, places: DataFrame, policy: str = "compat
     if policy not in ("compat", "by_level"):
         raise ValueError(f"unknown level policy {policy!r}")
     route = route_compat() if policy == "compat" else route_by_level()
-    accepted = bounded_broadcast(run.accepted.select("file_name", "code", "multi_level", "has_nivnome", "variable"))
+    accepted = measured(run.accepted).select("file_name", "code", "multi_level", "has_nivnome", "variable")
     routed = (run.lines.join(accepted, "file_name")
               .withColumn("route", route)
               .filter(F.col("route").isNotNull()))
@@ -302,3 +302,23 @@ def harmonize(run: SeriesRun, places: DataFrame, policy: str = "compat",
     """Place, date and value rows of every accepted series, incomplete rows dropped."""
     rows = routed_observations(run, places, policy, country)
     return drop_incomplete_rows(rows, ["entity", "date"], ["value"]).select(OUTPUT_COLUMNS)
+
+
+def changed_points(rows: DataFrame, latest: str, earlier: str | None) -> DataFrame:
+    """Points that differ between two runs of series lines, with both values.
+
+    A point is a code, level, territory and day; the last line that has it
+    counts. Both runs are aggregated together, so the lines are shuffled once,
+    as partial results."""
+    runs = {"old": earlier, "new": latest}
+    def of(run: str, column: str) -> F.Column:
+        return F.when(F.col("snapshot") == F.lit(runs[run]), F.col(column))
+
+    points = (rows.filter(F.col("snapshot").isin([r for r in runs.values() if r]))
+              .groupBy("code", F.col("nivnome").alias("level"), F.col("tercodigo").alias("territory"), F.substring("valdata", 1, 10).alias("date"))
+              .agg(*[F.max_by("valvalor", of(r, "line_no")).alias(f"{r}_value") for r in runs],
+                   *[F.count(of(r, "line_no")).alias(f"{r}_lines") for r in runs]))
+    change = (F.when(F.col("old_lines") == 0, "added").when(F.col("new_lines") == 0, "removed")
+              .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "revised"))
+    return (points.withColumn("change", change).filter("change is not null")
+            .select("code", "level", "territory", "date", "change", "old_value", "new_value"))

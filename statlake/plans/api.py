@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.operators import api
-from statlake.session import work_dir
-from statlake.sources.snapshots import UNFINISHED_PREFIX
+from statlake.session import fresh_dir
+from statlake.sources.snapshots import UNFINISHED_PREFIX, run_stamp
 from statlake.sources.tables import read_table
 
 RECORD_SCHEMA = "snapshot string, file_name string, position bigint, record string, status string"
@@ -20,8 +20,8 @@ SUMMARY_SCHEMA = ("snapshot string, endpoint string, summary string, tag string,
 
 @dataclass
 class Harvest:
+    responses: DataFrame
     endpoints: DataFrame
-    pages: DataFrame
     kept: DataFrame
     summaries: DataFrame
 
@@ -29,10 +29,8 @@ class Harvest:
 def harvest_tables(responses: DataFrame) -> Harvest:
     specs = responses.filter((F.col("source") == api.API_SOURCE) & F.col("endpoint").isNull())
     endpoints = api.extract_endpoints(specs).cache()
-    pages = api.page_records(api.landed_pages(responses))
-    kept = api.trim_pages(pages)
-    summaries = api.summarize(kept, endpoints)
-    return Harvest(endpoints, pages, kept, summaries)
+    kept = api.trim_pages(api.page_states(responses))
+    return Harvest(responses, endpoints, kept, api.summarize(kept, endpoints))
 
 
 def _harvest(spark: SparkSession, folder: str) -> Harvest:
@@ -51,7 +49,7 @@ def endpoints_by_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 def unwrap_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of every landed page, whatever its envelope."""
-    pages = _harvest(spark, folder).pages
+    pages = api.page_records(api.landed_pages(read_table(spark, folder, "responses")))
     return api.explode_records(pages, ["response_id", "snapshot", "endpoint", "page_offset"])
 
 
@@ -66,18 +64,27 @@ def summarize_harvest(spark: SparkSession, folder: str) -> DataFrame:
     return _harvest(spark, folder).summaries
 
 
-def reuse_complete_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep, refetch, carry over or fetch, per endpoint."""
+def reuse_complete_runs(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Keep, refetch, carry over or fetch, per endpoint; results to keep are stored in the current run."""
     h = _harvest(spark, folder)
-    return api.reuse_decisions(h.summaries, h.endpoints)
+    decisions = api.reuse_decisions(h.summaries, h.endpoints).cache()
+    store_chosen(h, decisions, output_dir or fresh_dir(spark, "api-store"))
+    return decisions
 
 
-def carried_records(h: Harvest, decisions: DataFrame) -> DataFrame:
-    """Records of the chosen results (kept or carried over), ready to land in the current run."""
+def store_chosen(h: Harvest, decisions: DataFrame, output_dir: str) -> None:
+    """Store the complete results, carried ones too, as results of the current run."""
     chosen = decisions.filter(F.col("action").isin("keep", "carry_over")).select(
         F.col("source_snapshot").alias("snapshot"), "endpoint")
-    kept = h.kept.join(chosen, ["snapshot", "endpoint"], "left_semi")
-    return api.stored_records(kept, h.summaries.join(chosen, ["snapshot", "endpoint"], "left_semi"))
+    summaries = h.summaries.join(chosen, ["snapshot", "endpoint"], "left_semi")
+    run = F.lit(current_run(h.responses) or run_stamp())
+    write_store(_records(h, summaries).withColumn("snapshot", run), summaries.withColumn("snapshot", run), output_dir)
+
+
+def _records(h: Harvest, summaries: DataFrame) -> DataFrame:
+    """Records of the given results."""
+    pages = h.kept.join(summaries.filter("status != 'failed'"), ["snapshot", "endpoint"], "left_semi")
+    return api.stored_records(api.with_records(pages, h.responses), summaries)
 
 
 def write_store(records: DataFrame, summaries: DataFrame, output_dir: str) -> None:
@@ -97,8 +104,8 @@ def read_store(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFra
 def record_store(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Store every non-failed result's records with its summary, then read them back."""
     h = _harvest(spark, folder)
-    out = output_dir or f"{work_dir(spark)}/api_store"
-    write_store(api.stored_records(h.kept, h.summaries), h.summaries, out)
+    out = output_dir or fresh_dir(spark, "api-store")
+    write_store(_records(h, h.summaries), h.summaries, out)
     records, _ = read_store(spark, out)
     return records.select("snapshot", "file_name", "position", "record", "status")
 
@@ -108,11 +115,8 @@ def harvest_api_run(spark: SparkSession, folder: str, output_dir: str | None = N
     carried results, and the endpoints still to fetch."""
     h = _harvest(spark, folder)
     decisions = api.reuse_decisions(h.summaries, h.endpoints).cache()
-    out = output_dir or f"{work_dir(spark)}/api_run"
-    chosen = decisions.filter(F.col("action").isin("keep", "carry_over"))
-    write_store(carried_records(h, decisions),
-                h.summaries.join(chosen.select(F.col("source_snapshot").alias("snapshot"), "endpoint"),
-                                 ["snapshot", "endpoint"], "left_semi"), out)
+    out = output_dir or fresh_dir(spark, "api-run")
+    store_chosen(h, decisions, out)
     decisions.filter(F.col("action").isin("refetch", "fetch")).select("endpoint", "action") \
         .write.mode("overwrite").parquet(f"{out}/to_fetch")
     s = h.summaries.select(F.col("snapshot").alias("result_snapshot"), "endpoint", "total_records",

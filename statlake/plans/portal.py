@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.operators import incremental as inc
 from statlake.operators import portal as po
-from statlake.session import work_dir
-from statlake.sources.snapshots import land_snapshot
+from statlake.session import fresh_dir
+from statlake.sources import sinks
+from statlake.sources.snapshots import land_snapshot, run_stamp
 from statlake.sources.tables import read_table
 
 
@@ -69,14 +69,18 @@ def _api_links(p: Portal) -> tuple[DataFrame, DataFrame]:
     return po.resolve_api_links(po.with_best_page(_best(p), p.pages), p.pages)
 
 
-def resolve_file_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Planned file downloads of datasets whose best resource is a file."""
-    return _file_links(_portal(spark, folder))[0]
+def resolve_file_links(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Planned file downloads of datasets whose best resource is a file; writes the failed datasets."""
+    links, failed = _file_links(_portal(spark, folder))
+    sinks.write_report(failed, output_dir or fresh_dir(spark, "file-links"))
+    return links
 
 
-def resolve_api_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Download targets of datasets whose best resource is an API."""
-    return _api_links(_portal(spark, folder))[0]
+def resolve_api_links(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Download targets of datasets whose best resource is an API; writes the failed datasets."""
+    links, failed = _api_links(_portal(spark, folder))
+    sinks.write_report(failed, output_dir or fresh_dir(spark, "api-links"))
+    return links
 
 
 def _verify(spark: SparkSession, folder: str, p: Portal) -> DataFrame:
@@ -103,16 +107,11 @@ def advance_ledger(spark: SparkSession, folder: str, output_dir: str | None = No
     p = _portal(spark, folder)
     ledger = read_table(spark, folder, "portal_ledger")
     new = inc.advance_ledger(ledger, _verify(spark, folder, p)).cache()
-    out = output_dir or f"{work_dir(spark)}/portal_ledger"
+    out = output_dir or fresh_dir(spark, "portal-ledger")
     land_snapshot(new.select("dataset_name"), out, "portal_ledger", snapshot or run_stamp())
     return new
 
 
-def run_stamp() -> str:
-    """Snapshot name of a run started now, ``YYYYMMDD_HHMMSS`` in UTC."""
-    return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
-
-
 def replay_ledger_history(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after each earlier run, replayed in snapshot order."""
     p = _portal(spark, folder)
@@ -153,7 +152,7 @@ def harvest_portal_run(spark: SparkSession, folder: str, output_dir: str | None
     p = _portal(spark, folder)
     result, files, apis = portal_outcomes(spark, folder, p)
     result = result.cache()
-    out = output_dir or f"{work_dir(spark)}/portal_run"
+    out = output_dir or fresh_dir(spark, "portal-run")
     planned = result.filter(F.col("outcome") == "planned").select("dataset_name")
     plan = (files.select("dataset_name", "file_name", "url", F.lit("file").alias("kind"))
             .unionByName(apis.filter(F.col("kind") == "api").select("dataset_name", "file_name", "url",
@@ -161,6 +160,7 @@ def harvest_portal_run(spark: SparkSession, folder: str, output_dir: str | None
             .join(planned, "dataset_name", "left_semi"))
     plan.write.mode("overwrite").parquet(f"{out}/plan")
     result.write.mode("overwrite").parquet(f"{out}/outcomes")
+    sinks.write_report(result.groupBy("outcome").agg(F.count(F.lit(1)).alias("datasets"), F.sum("n_files").alias("files")), f"{out}/summary")
     new_ledger = inc.advance_ledger(read_table(spark, folder, "portal_ledger"), _verify(spark, folder, p))
     land_snapshot(new_ledger.select("dataset_name"), f"{out}/ledger", "portal_ledger", run_stamp())
     return result

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.operators import readings as rd
-from statlake.session import work_dir
+from statlake.session import fresh_dir
 from statlake.sources import sinks
 from statlake.sources.tables import read_table
 
 
-def canonicalize_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings with place, day and value roles; files with a bad timestamp are rejected."""
-    good, _ = rd.canonicalize(read_table(spark, folder, "station_readings"))
+def canonicalize_readings(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Readings with place, day and value roles; files with a bad timestamp are rejected and reported."""
+    good, bad = rd.canonicalize(read_table(spark, folder, "station_readings"))
+    sinks.write_report(bad, output_dir or fresh_dir(spark, "rejected-readings"))
     return good
 
 
@@ -28,7 +29,7 @@ def daily_mean_run(spark: SparkSession, folder: str, output_dir: str | None = No
     place and day; rejected files are listed beside them."""
     good, bad = rd.canonicalize(read_table(spark, folder, "station_readings"))
     means = rd.daily_mean(good).cache()
-    out = output_dir or f"{work_dir(spark)}/readings_output"
+    out = output_dir or fresh_dir(spark, "readings-output")
     files = good.select("file_name").distinct()
     headers = files.select(
         F.regexp_replace("file_name", r"\.csv$", "_processed.csv").alias("file_name"),

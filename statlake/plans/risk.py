@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.operators import risk as rk
@@ -36,14 +36,12 @@ def prior_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def posterior_reidentification(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset with all seven QIDs known: classes and classes over records."""
-    sweep = rk.sweep(read_microdata(spark, folder), GROUP, QIDS, [], [tuple(QIDS)])
-    return sweep.select("dataset", "n_classes", "posterior_reid")
+    return rk.posterior(read_microdata(spark, folder), GROUP, QIDS, []).select("dataset", "n_classes", "posterior_reid")
 
 
 def posterior_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset and sensitive attribute with all seven QIDs known."""
-    sweep = rk.sweep(read_microdata(spark, folder), GROUP, QIDS, SENSITIVE, [tuple(QIDS)])
-    return sweep.select("dataset", "attribute", "posterior_ai")
+    return rk.posterior(read_microdata(spark, folder), GROUP, QIDS, SENSITIVE).select("dataset", "attribute", "posterior_ai")
 
 
 def _sweep(spark: SparkSession, folder: str, sizes: list[int] | None = None) -> DataFrame:
@@ -102,89 +100,105 @@ def _existing_results(spark: SparkSession, output_dir: str) -> set[str]:
     return {name.removeprefix("result_file=") for name in entries(spark, output_dir) if name.startswith("result_file=")}
 
 
+def _fault(spec: Row, columns: list[str]) -> str | None:
+    """Why a specification can't be measured, or None."""
+    if not spec["path"]:
+        return "empty path"
+    unknown = sorted({*(spec["qids"] or []), *(spec["sensitive_attributes"] or [])} - set(columns))
+    if unknown:
+        return f"unknown columns: {', '.join(unknown)}"
+    try:
+        rk.qid_subsets(list(dict.fromkeys(spec["qids"] or [])))
+    except rk.SubsetBudgetError as error:
+        return str(error)
+    return None
+
+
+def _wanted(specs: DataFrame) -> DataFrame:
+    """One row per specification, non-empty subset of its QIDs and sensitive attribute (null if it has none)."""
+    mask = F.explode(F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.size("known")).cast("long") - 1))
+    attributes = F.when(F.size("sensitive_attributes") > 0, F.array_distinct("sensitive_attributes")).otherwise(F.array(F.lit(None).cast("string")))
+    subset = F.filter("known", lambda q, i: F.getbit(F.col("mask"), i) == 1)
+    return (specs.withColumn("known", F.array_distinct("qids")).where(F.size("known") > 0)
+            .select("name", "path", "known", attributes.alias("attributes"), mask.alias("mask"))
+            .select(F.col("name").alias("spec_name"), "path", F.array_join(subset, ",").alias("qids"),
+                    F.size(subset).cast("bigint").alias("n_qids"), F.explode("attributes").alias("attribute")))
+
+
 def assess(spark: SparkSession, microdata: DataFrame, specs: DataFrame, output_dir: str) -> RiskAssessment:
     """Run every specification in ``spec_pos`` order and write one result per dataset.
 
     The spec table is a small control table read on the driver. Specs whose
     result already exists (from an earlier run, or an earlier spec with the
-    same path) are skipped; an empty path fails that spec only. Specs sharing
-    QID and attribute lists are measured together in one grouping-sets job,
-    over the records of their datasets only.
+    same path) are skipped; one with an empty path, unknown columns or too many
+    QIDs to enumerate fails alone. Specs sharing QID and attribute lists are
+    measured together, over the records of their datasets only. Results go to
+    ``results`` and what became of each spec to ``report`` in ``output_dir``.
     """
-    spec_rows = specs.orderBy("spec_pos").collect()
-    done = _existing_results(spark, output_dir)
+    done = _existing_results(spark, f"{output_dir}/results")
     report, todo = [], []
-    for s in spec_rows:
-        path = s["path"] or ""
-        if path == "":
-            report.append({"spec_name": s["name"], "path": path, "status": "failed", "reason": "empty path"})
-        elif f"{path}_results.csv" in done:
-            report.append({"spec_name": s["name"], "path": path, "status": "skipped",
-                           "reason": "result exists"})
+    for s in specs.orderBy("spec_pos").collect():
+        fault = _fault(s, microdata.columns)
+        if fault:
+            status = "failed"
+        elif f"{s['path']}_results.csv" in done:
+            status, fault = "skipped", "result exists"
         else:
-            done.add(f"{path}_results.csv")
+            status = "run"
+            done.add(f"{s['path']}_results.csv")
             todo.append(s)
-            report.append({"spec_name": s["name"], "path": path, "status": "run", "reason": None})
-
-    wanted_rows = []
-    for s in todo:
-        attrs = list(s["sensitive_attributes"] or []) or [None]
-        for subset in rk.qid_subsets(list(s["qids"] or [])):
-            for a in attrs:
-                wanted_rows.append((s["name"], s["path"], ",".join(subset), len(subset), a))
-    schema = "spec_name string, path string, qids string, n_qids bigint, attribute string"
-    wanted = spark.createDataFrame(wanted_rows, schema)
-
-    measured = []
-    def key(s):
-        return tuple(s["qids"] or []), tuple(s["sensitive_attributes"] or [])
-
-    for (qids, sensitive), group in groupby(sorted(todo, key=key), key=key):
-        if not qids:
-            continue
-        paths = sorted({g["path"] for g in group})
-        rows = microdata.filter(F.col("dataset").isin(paths))
-        measured.append(rk.sweep(rows, GROUP, list(qids), list(sensitive),
-                                           rk.qid_subsets(list(qids))))
-    paths = sorted({s["path"] for s in todo})
-    scoped = microdata.filter(F.col("dataset").isin(paths)) if paths else microdata.limit(0)
+        report.append({"spec_name": s["name"], "path": s["path"], "status": status, "reason": fault})
+    (spark.createDataFrame(report, "spec_name string, path string, status string, reason string")
+     .write.mode("append").json(f"{output_dir}/report"))
+
+    measured = spark.createDataFrame([], "path string, qids string, attribute string, posterior_reid double, posterior_ai double")
+    def lists(s: Row) -> tuple[tuple[str, ...], tuple[str, ...]]:
+        return tuple(dict.fromkeys(s["qids"] or [])), tuple(dict.fromkeys(s["sensitive_attributes"] or []))
+
+    for (qids, sensitive), group in groupby(sorted(todo, key=lists), key=lists):
+        if qids:
+            rows = microdata.filter(F.col("dataset").isin([g["path"] for g in group]))
+            measured = measured.unionByName(
+                rk.sweep(rows, GROUP, list(qids), list(sensitive), rk.qid_subsets(qids))
+                .select(F.col("dataset").alias("path"), "qids", "attribute", "posterior_reid", "posterior_ai"))
+    scoped = microdata.filter(F.col("dataset").isin([s["path"] for s in todo]))
     priors = rk.prior_reidentification(scoped, GROUP).select(F.col("dataset").alias("path"), "prior_reid")
-    all_sensitive = sorted({a for s in todo for a in (s["sensitive_attributes"] or [])})
-    prior_ai = (rk.prior_inference(scoped, GROUP, all_sensitive)
-                .select(F.col("dataset").alias("path"), "attribute", "prior_ai")) if all_sensitive else None
-
-    result = wanted
-    if measured:
-        m = measured[0]
-        for other in measured[1:]:
-            m = m.unionByName(other)
-        m = m.select(F.col("dataset").alias("m_path"), F.col("qids").alias("m_qids"),
-                     F.col("attribute").alias("m_attr"), "posterior_reid", "posterior_ai")
-        result = result.join(m, (result.path == m.m_path) & (result.qids == m.m_qids)
-                             & result.attribute.eqNullSafe(m.m_attr), "left").drop("m_path", "m_qids", "m_attr")
-    else:
-        result = result.withColumn("posterior_reid", F.lit(None).cast("double")) \
-            .withColumn("posterior_ai", F.lit(None).cast("double"))
-    result = result.join(priors, "path", "left")
-    if prior_ai is not None:
-        result = result.join(prior_ai, ["path", "attribute"], "left")
-    else:
-        result = result.withColumn("prior_ai", F.lit(None).cast("double"))
+    prior_ai = (rk.prior_inference(scoped, GROUP, sorted({a for s in todo for a in lists(s)[1]}))
+                .select(F.col("dataset").alias("path"), "attribute", "prior_ai"))
+
+    wanted = _wanted(specs.filter(F.col("name").isin([s["name"] for s in todo]))).alias("w")
+    same = ((F.col("w.path") == F.col("m.path")) & (F.col("w.qids") == F.col("m.qids"))
+            & F.col("w.attribute").eqNullSafe(F.col("m.attribute")))
+    result = (wanted.join(measured.alias("m"), same, "left").select("w.*", "posterior_reid", "posterior_ai")
+              .join(priors, "path", "left").join(prior_ai, ["path", "attribute"], "left"))
     # One row per spec, subset and attribute: small, so it is cached for the
     # write and for the caller instead of being measured twice.
     result = result.select(RESULT_COLUMNS).cache()
-
     (result.withColumn("result_file", F.concat("path", F.lit("_results.csv")))
-     .write.mode("append").partitionBy("result_file").option("header", True).csv(output_dir))
+     .write.mode("append").partitionBy("result_file").option("header", True).csv(f"{output_dir}/results"))
     return RiskAssessment(result, report, output_dir)
 
 
 def run_risk_assessment(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Whole disclosure-risk job: every spec's sweep with priors, one result file per dataset."""
-    out = output_dir or fresh_dir(spark, "risk-results")
+    """Whole disclosure-risk job: every spec's sweep with priors, one result file per dataset, and a report of the specs."""
+    out = output_dir or fresh_dir(spark, "risk")
     return assess(spark, read_microdata(spark, folder), read_table(spark, folder, "risk_specs"), out).results
 
 
+def greedy_risk_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Per specification, the order in which knowing one more QID exposes people most, and the risk after each step."""
+    microdata = read_microdata(spark, folder)
+    specs = read_table(spark, folder, "risk_specs").filter("path != ''").orderBy("spec_pos").collect()
+    paths: dict[tuple, list] = {}
+    for s in specs:
+        qids = tuple(dict.fromkeys(s["qids"] or []))
+        if (s["path"], qids) not in paths:
+            paths[s["path"], qids] = rk.greedy_path(microdata.filter(F.col("dataset") == s["path"]), list(qids))
+    rows = [(s["name"], step, *measures) for s in specs
+            for step, measures in enumerate(paths[s["path"], tuple(dict.fromkeys(s["qids"] or []))], 1)]
+    return spark.createDataFrame(rows, "spec_name string, step bigint, qid string, n_classes bigint, posterior_reid double")
+
+
 AREA_QID = "co_municipio_paciente"
 
 

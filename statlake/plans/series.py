@@ -15,10 +15,10 @@ from statlake.functions.text import territory_key, variable_id
 from statlake.operators import manifest as mf
 from statlake.operators import places as pl
 from statlake.operators import series as se
-from statlake.operators.joins import bounded_broadcast
+from statlake.operators.joins import measured
 from statlake.operators.labels import apply_labels, latest_answers
-from statlake.session import work_dir
-from statlake.sources import sinks
+from statlake.session import fresh_dir
+from statlake.sources import sinks, snapshots
 from statlake.sources.tables import read_table
 
 # Publisher under which the manifest nests the series sources.
@@ -40,11 +40,36 @@ def _places(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reading
 
-def latest_snapshot(spark: SparkSession, folder: str, requested: dict[str, str] | None = None) -> DataFrame:
+def latest_snapshot(spark: SparkSession, folder: str, requested: dict[str, str] | None = None,
+                    output_dir: str | None = None) -> DataFrame:
     """Per landed source, the run to read back: a requested snapshot or the newest
-    finished one (``tmp_`` runs never finished), with its file count."""
-    from statlake.sources.snapshots import pick_snapshots
-    return pick_snapshots(read_table(spark, folder, "landed_files"), requested)
+    finished one (``tmp_`` runs never finished), with its file count. The runs are
+    first landed in a store with one folder each, which the choice reads."""
+    landed, store = read_table(spark, folder, "landed_files"), output_dir or fresh_dir(spark, "landed-files")
+    snapshots.publish_runs(landed, store)
+    return snapshots.pick_snapshots(snapshots.read_store(spark, store, landed), requested)
+
+
+def land_run(spark: SparkSession, folder: str, timestamp: str = "20240420_020000", output_dir: str | None = None) -> DataFrame:
+    """Publish unfinished runs under their final timestamp; the landed rows per table, source and run."""
+    out, found = output_dir or fresh_dir(spark, "landed-runs"), []
+    for name in ("responses", "landed_files"):
+        table = read_table(spark, folder, name)
+        snapshots.publish_runs(table, f"{out}/{name}", timestamp)
+        found.append(snapshots.read_store(spark, f"{out}/{name}", table).groupBy(F.lit(name).alias("table_name"), "source", "snapshot")
+                     .agg(F.count(F.lit(1)).alias("n_rows")))
+    return found[0].unionByName(found[1])
+
+
+def compare_series_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point that the latest finished run added, revised or removed, to review before importing it."""
+    landed = read_table(spark, folder, "landed_files")
+    latest = se.latest_run(landed)
+    if latest is None:
+        raise se.MissingCatalogError("no series run has been landed")
+    earlier = se.latest_run(landed.filter(F.col("snapshot") < latest))
+    files = se.series_files(landed, latest).filter("has_valdata and has_valvalor").select("file_name", "code")
+    return se.changed_points(read_table(spark, folder, "series_rows").join(measured(files), "file_name"), latest, earlier)
 
 
 def read_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +81,8 @@ def read_series(spark: SparkSession, folder: str) -> DataFrame:
 def read_series_with_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The long line table and the file table ``(code, header, ...)`` it came from."""
     run = _run(spark, folder)
-    files = run.files.filter("readable")
-    lines = run.lines.join(bounded_broadcast(files), "file_name").select(
+    files = measured(run.files).filter("readable")
+    lines = run.lines.join(files, "file_name").select(
         "code", "line_no", F.col("valdata").alias("raw_date"),
         F.when(F.col("has_valvalor"), F.col("valvalor")).alias("value"),
         F.when(F.col("has_nivnome"), F.col("nivnome")).alias("level"),
@@ -105,9 +130,10 @@ def assign_variable_ids(spark: SparkSession, folder: str) -> DataFrame:
         "row_pos", "code", "name", variable_id("name").alias("variable"))
 
 
-def apply_variable_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled display name and category per catalog code (originals when no valid answer)."""
-    labels, _ = apply_variable_labels_with_rejects(spark, folder)
+def apply_variable_labels(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Labelled display name and category per catalog code (originals when no valid answer); writes the malformed answers."""
+    labels, rejects = apply_variable_labels_with_rejects(spark, folder)
+    sinks.write_report(rejects, output_dir or fresh_dir(spark, "rejected-labels"))
     return labels
 
 
@@ -122,7 +148,7 @@ def apply_variable_labels_with_rejects(spark: SparkSession, folder: str) -> tupl
 def project_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of single-level series as national rows: entity, date text and value."""
     run = _run(spark, folder)
-    single = bounded_broadcast(run.accepted.filter(~F.col("multi_level")).select("file_name", "code"))
+    single = measured(run.accepted).filter(~F.col("multi_level")).select("file_name", "code")
     return run.lines.join(single, "file_name").select(
         "code", "line_no", F.lit(se.DEFAULT_COUNTRY).alias("entity"),
         F.substring("valdata", 1, 10).alias("date"), F.col("valvalor").alias("value"))
@@ -131,7 +157,7 @@ def project_observations(spark: SparkSession, folder: str) -> DataFrame:
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with no missing field (empty text counts as missing, NaN does not)."""
     run = _run(spark, folder)
-    rows = run.lines.join(bounded_broadcast(run.files.select("file_name", "code")), "file_name").select(
+    rows = run.lines.join(measured(run.files).select("file_name", "code"), "file_name").select(
         "code", "line_no", F.substring("valdata", 1, 10).alias("date"),
         F.col("valvalor").alias("value"), F.col("tercodigo").alias("territory"))
     return se.drop_incomplete_rows(rows, ["date", "territory"], ["value"])
@@ -139,7 +165,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 def _route_level(spark: SparkSession, folder: str, level: str, route: str) -> DataFrame:
     run = _run(spark, folder)
-    files = bounded_broadcast(run.files.select("file_name"))
+    files = measured(run.files).select("file_name")
     lines = (run.lines.filter(F.col("nivnome") == level).join(files, "file_name", "left_semi")
              .withColumn("route", F.lit(route)))
     return se.resolve_lines(lines, _places(spark, folder))
@@ -172,13 +198,13 @@ def unresolved_places(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
     places = _places(spark, folder)
     resolved_keys = places.groupBy("route", "key").agg(F.max(F.col("entity").isNotNull()).alias("resolved"))
-    multi = bounded_broadcast(run.accepted.filter("multi_level").select("file_name", "code"))
+    multi = measured(run.accepted).filter("multi_level").select("file_name", "code")
     lines = (run.lines.join(multi, "file_name")
              .withColumn("route", F.when(F.col("nivnome") == se.STATE_LEVEL, "state")
                          .when(F.col("nivnome") == se.CITY_LEVEL, "city"))
              .filter(F.col("route").isNotNull()))
     keyed = lines.withColumn("key", territory_key("tercodigo")).join(
-        bounded_broadcast(resolved_keys), ["route", "key"], "left")
+        measured(resolved_keys), ["route", "key"], "left")
     unresolved = ~F.coalesce(F.col("resolved"), F.lit(False))
     return (keyed.withColumn("file_name", F.concat("nivnome", F.lit("_"), "code", F.lit(".csv")))
             .groupBy("file_name")
@@ -211,7 +237,7 @@ def series_by_theme(spark: SparkSession, folder: str) -> DataFrame:
     as slices."""
     run = _run(spark, folder)
     rows = se.harmonize(run, _places(spark, folder)).groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    themes = bounded_broadcast(run.entries.select("code", "theme_code", "theme"))
+    themes = run.entries.select("code", "theme_code", "theme")
     slices = se.kept_slices(run).select("file_name", "code").join(rows, "file_name", "left").join(themes, "code", "left")
     return (slices.groupBy("theme_code", "theme")
             .agg(F.count_distinct("code").cast("bigint").alias("n_series"),
@@ -248,7 +274,7 @@ def write_manifest(spark: SparkSession, folder: str, output_dir: str | None = No
     """The nested import manifest; also written as one JSON document keeping null fields."""
     run = _run(spark, folder)
     doc = _document(spark, folder, run)
-    out = output_dir or f"{work_dir(spark)}/series_output"
+    out = output_dir or fresh_dir(spark, "series-output")
     sinks.write_json_document(mf.manifest_json(doc), f"{out}/manifest")
     return doc
 
@@ -265,10 +291,14 @@ def _slice_headers(run: se.SeriesRun) -> DataFrame:
         se.entity_column_of("multi_level"), F.lit(",date,"), F.coalesce("variable", F.lit(""))).alias("header"))
 
 
-def _write_observations(run: se.SeriesRun, rows: DataFrame, output_dir: str) -> DataFrame:
-    headers = _slice_headers(run)
+def _write_slices(headers: DataFrame, rows: DataFrame, output_dir: str) -> None:
     sinks.write_sliced_csv(rows, headers, f"{output_dir}/observations",
                            [sinks.csv_field("entity"), sinks.csv_field("date"), sinks.number_field("value")])
+
+
+def _write_observations(run: se.SeriesRun, rows: DataFrame, output_dir: str) -> DataFrame:
+    headers = _slice_headers(run)
+    _write_slices(headers, rows, output_dir)
     counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
     return headers.join(counts, "file_name", "left").select(
         "file_name", "header", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
@@ -279,7 +309,7 @@ def write_observations(spark: SparkSession, folder: str, output_dir: str | None
     run = _run(spark, folder)
     places = _places(spark, folder)
     rows = se.drop_incomplete_rows(se.routed_observations(run, places), ["entity", "date"], ["value"])
-    out = output_dir or f"{work_dir(spark)}/series_output"
+    out = output_dir or fresh_dir(spark, "series-output")
     return _write_observations(run, rows, out)
 
 
@@ -295,19 +325,35 @@ def _slice_validity(run: se.SeriesRun, places: DataFrame) -> DataFrame:
         (F.col("multi_level") & F.coalesce("any_bad", F.lit(False))).alias("dropped"))
 
 
-def drop_unresolved_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept slices that survive: keyed slices lose out when any place ID is missing."""
-    run = _run(spark, folder)
-    return _slice_validity(run, _places(spark, folder)).filter(~F.col("dropped")).drop("dropped")
+def _inputs_of(run: se.SeriesRun, slices: DataFrame) -> DataFrame:
+    """Manifest inputs of the given slices."""
+    return mf.manifest_inputs(run).join(slices.select(F.col("file_name").alias("input_file")), "input_file", "left_semi")
+
 
+def drop_unresolved_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Kept slices that survive: keyed slices lose out when any place ID is missing.
 
-def repair_published_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest inputs that remain after removing unresolved slices and untyped inputs."""
+    The manifest is written with the inputs of the surviving slices only."""
     run = _run(spark, folder)
-    survivors = _slice_validity(run, _places(spark, folder)).filter(~F.col("dropped")).select("file_name")
-    inputs = mf.manifest_inputs(run)
-    return mf.prune_untyped(inputs.join(survivors.withColumnRenamed("file_name", "input_file"),
-                                        "input_file", "left_semi"))
+    survivors = _slice_validity(run, _places(spark, folder)).filter(~F.col("dropped")).drop("dropped").cache()
+    document = _document(spark, folder, run, _inputs_of(run, survivors))
+    sinks.write_json_document(mf.manifest_json(document), f"{output_dir or fresh_dir(spark, 'series-output')}/manifest")
+    return survivors
+
+
+def repair_published_output(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the latest run again without slices that miss a place ID and without untyped manifest inputs.
+
+    The files and the manifest in ``output_dir`` are replaced, so what was
+    published there before is gone. Returns the manifest inputs that remain."""
+    run, places = _run(spark, folder), _places(spark, folder)
+    survivors = _slice_validity(run, places).filter(~F.col("dropped")).select("file_name").cache()
+    inputs = mf.prune_untyped(_inputs_of(run, survivors)).cache()
+    out = output_dir or fresh_dir(spark, "series-output")
+    _write_slices(_slice_headers(run).join(survivors, "file_name", "left_semi"),
+                  se.routed_observations(run, places), out)
+    sinks.write_json_document(mf.manifest_json(_document(spark, folder, run, inputs)), f"{out}/manifest")
+    return inputs
 
 
 def process_series_run(spark: SparkSession, folder: str, output_dir: str | None = None,
@@ -322,7 +368,7 @@ def process_series_run(spark: SparkSession, folder: str, output_dir: str | None
     se.check_catalog_files(landed, snapshot)
     run = _run(spark, folder, snapshot)
     places = _places(spark, folder)
-    out = output_dir or f"{work_dir(spark)}/series_output"
+    out = output_dir or fresh_dir(spark, "series-output")
     rows = se.drop_incomplete_rows(se.routed_observations(run, places, "compat", country),
                                    ["entity", "date"], ["value"])
     # The long table is written once; the CSV files, the summary and the

@@ -59,6 +59,11 @@ def write_json_document(document: DataFrame, path: str) -> None:
     document.select(F.col("json").alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
+def write_report(df: DataFrame, path: str) -> None:
+    """Write a report that people read, such as rejects with their reasons, as JSON lines."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table, replacing what was there."""
     writer = df.write.mode("overwrite")

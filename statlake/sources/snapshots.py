@@ -3,12 +3,19 @@ choosing which run to read back."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNFINISHED_PREFIX = "tmp_"
 
 
+def run_stamp() -> str:
+    """Snapshot name of a run started now, ``YYYYMMDD_HHMMSS`` in UTC."""
+    return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+
+
 def finished(snapshot_col: str = "snapshot") -> F.Column:
     """A run is finished unless its folder name starts with ``tmp_``."""
     return ~F.col(snapshot_col).startswith(UNFINISHED_PREFIX)
@@ -37,6 +44,21 @@ def land_snapshot(df: DataFrame, root: str, source: str, snapshot: str) -> None:
      .partitionBy("source", "snapshot").parquet(root))
 
 
+def publish_runs(table: DataFrame, root: str, timestamp: str | None = None) -> None:
+    """Write a landed table as a store with one folder per source and snapshot.
+
+    With a ``timestamp``, unfinished runs are published under it, or join the
+    run that has it. The landed table isn't touched, so its runs stay readable
+    if the job fails midway."""
+    name = F.col("snapshot") if timestamp is None else F.when(finished(), F.col("snapshot")).otherwise(F.lit(timestamp))
+    table.withColumn("snapshot", name).write.mode("overwrite").partitionBy("source", "snapshot").parquet(root)
+
+
+def read_store(spark: SparkSession, root: str, table: DataFrame) -> DataFrame:
+    """Read a store back with the columns and types of the landed ``table``."""
+    return spark.read.schema(table.schema).parquet(root).select(table.columns)
+
+
 def read_snapshot(spark: SparkSession, root: str, source: str, snapshot: str | None = None) -> DataFrame:
     """Read back one run: the named snapshot or the newest finished one.
 

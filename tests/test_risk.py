@@ -1,11 +1,12 @@
 from collections import Counter
-from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from statlake.operators import risk as rk
+from statlake.plans import risk as plans
 
 QIDS = ["sex", "age"]
 ROWS = [("d", "F", "30", "flu"), ("d", "F", "30", "flu"), ("d", "F", "30", "cold"), ("d", "F", "40", "cold"),
@@ -25,14 +26,14 @@ def brute_force(rows, qids, subset, attr_index):
     return len(classes) / n, sum(top.values()) / n
 
 
-@pytest.mark.parametrize("method", ["packed", "grouping_sets"])
-def test_worked_case(spark, method):
+def test_worked_case(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     subsets = rk.qid_subsets(QIDS)
-    fn = rk.packed_sweep if method == "packed" else rk.posterior_sweep
     got = {r["qids"]: (r["posterior_reid"], r["posterior_ai"])
-           for r in fn(df, ["dataset"], QIDS, ["dx"], subsets).collect()}
+           for r in rk.sweep(df, ["dataset"], QIDS, ["dx"], subsets).collect()}
     assert got == {"sex": (0.25, 0.5), "age": (0.375, 0.75), "sex,age": (0.625, 0.875)}
+    whole = rk.posterior(df, ["dataset"], QIDS, ["dx"]).first()
+    assert (whole["n_classes"], whole["posterior_reid"], whole["posterior_ai"]) == (5, 0.625, 0.875)
 
 
 def test_priors(spark):
@@ -106,19 +107,27 @@ def test_approximate_sweep_is_close_and_bounded(spark):
     assert sum(e <= 0.03 for e in errors) / len(errors) >= 0.99
 
 
-def test_packed_and_grouping_sets_agree_on_all_subsets(spark):
-    import random
-    rnd = random.Random(3)
-    rows = [("d" + str(rnd.randint(0, 1)), rnd.choice(["F", "M", None]), str(rnd.randint(0, 9)),
-             rnd.choice(["x", "y"]), rnd.choice(["1", "2", None])) for _ in range(400)]
-    df = spark.createDataFrame(rows, "dataset string, a string, b string, c string, s string")
-    qids = ["a", "b", "c"]
-    subsets = [c for k in (1, 2, 3) for c in combinations(qids, k)]
-    p = {(r["dataset"], r["qids"]): (r["n_classes"], r["posterior_ai"])
-         for r in rk.packed_sweep(df, ["dataset"], qids, ["s"], subsets).collect()}
-    g = {(r["dataset"], r["qids"]): (r["n_classes"], r["posterior_ai"])
-         for r in rk.posterior_sweep(df, ["dataset"], qids, ["s"], subsets).collect()}
-    assert p == g
+def test_greedy_path_adds_the_most_exposing_qid_first(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    # Age has three values with null, sex two. Ties go to the one listed first.
+    assert rk.greedy_path(df, ["sex", "age", "dx"]) == [("age", 3, 0.375), ("sex", 5, 0.625), ("dx", 6, 0.75)]
+    assert rk.greedy_path(df.limit(0), ["sex"]) == rk.greedy_path(df, []) == []
+
+
+def test_one_bad_specification_fails_alone(spark, tmp_path):
+    wide = [f"q{i}" for i in range(20)]
+    df = spark.createDataFrame(ROWS, SCHEMA).select("*", *[F.lit("x").alias(q) for q in wide])
+    specs = spark.createDataFrame([("wide", "d", wide, ["dx"], 1), ("none", "", QIDS, ["dx"], 2), ("odd", "d", ["shoe"], [], 3),
+                                   ("good", "d", QIDS, ["dx"], 4), ("again", "d", QIDS, [], 5), ("gone", "e", ["sex"], [], 6)],
+                                  "name string, path string, qids array<string>, sensitive_attributes array<string>, spec_pos long")
+    found = plans.assess(spark, df, specs, f"{tmp_path}/out")
+    got = {(r.spec_name, r.qids, r.attribute): (r.posterior_reid, r.posterior_ai, r.prior_reid, r.prior_ai) for r in found.results.collect()}
+    assert got == {("good", "sex", "dx"): (0.25, 0.5, 0.125, 0.5), ("good", "age", "dx"): (0.375, 0.75, 0.125, 0.5),
+                   ("good", "sex,age", "dx"): (0.625, 0.875, 0.125, 0.5), ("gone", "sex", None): (None, None, None, None)}
+    report = {r.spec_name: r.status for r in spark.read.json(f"{tmp_path}/out/report").collect()}
+    assert report == {"wide": "failed", "none": "failed", "odd": "failed", "good": "run", "again": "skipped", "gone": "run"}
+    again = plans.assess(spark, df, specs, f"{tmp_path}/out")
+    assert again.results.count() == 0 and [r["status"] for r in again.report] == ["failed"] * 3 + ["skipped"] * 3
 
 
 def test_reidentification_by_area_matches_brute_force(spark):
