@@ -24,7 +24,7 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 PAGE_FACTS_SCHEMA = (
     "url string, kind string, pos bigint, text string, href string, label string, "
     "pager_items bigint, first_link string, has_first_link boolean, button string, has_button boolean, "
-    "page_text string, config_url string")
+    "mentions_login boolean, config_url string")
 
 
 class Node:
@@ -137,7 +137,7 @@ def page_facts(url: str, html: str) -> list[dict]:
         "has_first_link": link is not None,
         "button": button.attrs.get("href") if button is not None else None,
         "has_button": button is not None,
-        "page_text": root.text(),
+        "mentions_login": "login" in root.text().lower(),
         "config_url": _config_url(root),
     }]
     items = (e for e in root.elements() if _is(e, "li", "dataset-item"))

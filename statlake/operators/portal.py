@@ -74,7 +74,7 @@ def best_resource(datasets: DataFrame, resources: DataFrame) -> DataFrame:
 def resource_pages(facts: DataFrame) -> DataFrame:
     """Page-level facts of every landed page, keyed by URL."""
     return facts.filter(F.col("kind") == "page").select(
-        F.col("url").alias("page_url"), "first_link", "has_first_link", "button", "has_button", "page_text",
+        F.col("url").alias("page_url"), "first_link", "has_first_link", "button", "has_button", "mentions_login",
         "config_url")
 
 
@@ -122,7 +122,7 @@ def resolve_api_links(best_pages: DataFrame, pages: DataFrame, api_base: str = A
     console = pages.select(F.col("page_url").alias("button"), F.col("config_url"))
     ok = ok.drop("config_url").join(console, "button", "left")
     open_api = F.coalesce(F.col("first_link").contains(open_api_marker), F.lit(False))
-    needs_auth = F.coalesce(F.lower("page_text").contains("login"), F.lit(False))
+    needs_auth = F.coalesce("mentions_login", F.lit(False))
     url = (F.when(open_api, F.lit(None).cast("string"))
            .when(needs_auth, F.col("button"))
            .when(F.col("config_url").isNotNull(), F.concat(F.lit(api_base), F.col("config_url")))

@@ -72,6 +72,12 @@ def reuse_complete_runs(spark: SparkSession, folder: str, output_dir: str | None
     return decisions
 
 
+def decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What to do about each endpoint, without storing anything."""
+    h = _harvest(spark, folder)
+    return api.reuse_decisions(h.summaries, h.endpoints)
+
+
 def store_chosen(h: Harvest, decisions: DataFrame, output_dir: str) -> None:
     """Store the complete results, carried ones too, as results of the current run."""
     chosen = decisions.filter(F.col("action").isin("keep", "carry_over")).select(

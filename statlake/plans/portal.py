@@ -146,6 +146,15 @@ def portal_outcomes(spark: SparkSession, folder: str, p: Portal) -> tuple[DataFr
     return result, files, apis
 
 
+def failed_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets that the portal job can't plan, and whether the resource, its page or the link is missing."""
+    p = _portal(spark, folder)
+    failed = portal_outcomes(spark, folder, p)[0].filter("outcome = 'failed'").select("dataset_name")
+    best = po.with_best_page(_best(p), p.pages).select("dataset_name", "format", "has_button")
+    reason = F.when(F.col("format").isNull(), "no_resource").when(F.col("has_button").isNull(), "no_page").otherwise("no_link")
+    return failed.join(best, "dataset_name", "left").select("dataset_name", reason.alias("reason"))
+
+
 def harvest_portal_run(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Whole portal job: outcome and planned file count per listed dataset. The
     download plan, the outcomes and the advanced ledger are written for the run."""

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlake.operators import series as se
-from statlake.plans import api, readings, risk, series
+from statlake.operators.doses import dose_places
+from statlake.plans import api, doses, failures, readings, risk, series
 from statlake.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -83,3 +84,30 @@ def test_greedy_path_ends_at_the_risk_of_all_attributes(spark, odd):
     steps = risk.greedy_risk_path(spark, odd).collect()
     whole = {r.posterior_reid for r in risk.posterior_reidentification(spark, odd).collect()}
     assert steps and {r.posterior_reid for r in steps if r.step == len(risk.QIDS)} <= whole
+
+
+def test_monthly_doses_add_up(spark, odd, tmp_path):
+    found = doses.process_vaccinations_run(spark, odd, f"{tmp_path}/out")
+    keys = [(r.level, r.local_code, r.month, r.co_vacina) for r in found.collect()]
+    assert len(keys) == len(set(keys))
+    totals = {r.level: r.n for r in found.groupBy("level").agg(F.sum("n_doses").alias("n")).collect()}
+    assert totals["Country"] == read_table(spark, odd, "vaccinations").select("record_id").distinct().count()
+    assert totals["City"] == totals["AdministrativeArea1"] <= totals["Country"]
+    assert slice_names(tmp_path / "out/observations") == set(manifest(tmp_path / "out/manifest")["inputFiles"]) == {f"{x}.csv" for x in doses.LEVELS}
+
+
+def test_dose_places_need_one_match(spark):
+    # Made-up towns: two share a name, one has two place IDs.
+    schema = "collection string, id long, nome string"
+    towns = spark.createDataFrame([("municipios", 1100011, "Alta"), ("municipios", 1100022, "Alta"), ("municipios", 1100033, "Boa"),
+                                   ("municipios", 1100044, "Cruz")], schema)
+    ids = spark.createDataFrame([("state", "11", "Q1"), ("city", "Alta", "Q2"), ("city", "Boa", "Q3"), ("city", "BOA", "Q4"), ("city", "Cruz", "Q5"),
+                                 ("city", "Cruz", "Q5")], "kind string, local_key string, place_id string")
+    got = {(r.code, r.town_entity, r.state_entity) for r in dose_places(towns, ids).collect()}
+    assert got == {("110001", None, "Q1"), ("110002", None, "Q1"), ("110003", None, "Q1"), ("110004", "Q5", "Q1")}
+
+
+def test_failures_are_reported_once(spark, odd, tmp_path):
+    rows = failures.report_failures(spark, odd, f"{tmp_path}/report").collect()
+    assert len({(r.area, r.item, r.detail) for r in rows}) == len(rows)
+    assert {"series", "labels", "risk"} <= {r.area for r in rows}

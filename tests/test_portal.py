@@ -1,7 +1,7 @@
 from statlake.functions.html import page_facts
 from statlake.operators import incremental as inc
 from statlake.operators import portal as po
-from statlake.plans.portal import portal_tables
+from statlake.plans.portal import failed_datasets, portal_tables
 
 BASE = po.PORTAL_BASE
 
@@ -79,3 +79,14 @@ def test_ledger_drift(spark):
     listed = spark.createDataFrame([("kept",), ("kept",), ("new",), (None,)], "name string")
     got = sorted(tuple(r) for r in po.ledger_drift(ledger, listed).collect())
     assert got == [("gone", "r1", "r2", 2), ("late", "r3", "r3", 1)]
+
+
+def test_failed_datasets_say_what_is_missing(spark, tmp_path):
+    listing = "".join(f'<li class="dataset-item"><h2 class="dataset-heading"><a href="/dataset/{d}">{d}</a></h2></li>' for d in ("d1", "d2", "d3", "d4"))
+    pages = [(f"{BASE}/o?page=1", 1, listing)]
+    pages += [(f"{BASE}/dataset/{d}", None, f'<li class="resource-item"><a class="heading" href="/r/{d}">Cases <span>csv</span></a></li>') for d in ("d2", "d3", "d4")]
+    pages += [(f"{BASE}/r/d3", None, "<p>no link</p>"), (f"{BASE}/r/d4", None, file_page("/f/a.csv"))]
+    spark.createDataFrame(pages, "url string, page long, html string").write.parquet(f"{tmp_path}/portal_pages.parquet")
+    spark.createDataFrame([], "source string, snapshot string, file_name string, status string").write.parquet(f"{tmp_path}/landed_files.parquet")
+    spark.createDataFrame([], "snapshot string, dataset_name string").write.parquet(f"{tmp_path}/portal_ledger.parquet")
+    assert {tuple(r) for r in failed_datasets(spark, str(tmp_path)).collect()} == {("d1", "no_resource"), ("d2", "no_page"), ("d3", "no_link")}

@@ -55,6 +55,7 @@ def test_api_stream_equals_kept_pages(spark, tmp_path):
     from statlake.operators import api
     folder = data_dir("odd")
     got = inc.stream_api_records(spark, folder, str(tmp_path / "w")).collect()
-    kept = _harvest(spark, folder).kept
+    harvest = _harvest(spark, folder)
+    kept = api.with_records(harvest.kept, harvest.responses)
     want = api.explode_records(kept, ["response_id", "snapshot", "endpoint", "page_offset"]).collect()
     assert as_bag(got) == as_bag(want)
