@@ -76,5 +76,6 @@ def replay_history(landed_files: DataFrame, ledger: DataFrame, names: DataFrame,
                 .filter(F.col("verifies") & ~F.col("snapshot").startswith(UNFINISHED_PREFIX))
                 .select(F.col("name").alias("dataset_name"), F.col("snapshot").alias("run")))
     added = initial.unionByName(verified).groupBy("dataset_name").agg(F.min("run").alias("added_in"))
-    held = F.filter(runs.agg(F.collect_set("snapshot")).scalar(), lambda run: run >= F.col("added_in"))
-    return added.select(F.explode(held).alias("snapshot"), "dataset_name", "added_in")
+    held = F.filter("_runs", lambda run: run >= F.col("added_in"))
+    return (added.withColumn("_runs", runs.agg(F.collect_set("snapshot")).scalar())
+            .select(F.explode(held).alias("snapshot"), "dataset_name", "added_in"))

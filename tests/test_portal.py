@@ -90,3 +90,12 @@ def test_failed_datasets_say_what_is_missing(spark, tmp_path):
     spark.createDataFrame([], "source string, snapshot string, file_name string, status string").write.parquet(f"{tmp_path}/landed_files.parquet")
     spark.createDataFrame([], "snapshot string, dataset_name string").write.parquet(f"{tmp_path}/portal_ledger.parquet")
     assert {tuple(r) for r in failed_datasets(spark, str(tmp_path)).collect()} == {("d1", "no_resource"), ("d2", "no_page"), ("d3", "no_link")}
+
+
+def test_ledger_replay_keeps_names_from_their_first_run_on(spark):
+    files = spark.createDataFrame([("health", "1", "a_x.csv", None), ("health", "2", "b_x.json", "complete"), ("health", "3", "c_x.json", "in_progress"),
+                                   ("health", "tmp_4", "c_x.csv", None)], "source string, snapshot string, file_name string, status string")
+    ledger = spark.createDataFrame([("1", "old"), ("2", "later")], "snapshot string, dataset_name string")
+    names = spark.createDataFrame([("a",), ("b",), ("c",)], "name string")
+    got = {(r.snapshot, r.dataset_name, r.added_in) for r in inc.replay_history(files, ledger, names).collect()}
+    assert got == {(run, "a", "1") for run in "123"} | {(run, "old", "1") for run in "123"} | {(run, "b", "2") for run in "23"}
