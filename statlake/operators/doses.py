@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.text import match_key, territory_key
+from statlake.operators.places import only_entity, unambiguous_towns
 from statlake.operators.series import DEFAULT_COUNTRY, state_crosswalk
 
 
-def _only_entity(crosswalk: DataFrame, key: str) -> DataFrame:
-    """The place ID of each key that has just one."""
-    return (crosswalk.groupBy(key).agg(F.min("entity").alias("entity"), F.max("entity").alias("_last"))
-            .where("entity = _last").drop("_last"))
-
-
 def dose_places(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
     """Per municipality code of the records: municipality and state, each with its place ID.
 
@@ -24,11 +19,8 @@ def dose_places(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
              .agg(F.min_by(F.struct("id", "nome"), "id").alias("t"))
              .select("code", F.col("t.id").cast("string").alias("town"), match_key("t.nome").alias("name_key"),
                      F.substring(F.col("t.id").cast("string"), 1, 2).alias("state")))
-    names = localities.filter("collection = 'municipios'").select("id", match_key("nome").alias("name_key"))
-    unshared = names.groupBy("name_key").agg(F.count_distinct("id").alias("n")).where("n = 1").select("name_key")
-    cities = place_ids.filter("kind = 'city'").select(match_key("local_key").alias("name_key"), F.col("place_id").alias("entity"))
-    town_ids = _only_entity(cities, "name_key").join(unshared, "name_key").withColumnRenamed("entity", "town_entity")
-    state_ids = _only_entity(state_crosswalk(place_ids), "key").withColumnRenamed("entity", "state_entity")
+    town_ids = unambiguous_towns(localities, place_ids).withColumnRenamed("entity", "town_entity")
+    state_ids = only_entity(state_crosswalk(place_ids), "key").withColumnRenamed("entity", "state_entity")
     return (towns.join(town_ids, "name_key", "left").withColumn("key", territory_key("state")).join(state_ids, "key", "left")
             .select("code", "town", "town_entity", "state", "state_entity"))
 

@@ -65,6 +65,20 @@ def match_ignoring_accents(candidates: DataFrame, probes: DataFrame,
     return keyed.join(first, "folded", "left").select("probe", "position")
 
 
+def only_entity(crosswalk: DataFrame, key: str) -> DataFrame:
+    """The place ID of each key that has just one."""
+    return (crosswalk.groupBy(key).agg(F.min("entity").alias("entity"), F.max("entity").alias("_last"))
+            .where("entity = _last").drop("_last"))
+
+
+def unambiguous_towns(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
+    """``(name_key, entity)`` of the name keys that one municipality and one place ID have."""
+    names = localities.filter("collection = 'municipios'").select("id", match_key("nome").alias("name_key"))
+    unshared = names.groupBy("name_key").agg(F.count_distinct("id").alias("n")).where("n = 1").select("name_key")
+    cities = place_ids.filter("kind = 'city'").select(match_key("local_key").alias("name_key"), F.col("place_id").alias("entity"))
+    return only_entity(cities, "name_key").join(unshared, "name_key")
+
+
 def homonym_fanout(localities: DataFrame, place_ids: DataFrame) -> DataFrame:
     """Municipalities whose name key matches more than one crosswalk place ID."""
     cw = (place_ids.filter(F.col("kind") == "city")

@@ -304,6 +304,31 @@ def harmonize(run: SeriesRun, places: DataFrame, policy: str = "compat",
     return drop_incomplete_rows(rows, ["entity", "date"], ["value"]).select(OUTPUT_COLUMNS)
 
 
+def ambiguous_reason(rows: DataFrame, towns: DataFrame, localities: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Add ``reason`` to routed rows whose place is uncertain; it is null for all others.
+
+    National rows that carry a territory code may belong to that territory. A
+    municipality is certain if its name key is among ``towns``."""
+    names = localities.filter(F.col("collection") == "municipios").select("nome", match_key("nome").alias("name_key")).distinct()
+    unclear = names.join(towns, "name_key", "left_anti").select("nome", F.lit(True).alias("unclear"))
+    coded = (F.col("entity") == country) & F.col("tercodigo").isNotNull() & ~F.col("tercodigo").rlike(r"\A0+\z")
+    return (rows.join(measured(unclear), "nome", "left")
+            .withColumn("reason", F.when(coded, "national_row_with_territory").when(F.col("unclear"), "ambiguous_municipality"))
+            .drop("unclear"))
+
+
+def current_observations(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per series, place and date: the value and level of the last line that has them.
+
+    Lines are combined before the shuffle; a line landed twice counts once in ``n_lines``."""
+    last = F.max_by(F.struct("value", "level"), "line_no").alias("last")
+    current = rows.groupBy("code", "entity", "date").agg(last, F.count_distinct("line_no").alias("n_lines"))
+    types = F.create_map(*[F.lit(x) for kv in ENTITY_TYPES.items() for x in kv])
+    return (current.join(measured(entries.select("code", "variable", F.col("source_url").alias("provenance"))), "code", "left")
+            .select("code", "variable", "entity", F.try_element_at(types, F.col("last.level")).alias("entity_type"), "date",
+                    F.col("last.value").alias("value"), "provenance", "n_lines"))
+
+
 def changed_points(rows: DataFrame, latest: str, earlier: str | None) -> DataFrame:
     """Points that differ between two runs of series lines, with both values.
 

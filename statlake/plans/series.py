@@ -382,6 +382,23 @@ def process_series_run(spark: SparkSession, folder: str, output_dir: str | None
     return stored.select(se.OUTPUT_COLUMNS)
 
 
+def load_observation_store(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Load the latest run into a store with one current value per series, place and date.
+
+    Replaces the store and the report of rows left out because their place is
+    uncertain; loading the same run again gives the same store."""
+    run, localities = _run(spark, folder), read_table(spark, folder, "localities")
+    place_ids = read_table(spark, folder, "place_ids")
+    out = output_dir or fresh_dir(spark, "observation-store")
+    rows = se.drop_incomplete_rows(se.routed_observations(run, se.place_dimension(localities, place_ids), "by_level"),
+                                   ["entity", "date"], ["value"])
+    judged = se.ambiguous_reason(rows, pl.unambiguous_towns(localities, place_ids), localities)
+    sinks.write_report(judged.filter("reason is not null").select("code", "line_no", "level", "tercodigo", "nome", "entity", "date", "value", "reason"),
+                       f"{out}/ambiguous")
+    sinks.write_table(se.current_observations(judged.filter("reason is null"), run.entries), f"{out}/observations")
+    return spark.read.parquet(f"{out}/observations")
+
+
 # ------------------------------------------------------------------ places
 
 def read_gazetteer(spark: SparkSession, folder: str) -> DataFrame:

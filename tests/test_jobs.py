@@ -5,9 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from statlake.operators import census as cs
 from statlake.operators import series as se
 from statlake.operators.doses import dose_places
-from statlake.plans import api, doses, failures, readings, risk, series
+from statlake.plans import api, census, doses, failures, readings, risk, series
 from statlake.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -111,3 +112,48 @@ def test_failures_are_reported_once(spark, odd, tmp_path):
     rows = failures.report_failures(spark, odd, f"{tmp_path}/report").collect()
     assert len({(r.area, r.item, r.detail) for r in rows}) == len(rows)
     assert {"series", "labels", "risk"} <= {r.area for r in rows}
+
+
+def test_store_keeps_the_last_line_of_each_point(spark):
+    # Made-up lines of one series; line 3 was landed twice.
+    rows = spark.createDataFrame([("a", "BRA", "2020-01-01", 1, 1.0, "Country"), ("a", "BRA", "2020-01-01", 3, float("nan"), "Country"),
+                                  ("a", "BRA", "2020-01-01", 3, float("nan"), "Country"), ("a", "Q1", "2020-01-01", 2, 5.0, "Estados")],
+                                 "code string, entity string, date string, line_no long, value double, level string")
+    entries = spark.createDataFrame([("a", "v", "https://u.example")], "code string, variable string, source_url string")
+    got = {(r.entity, r.entity_type, str(r.value), r.n_lines, r.variable, r.provenance) for r in se.current_observations(rows, entries).collect()}
+    assert got == {("BRA", "Country", "nan", 2, "v", "https://u.example"), ("Q1", "AdministrativeArea1", "5.0", 1, "v", "https://u.example")}
+
+
+def test_store_leaves_out_uncertain_places_and_reports_them(spark, odd, tmp_path):
+    first = series.load_observation_store(spark, odd, f"{tmp_path}/store").collect()
+    assert len({(r.code, r.entity, r.date) for r in first}) == len(first) > 0
+    left_out = spark.read.json(f"{tmp_path}/store/ambiguous")
+    assert {r.reason for r in left_out.select("reason").distinct().collect()} == {"national_row_with_territory", "ambiguous_municipality"}
+    points = {(r.code, r.level, r.entity, r.date) for r in series.harmonize_series_by_level(spark, odd).collect()}
+    lost = {(r.code, r.entity, r.date) for r in left_out.collect()}
+    assert {(c, e, d) for c, _, e, d in points} == {(r.code, r.entity, r.date) for r in first} | lost
+    again = series.load_observation_store(spark, odd, f"{tmp_path}/store").collect()
+    assert sorted(map(str, again)) == sorted(map(str, first))
+
+
+def test_census_observations(spark, tmp_path):
+    rows = census.process_census_run(spark, data_dir("sf0.01"), f"{tmp_path}/out").collect()
+    assert {r.entity for r in rows if r.level == "N1"} == {"BRA"} and {r.level for r in rows} == {"N1", "N3", "N6"}
+    names = {r.file_name for r in rows}
+    assert slice_names(tmp_path / "out/observations") == set(manifest(tmp_path / "out/manifest")["inputFiles"]) == names
+    lines = [x for p in (tmp_path / "out/observations").glob("*/part-*") for x in p.read_text().splitlines() if not x.startswith("place,")]
+    assert len(lines) == len(rows)
+
+
+def test_census_responses_with_odd_members(spark):
+    # Made-up responses: members that are missing or of another kind stand beside a good one.
+    good = '{"localidade": {"id": 35}, "serie": {"2020": "1.5", "2021": "-", "2022": null, "2023": -2, "2024": "1e3", "2025": "7.", "2026": {"a": 1}}}'
+    odd_ones = '{"localidade": 3, "serie": {"2020": "1"}}, {"localidade": {"id": "1"}, "serie": [1]}, null, 4'
+    body = f'[null, {{"resultados": 1}}, {{"resultados": [{{"series": "x"}}, {{}}, {{"series": [{odd_ones}, {good}]}}]}}]'
+    rows = [(1, 1, body), (2, 2, "[]"), (3, 3, None), (4, 0, body.replace("1.5", "9"))]
+    landed = spark.createDataFrame([(i, "r", "u", at, b, "values", "10") for i, at, b in rows],
+                                   "response_id long, snapshot string, url string, fetched_at long, body string, kind string, aggregate_id string")
+    asked = spark.createDataFrame([("10", "2", "N3", "u"), ("10", "2", "N3", "u")], "aggregate_id string, variable_id string, level string, url string")
+    found = cs.place_values(asked, landed, "r")
+    assert [(r.tercodigo, r.date, r.value) for r in found.select("tercodigo", F.inline(cs.numbers_by_period())).collect()] == [
+        ("35", "2020", 1.5), ("35", "2023", -2.0)]
