@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.text import match_key, territory_key, variable_id
-from statlake.operators.joins import measured
+from statlake.operators.joins import kept, measured
 
 SERIES_SOURCE = "series"
 STATE_LEVEL = "Estados"
@@ -156,14 +156,14 @@ def prepare_run(landed_files: DataFrame, series_rows: DataFrame, catalog: DataFr
     # The per-file and per-code tables are bounded by the number of series
     # files and catalog lines; they are cached so that the several jobs of a
     # run reuse them instead of re-deriving them from the line table.
-    files = series_files(landed_files, snap).cache()
+    files = kept(series_files(landed_files, snap))
     lines = run_lines(series_rows, snap)
-    entries = catalog_entries(catalog, themes).cache()
-    rejects = file_rejects(files, entries).cache()
-    levels = level_values(lines).cache()
+    entries = kept(catalog_entries(catalog, themes))
+    rejects = kept(file_rejects(files, entries))
+    levels = kept(level_values(lines))
     profile = level_profile(files, levels)
-    accepted = (profile.join(rejects.select("file_name"), "file_name", "left_anti")
-                .join(entries.select("code", "variable"), "code", "left")).cache()
+    accepted = kept(profile.join(rejects.select("file_name"), "file_name", "left_anti")
+                    .join(entries.select("code", "variable"), "code", "left"))
     return SeriesRun(snap, files, lines, entries, rejects, profile, accepted, levels)
 
 

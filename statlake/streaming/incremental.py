@@ -20,16 +20,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from statlake.operators import api
 from statlake.operators import readings as rd
 from statlake.operators import series as se
+from statlake.operators.joins import caches_released
 from statlake.session import entries, fresh_dir
 from statlake.sources.tables import read_table
 
 
-def _stage(batch: DataFrame, path: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _stage(batch: DataFrame, path: str, batch_id: int, keys: tuple[str, ...] = ()) -> None:
+    """Write a batch, with one folder for each value of ``keys``; large ones are spread over several files."""
+    rows = batch.hint("rebalance", *keys) if keys else batch
+    rows.write.mode("overwrite").partitionBy(*keys).parquet(f"{path}/batch_id={batch_id}")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -37,14 +41,21 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
      .partitionBy(*partition_cols).parquet(path))
 
 
-def _staged(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def _staged(spark: SparkSession, path: str, batch_id: int, schema, keys: tuple[str, ...]) -> DataFrame:
+    """All staged rows that share their ``keys`` with the batch; other keys' folders aren't read."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+    touched = rows.filter(F.col("batch_id") == batch_id).select(*keys).distinct()
+    return rows.join(touched, list(keys), "left_semi").select(schema.fieldNames())
 
 
 def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
                         checkpoint: str) -> None:
     """Process everything available now, committing progress to ``checkpoint``."""
-    query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with caches_released():
+            on_batch(batch, batch_id)
+
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -76,16 +87,14 @@ def stream_series(spark: SparkSession, lines: DataFrame, landed_files: DataFrame
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         mine = batch.filter(F.col("snapshot") == snapshot)
-        _stage(mine, staged_path, batch_id)
-        touched = [r["file_name"] for r in mine.select("file_name").distinct().collect()]
-        if not touched:
+        _stage(mine, staged_path, batch_id, ("file_name",))
+        staged = _staged(spark, staged_path, batch_id, schema, ("file_name",))
+        if staged.isEmpty():
             return
-        staged = _staged(spark, staged_path, schema).filter(F.col("file_name").isin(touched))
         run = se.prepare_run(landed_files, staged, catalog, themes, snapshot)
         rows = se.harmonize(run, places, policy)
-        keys = [r["code"] for r in run.files.filter(F.col("file_name").isin(touched)).select("code").collect()]
         # Files whose output became empty still replace their old partition.
-        marker = spark.createDataFrame([(k,) for k in keys], "code string").select(
+        marker = run.files.join(staged.select("file_name").distinct(), "file_name", "left_semi").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != "code"], "code")
         _overwrite_partitions(rows.unionByName(marker.select(rows.columns)), out_path, ["code"])
 
@@ -128,9 +137,9 @@ def stream_records(spark: SparkSession, responses: DataFrame, work: str) -> Data
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         mine = batch.filter((F.col("source") == api.API_SOURCE) & F.col("endpoint").isNotNull())
-        _stage(mine, staged_path, batch_id)
-        touched = mine.select("snapshot", "endpoint").distinct()
-        staged = _staged(spark, staged_path, schema).join(touched, ["snapshot", "endpoint"], "left_semi")
+        _stage(mine, staged_path, batch_id, ("snapshot", "endpoint"))
+        staged = _staged(spark, staged_path, batch_id, schema, ("snapshot", "endpoint"))
+        touched = staged.select("snapshot", "endpoint").distinct()
         kept = api.trim_pages(api.page_records(api.landed_pages(staged)))
         recs = api.explode_records(kept, ["response_id", "snapshot", "endpoint", "page_offset"])
         # Endpoints whose result became empty still replace their old partition.

@@ -50,6 +50,18 @@ def test_series_stream_equals_batch(spark, tmp_path):
     assert as_bag(got) == as_bag(harmonize_series(spark, folder).collect())
 
 
+def test_series_stream_in_several_batches_equals_batch(spark, tmp_path):
+    from statlake.plans.series import harmonize_series
+    landed, folder = str(tmp_path / "landed"), data_dir("odd")
+    _split_table(spark, folder, "series_rows", landed, 3)
+    for name in ("landed_files", "series_catalog", "series_themes", "localities", "place_ids"):
+        os.symlink(f"{folder}/{name}.parquet", f"{landed}/{name}.parquet")
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    got = inc.stream_series_observations(spark, landed, str(tmp_path / "w")).collect()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert as_bag(got) == as_bag(harmonize_series(spark, folder).collect())
+
+
 def test_api_stream_equals_kept_pages(spark, tmp_path):
     from statlake.plans.api import _harvest
     from statlake.operators import api
