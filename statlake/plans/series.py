@@ -15,7 +15,7 @@ from statlake.functions.text import territory_key, variable_id
 from statlake.operators import manifest as mf
 from statlake.operators import places as pl
 from statlake.operators import series as se
-from statlake.operators.joins import measured
+from statlake.operators.joins import caches_released, measured
 from statlake.operators.labels import apply_labels, latest_answers
 from statlake.session import fresh_dir
 from statlake.sources import sinks, snapshots
@@ -356,6 +356,7 @@ def repair_published_output(spark: SparkSession, folder: str, output_dir: str |
     return inputs
 
 
+@caches_released()
 def process_series_run(spark: SparkSession, folder: str, output_dir: str | None = None,
                        country: str = se.DEFAULT_COUNTRY, publisher: str = DEFAULT_PUBLISHER,
                        publisher_url: str = DEFAULT_PUBLISHER_URL) -> DataFrame:
@@ -382,6 +383,7 @@ def process_series_run(spark: SparkSession, folder: str, output_dir: str | None
     return stored.select(se.OUTPUT_COLUMNS)
 
 
+@caches_released()
 def load_observation_store(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load the latest run into a store with one current value per series, place and date.
 
