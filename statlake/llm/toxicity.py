@@ -23,6 +23,7 @@ from statlake.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 CHAIN = 64  # a text's words form chains of this length
+CHAINS_AT_ONCE = 2048
 WORDS_KEPT = 150_000
 SAMPLE = 1500  # labelled documents of each label that the model learns from
 
@@ -100,7 +101,10 @@ class ToxicityModel:
         def tagged() -> Iterator[np.ndarray]:
             tables = [in_chains(values) for values in held]
             if size:
-                found = chain_marginals(np.concatenate([t for t, _ in tables]), np.concatenate([n for _, n in tables]), self.transition)
+                table, length = np.concatenate([t for t, _ in tables]), np.concatenate([n for _, n in tables])
+                # Chains don't depend on each other, so a very long text takes no more working memory than a short one.
+                found = np.concatenate([chain_marginals(table[k:k + CHAINS_AT_ONCE], length[k:k + CHAINS_AT_ONCE], self.transition)
+                                        for k in range(0, len(table), CHAINS_AT_ONCE)])
             at = 0
             for values, (table, _) in zip(held, tables):
                 yield found[at:at + len(table)].ravel()[:len(values)] if len(values) else values

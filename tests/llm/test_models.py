@@ -125,3 +125,11 @@ def test_expected_tokens_meet_targets(spark, least):
 def test_mixing_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, label string")
     assert mixing.mix_to_targets(df, df, {"a": 1.0}).count() == 0
+
+
+def test_very_long_texts_are_tagged_like_short_ones():
+    model = toxicity.ToxicityModel({"bad$": 4.0}, -2.0, np.array([[0.5, -1.0], [-0.3, 1.0]]))
+    chain = "good bad " * (toxicity.CHAIN // 2)
+    repeats = 2 * toxicity.CHAINS_AT_ONCE + 1
+    short, long = model.tag([chain, chain * repeats])
+    assert np.array_equal(long, np.tile(short, repeats))
