@@ -157,3 +157,26 @@ def test_census_responses_with_odd_members(spark):
     found = cs.place_values(asked, landed, "r")
     assert [(r.tercodigo, r.date, r.value) for r in found.select("tercodigo", F.inline(cs.numbers_by_period())).collect()] == [
         ("35", "2020", 1.5), ("35", "2023", -2.0)]
+
+
+def test_daily_means_are_written_per_file(spark, tmp_path):
+    # Made-up readings: two on one day, one missing, and a day without any.
+    rows = [("a.csv", "p", "2023-01-05-07-03", 1.0), ("a.csv", "p", "2023-01-05-09-00", 2.005), ("a.csv", "p", "2023-01-05-10-00", None),
+            ("a.csv", "q", "2023-01-04-00-00", None), ("b.csv", "p", "2023-01-06-00-00", 4.0)]
+    spark.createDataFrame(rows, "file_name string, place_id string, obs_date string, reading double").write.parquet(f"{tmp_path}/station_readings.parquet")
+    readings.daily_mean_run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    written = {name: "".join(p.read_text() for p in (tmp_path / "out/processed").glob(f"file_name={name}/part-*")).splitlines()
+               for name in slice_names(tmp_path / "out/processed")}
+    assert written == {"a_processed.csv": ["place_id,date,mean", "p,2023-01-05,1.5", "q,2023-01-04,"],
+                       "b_processed.csv": ["place_id,date,mean", "p,2023-01-06,4.0"]}
+
+
+def test_series_lines_come_from_readable_files(spark, odd):
+    lines, files = series.read_series_with_files(spark, odd)
+    readable = {r.code for r in files.collect()}
+    latest = se.latest_run(read_table(spark, odd, "landed_files"))
+    landed = read_table(spark, odd, "series_rows").filter(F.col("snapshot") == latest).select(F.regexp_extract("file_name", "values/(.+).csv", 1).alias("code"))
+    assert lines.count() == landed.filter(F.col("code").isin(list(readable))).count() > 0
+    typed = {r.input_file for r in series.prune_untyped_inputs(spark, odd).collect()}
+    kept = {r.file_name for r in series.split_by_level(spark, odd).collect() if r.supported}
+    assert kept <= typed
