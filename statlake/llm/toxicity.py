@@ -102,7 +102,7 @@ class ToxicityModel:
             tables = [in_chains(values) for values in held]
             if size:
                 table, length = np.concatenate([t for t, _ in tables]), np.concatenate([n for _, n in tables])
-                # Chains don't depend on each other, so a very long text takes no more working memory than a short one.
+                # Chains don't depend on each other; taken in blocks, a very long text needs little more than its own values.
                 found = np.concatenate([chain_marginals(table[k:k + CHAINS_AT_ONCE], length[k:k + CHAINS_AT_ONCE], self.transition)
                                         for k in range(0, len(table), CHAINS_AT_ONCE)])
             at = 0
