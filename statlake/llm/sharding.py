@@ -10,6 +10,8 @@ from statlake.llm.staging import staged
 from statlake.sources.tables import read_table
 
 BUCKET_ROWS = 50_000
+#: Groups with at least this part of a shard's rows are placed one by one; there are at most as many times the shards.
+LARGE = 100
 
 
 def accepted_shares(flows: dict[tuple[int, int], int], loads: list[int], quota: float) -> list[float]:
@@ -36,47 +38,75 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [counts.get(s, 0) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
-    """Move rows ``(row, group, shard)`` towards the shard that holds most of their group.
+def planned_places(sizes: dict, quotas: list[int]) -> list[tuple]:
+    """``(group, first, end, shard)``: the rows of each large group, from ``first`` up to ``end``, that a shard takes.
 
-    ``quota`` bounds the linked rows of a shard; unlinked rows fill up the rest later. Each round looks only at shards with room, so a group that is larger than a shard fills one
-    after the other. Rows are picked by a hash, never by collecting a group.
+    Larger groups choose first. A group goes whole to the fullest shard that has room for it. If there
+    is none, it fills the roomiest shards one after the other.
     """
-    for turn in range(rounds):
-        loads = _loads(linked, shards)
-        cells = linked.groupBy("group", "shard").agg(F.count("*").alias("n")).withColumn(
-            "rank", F.struct("n", F.xxhash64("group", "shard"), "shard"))
-        roomy = [s for s in range(shards) if loads[s] < quota]
-        best = cells.where(F.col("shard").isin(roomy)).groupBy("group").agg(F.max("rank").alias("best"))
-        moves = staged(cells.join(best, "group").where("rank < best").select(
-            "group", "shard", "n", F.col("best.shard").alias("target")), "shard-moves")
-        flows = {(r["shard"], r["target"]): r["n"] for r in moves.groupBy("shard", "target").agg(F.sum("n").alias("n")).collect()}
-        if not flows:
-            break
-        shares = accepted_shares(flows, loads, quota)
-        place = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1_000_003)) / 1_000_003.0
-        goes = F.col("target").isNotNull() & (place < _pick(shares, F.col("target")))
-        linked = staged(linked.join(moves.drop("n"), ["group", "shard"], "left").select(
-            "row", "group", F.when(goes, F.col("target")).otherwise(F.col("shard")).alias("shard")), "shard-labels")
-    return linked
-
-
-def even_slots(rows: DataFrame, shards: int) -> DataFrame:
-    """Give rows ``(row, single, shard)`` gapless slots in shards whose sizes differ by one at most.
-
-    Rows beyond a shard's quota fill the free slots of others; those whose text is unique go first.
+    room, places = list(quotas), []
+    for group, size in sorted(sizes.items(), key=lambda one: (-one[1], one[0])):
+        at = 0
+        while at < size:
+            fits = [s for s in range(len(room)) if room[s] >= size - at]
+            s = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+            taken = min(size - at, room[s])
+            places.append((group, at, at + taken, s))
+            room[s] -= taken
+            at += taken
+    return places
+
+
+def propagate(linked: DataFrame, held: list[int], quota: float) -> DataFrame:
+    """Give all rows ``(row, group, shard)`` of a group the same shard: the one that holds most of them, if it has room.
+
+    ``held`` counts the rows that shards hold already, and ``quota`` bounds a shard. Equal texts are all
+    neighbours of each other, so their labels agree after one round. Groups that their shard can't take
+    are dealt to the others in proportion to the room that is left.
     """
+    shards = len(held)
+    cells = staged(linked.groupBy("group", "shard").agg(F.count("*").alias("n")), "shard-cells")
+    best = cells.groupBy("group").agg(F.sum("n").alias("rows"), F.max(F.struct("n", F.xxhash64("group", "shard"), "shard")).alias("best"))
+    wishes = staged(best.select("group", "rows", F.col("best.shard").alias("target")), "shard-wishes")
+    moves = cells.join(wishes, "group").where("shard != target").groupBy("shard", "target").agg(F.sum("n").alias("n"))
+    loads = [a + b for a, b in zip(held, _loads(linked, shards))]
+    shares = accepted_shares({(r["shard"], r["target"]): r["n"] for r in moves.collect()}, loads, quota)
+
+    def place(seed: int) -> Column:
+        return F.pmod(F.xxhash64("group", F.lit(seed)), F.lit(1_000_003)) / 1_000_003.0
+
+    goes = place(0) < _pick(shares, F.col("target"))
+    taken = {r["target"]: r["n"] for r in wishes.where(goes).groupBy("target").agg(F.sum("rows").alias("n")).collect()}
+    room = [max(0.0, quota - held[s] - taken.get(s, 0)) for s in range(shards)]
+    bounds = [sum(room[:s + 1]) / (sum(room) or 1.0) for s in range(shards)]
+    other = F.lit(max(range(shards), key=room.__getitem__))
+    for s in reversed(range(shards)):
+        if room[s]:
+            other = F.when(place(1) < bounds[s], s).otherwise(other)
+    homes = wishes.select("group", F.when(goes, F.col("target")).otherwise(other).alias("shard"))
+    return linked.drop("shard").join(homes, "group")
+
+
+def numbered(rows: DataFrame, within: str, buckets: int) -> DataFrame:
+    """Add ``slot``, the number from 0 of each row ``(row, rank, key)`` in its ``within``: by rank, equal keys side by side."""
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    before = Window.partitionBy(within).orderBy("rank", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(within, "rank", "bucket").agg(F.count("*").alias("n")).select(
+        within, "rank", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy(within, "rank", "bucket").orderBy("key", "row"))
+    return (dealt.withColumn("number", number).join(starts, [within, "rank", "bucket"])
+            .withColumn("slot", F.col("start") + F.col("number") - 1).drop("bucket", "number", "start"))
+
+
+def even_slots(rows: DataFrame, quotas: list[int]) -> DataFrame:
+    """Give rows ``(row, rank, key, shard)`` gapless slots in shards of exactly ``quotas`` rows.
+
+    Rows beyond a shard's quota fill the free slots of others. Those of the highest rank go first, and
+    rows with equal keys go together.
+    """
+    shards = len(quotas)
     loads = _loads(rows, shards)
-    total = sum(loads)
-    quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    buckets = max(1, total // (shards * BUCKET_ROWS))
-    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
-    before = Window.partitionBy("shard").orderBy("single", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy("shard", "single", "bucket").agg(F.count("*").alias("n")).select(
-        "shard", "single", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    within = F.row_number().over(Window.partitionBy("shard", "single", "bucket").orderBy("row"))
-    slots = (dealt.withColumn("within", within).join(starts, ["shard", "single", "bucket"])
-             .withColumn("slot", F.col("start") + F.col("within") - 1))
+    slots = numbered(rows, "shard", max(1, sum(loads) // (shards * BUCKET_ROWS)))
     over, free, spare = [], [], 0
     for s in range(shards):
         over.append(sum(max(0, loads[k] - quotas[k]) for k in range(s)))
@@ -94,24 +124,34 @@ def even_slots(rows: DataFrame, shards: int) -> DataFrame:
     return slots.withColumn("_to", target).select("row", F.col("_to.shard").cast("int").alias("shard"), F.col("_to.slot").cast("long").alias("slot"))
 
 
-def balanced_shards(documents: DataFrame, shards: int = 24, rounds: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, size, text_crc32, shard, slot)`` for every row.
 
     Row counts of shards differ by one at most; slots count from 0 in each shard. Rows with equal
-    texts are linked (null counts as empty) and share a shard as far as that allows. ``size`` is the
-    text's UTF-8 bytes and eight. Rows that repeat an id or have none are placed one by one.
+    texts are linked (null counts as empty) and share a shard as far as that allows; a text with more
+    rows than a shard holds fills several. ``size`` is the text's UTF-8 bytes and eight. Rows that
+    repeat an id or have none are placed one by one.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = documents.select(F.col(id_col).alias("id"), (F.octet_length(text) + 8).cast("long").alias("size"),
                             F.crc32(text.cast("binary")).alias("text_crc32"), F.unhex(F.md5(text.cast("binary"))).alias("group"))
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "shard-rows")
+    total = rows.count()
+    quotas = [total // shards + (s < total % shards) for s in range(shards)]
     # Read back, the groups are a plain side of the join, so Spark can split a text with very many copies.
-    groups = staged(rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group", F.lit(False).alias("single")), "shard-groups")
+    groups = staged(rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").withColumn(
+        "rank", F.when(F.col("n") * shards * LARGE >= total, 0).otherwise(1)), "shard-groups")
     known = staged(rows.select("row", "group", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
-                   .join(groups, "group", "left").withColumn("single", F.coalesce("single", F.lit(True))), "shard-links")
-    alone = known.where("single")
-    linked = propagate(known.where("not single").select("row", "group", "shard"), shards, known.count() / shards, rounds)
-    slots = even_slots(alone.select("row", "single", "shard").unionByName(linked.select("row", F.lit(False).alias("single"), "shard")), shards)
+                   .join(groups.drop("n"), "group", "left").withColumn("rank", F.coalesce("rank", F.lit(2))), "shard-links")
+    places = planned_places({bytes(r["group"]): r["n"] for r in groups.where("rank = 0").collect()}, quotas)
+    held = [sum(end - first for _, first, end, shard in places if shard == s) for s in range(shards)]
+    plan = documents.sparkSession.createDataFrame(places, "group binary, first long, end long, shard int")
+    large = numbered(known.where("rank = 0").select("row", "group", "rank", F.col("row").alias("key")), "group", shards * (1 + total // (shards * BUCKET_ROWS)))
+    large = large.join(F.broadcast(plan), "group").where("slot >= first and slot < end").select("row", "rank", "key", "shard")
+    small = propagate(known.where("rank = 1").select("row", "group", "shard"), held, total / shards)
+    small = small.select("row", F.lit(1).alias("rank"), F.xxhash64("group").alias("key"), "shard")
+    alone = known.where("rank = 2").select("row", "rank", F.col("row").alias("key"), "shard")
+    slots = even_slots(staged(large.unionByName(small).unionByName(alone), "shard-labels"), quotas)
     return rows.join(slots, "row").select("id", "size", "text_crc32", "shard", "slot")
 
 
