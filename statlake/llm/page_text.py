@@ -11,10 +11,11 @@ import html
 import json
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ newsletter subscribe subscription signup login social share sharing related reco
 CONTENT_TAGS = {"article", "main"}
 DEEPEST = 60
 LEAST_PAGES, LEAST_SHARE = 3, 0.6
+SMALL = 400
 
 
 class Node:
@@ -132,35 +134,95 @@ def outline(node: Node) -> tuple[list, list]:
     return [node.label, own, children], behind
 
 
-def tree_matching(a: list, b: list) -> tuple[int, list]:
-    """Simple tree matching: the most nodes of two outlines that align in order, and their alignment.
+def _numbered(tree: list, numbers: dict[tuple, int]) -> int:
+    """The number of an outline in ``numbers``, where outlines with the same labels throughout share one.
 
-    The alignment lists ``(child of a, child of b, alignment below)``. Roots are taken to match.
+    Keys are a label and the children's numbers, so children have lower numbers than their parents.
     """
-    left, right = a[2], b[2]
-    if len(left) * len(right) > 10_000:  # pages with very many different blocks are aligned greedily
-        pairs, at = [], 0
-        for i, x in enumerate(left):
-            j = next((j for j in range(at, min(at + 100, len(right))) if right[j][0] == x[0]), None)
-            if j is not None:
-                pairs.append((i, j, tree_matching(x, right[j])))
-                at = j + 1
-        return 1 + sum(p[2][0] for p in pairs), [(i, j, below[1]) for i, j, below in pairs]
-    below = {(i, j): tree_matching(x, y) for i, x in enumerate(left) for j, y in enumerate(right) if x[0] == y[0]}
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left)):
-        for j in range(len(right)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + below[i, j][0] if (i, j) in below else 0)
+    nodes, own = [tree], {}
+    for node in nodes:  # grows while it is read
+        nodes.extend(node[2])
+    for node in reversed(nodes):
+        own[id(node)] = numbers.setdefault((node[0], *[own[id(child)] for child in node[2]]), len(numbers))
+    return own[id(tree)]
+
+
+def _in_order(left: tuple, right: tuple, sizes: dict[tuple[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
+    """The greatest sum of ``sizes`` over pairs of a left and a right child in order, and the places of these pairs."""
+    if len(left) * len(right) <= SMALL:  # numpy takes longer to start than this takes to run
+        best = [[0] * (len(right) + 1)]
+        for x in left:
+            row = [0]
+            for j, y in enumerate(right):
+                row.append(max(best[-1][j + 1], row[j], best[-1][j] + sizes.get((x, y), 0)))
+            best.append(row)
+        total = best[-1][-1]
+
+        def above(i: int, j: int) -> bool:
+            return best[i][j] == best[i - 1][j]
+
+        def before(i: int, j: int) -> bool:
+            return best[i][j] == best[i][j - 1]
+    else:
+        kinds, places = np.unique(np.array(right), return_inverse=True)
+        gains = {x: np.array([sizes.get((x, y), 0) for y in kinds.tolist()])[places] for x in set(left)}
+        last, ups, lefts = np.zeros(len(right) + 1, dtype=np.int64), [], []
+        for x in left:
+            row = np.zeros_like(last)
+            np.maximum.accumulate(np.maximum(last[1:], last[:-1] + gains[x]), out=row[1:])
+            ups.append(np.packbits(row == last))
+            lefts.append(np.packbits(row[1:] == row[:-1]))
+            last = row
+        total = int(last[-1])
+
+        def above(i: int, j: int) -> bool:
+            return bool(ups[i - 1][j >> 3] >> (7 - (j & 7)) & 1)
+
+        def before(i: int, j: int) -> bool:
+            return bool(lefts[i - 1][(j - 1) >> 3] >> (7 - ((j - 1) & 7)) & 1)
+
     pairs, i, j = [], len(left), len(right)
     while i and j:
-        if best[i][j] == best[i - 1][j]:
+        if above(i, j):
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        elif before(i, j):
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((i, j, below[i, j][1]))
-    return 1 + best[-1][-1], pairs[::-1]
+            pairs.append((i, j))
+    return total, pairs[::-1]
+
+
+def tree_matching(a: list, b: list) -> tuple[int, list]:
+    """Simple tree matching: the most nodes of two outlines that align in order, and their alignment.
+
+    The alignment lists ``(child of a, child of b, alignment below)``. Roots are taken to match. Subtrees
+    with the same labels are matched once, however often they occur.
+    """
+    numbers: dict[tuple, int] = {}
+    roots = _numbered(a, numbers), _numbered(b, numbers)
+    shapes = list(numbers)
+    todo, seen = [roots], {roots}
+    for x, y in todo:  # grows while it is read
+        if x == y:
+            below = {(child, child) for child in shapes[x][1:]}
+        else:
+            named = defaultdict(set)
+            for child in shapes[y][1:]:
+                named[shapes[child][0]].add(child)
+            below = {(child, other) for child in set(shapes[x][1:]) for other in named.get(shapes[child][0], ())}
+        todo.extend(below - seen)
+        seen |= below
+    sizes, pairs = {}, {}
+    for x, y in sorted(todo):  # children first
+        left, right = shapes[x][1:], shapes[y][1:]
+        if x == y:
+            total, places = sum(sizes[child, child] for child in left), [(i, i) for i in range(len(left))]
+        else:
+            total, places = _in_order(left, right, sizes) if left and right else (0, [])
+        sizes[x, y] = 1 + total
+        pairs[x, y] = [(i, j, pairs[left[i], right[j]]) for i, j in places]
+    return sizes[roots], pairs[roots]
 
 
 def aligned(a: list, b: list, pairs: list, path: str = "") -> Iterator[tuple[str, list[int], bool]]:
