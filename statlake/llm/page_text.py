@@ -7,6 +7,7 @@ Names of tags and classes tell apart slots that vary without being content, such
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -39,9 +40,9 @@ NOISE_WORDS = set("""ad ads advert adverts advertisement advertising sponsor spo
 breadcrumbs sidebar aside footer header masthead comment comments disqus cookie cookies consent notice notices alert popup modal overlay
 newsletter subscribe subscription signup login social share sharing related recommended widget pagination pager toolbar search""".split())
 CONTENT_TAGS = {"article", "main"}
-DEEPEST = 60
 LEAST_PAGES, LEAST_SHARE = 3, 0.6
 SMALL = 400
+BASE, PRIME = 1_000_003, (1 << 61) - 1
 
 
 class Node:
@@ -59,6 +60,7 @@ def parse(page: str) -> Node:
     """The page's blocks as a tree; unclosed, stray and deeply nested tags are tolerated."""
     root = Node("html")
     stack, at = [root], 0
+    opened = Counter()  # tags on the stack
     while found := TOKEN.search(page, at):
         if found.start() > at:
             stack[-1].parts.append(page[at:found.start()])
@@ -68,9 +70,9 @@ def parse(page: str) -> Node:
         if tag == "br":
             stack[-1].parts.append(" ")
         elif found[1]:
-            place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if place:
-                del stack[place:]
+            others = max(0, opened[tag] - 1)
+            while opened[tag] > others:
+                opened[stack.pop().tag] -= 1
         elif tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             at = end.start() if end else len(page)
@@ -82,15 +84,16 @@ def parse(page: str) -> Node:
                     continue  # text within a line belongs to the block around it
             else:
                 while len(stack) > 1 and stack[-1].tag in ("p", *INLINE):
-                    stack.pop()
+                    opened[stack.pop().tag] -= 1
                 for kind in SIBLINGS:
                     if tag in kind and stack[-1].tag in kind:
-                        stack.pop()
+                        opened[stack.pop().tag] -= 1
             if tag in ("html", "body"):
                 continue
             stack[-1].parts.append(node)
-            if len(stack) < DEEPEST and not found[3].endswith("/"):
+            if not found[3].endswith("/"):
                 stack.append(node)
+                opened[tag] += 1
     stack[-1].parts.append(page[at:])
     return root
 
@@ -98,16 +101,19 @@ def parse(page: str) -> Node:
 def texts_of(node: Node, skip: set[int] = frozenset()) -> Iterator[str]:
     """The blocks' texts in page order, without furniture and the nodes in ``skip`` (by identity)."""
     run: list[str] = []
-    for part in node.parts:
+    stack = [iter(node.parts)]
+    while stack:
+        part = next(stack[-1], None)
         if isinstance(part, str):
             run.append(part)
-        else:
-            if part.tag not in INLINE:
-                yield from _tidy(run)
-                run = []
-            if not part.noise and id(part) not in skip:
-                yield from texts_of(part, skip)
-    yield from _tidy(run)
+            continue
+        if part is None or part.tag not in INLINE:
+            yield from _tidy(run)
+            run = []
+        if part is None:
+            stack.pop()
+        elif not part.noise and id(part) not in skip:
+            stack.append(iter(part.parts))
 
 
 def _tidy(run: list[str]) -> Iterator[str]:
@@ -115,23 +121,60 @@ def _tidy(run: list[str]) -> Iterator[str]:
         yield text
 
 
-def outline(node: Node) -> tuple[list, list]:
+def outline(root: Node) -> tuple[list, list]:
     """``[label, text hash, children]`` of a tree without furniture, and the nodes behind it in the same shape.
 
     Neighbouring children with the same label count as one, since lists differ in length from page to page.
     """
-    children, behind = [], []
-    for part in node.parts:
-        if not isinstance(part, str) and not part.noise:
-            shape, nodes = outline(part)
-            if children and children[-1][0] == shape[0]:
-                children[-1][1] = zlib.crc32(shape[1].to_bytes(4), children[-1][1])
-                behind[-1][0].append(part)
-            else:
-                children.append(shape)
-                behind.append([[part], nodes])
-    own = zlib.crc32("\n".join(texts_of(node)).encode("utf-8", "surrogatepass"))
-    return [node.label, own, children], behind
+    sums, run = [0], []  # hashes of the first texts of the page, so that those of a block need no second reading
+    stack = [(root, iter(root.parts), 0, [], [])]
+    while True:
+        node, parts, first, children, behind = stack[-1]
+        part = next(parts, None)
+        if isinstance(part, str):
+            run.append(part)
+            continue
+        if part is None or part.tag not in INLINE:
+            sums.extend((sums[-1] * BASE + zlib.crc32(text.encode("utf-8", "surrogatepass")) + 1) % PRIME for text in _tidy(run))
+            run = []
+        if part is not None:
+            if not part.noise:
+                stack.append((part, iter(part.parts), len(sums) - 1, [], []))
+            continue
+        stack.pop()
+        own = zlib.crc32(((sums[-1] - sums[first] * pow(BASE, len(sums) - 1 - first, PRIME)) % PRIME).to_bytes(8))
+        if not stack:
+            return [node.label, own, children], behind
+        *_, siblings, nodes = stack[-1]
+        if siblings and siblings[-1][0] == node.label:
+            siblings[-1][1] = zlib.crc32(own.to_bytes(4), siblings[-1][1])
+            nodes[-1][0].append(node)
+        else:
+            siblings.append([node.label, own, children])
+            nodes.append([[node], behind])
+
+
+def written(tree: list) -> str:
+    """An outline as JSON: label, text hash and number of children of each node, parents first."""
+    flat, stack = [], [tree]
+    while stack:
+        label, own, children = stack.pop()
+        flat.append((label, own, len(children)))
+        stack.extend(reversed(children))
+    return json.dumps(flat)
+
+
+def read(shape: str) -> list:
+    """The outline that ``written`` gave."""
+    top: list = []
+    stack = [[top, 1]]
+    for label, own, n in json.loads(shape):
+        while not stack[-1][1]:
+            stack.pop()
+        stack[-1][0].append([label, own, []])
+        stack[-1][1] -= 1
+        stack.append([stack[-1][0][-1][2], n])
+    return top[0]
 
 
 def _numbered(tree: list, numbers: dict[tuple, int]) -> int:
@@ -225,20 +268,23 @@ def tree_matching(a: list, b: list) -> tuple[int, list]:
     return sizes[roots], pairs[roots]
 
 
-def aligned(a: list, b: list, pairs: list, path: str = "") -> Iterator[tuple[str, list[int], bool]]:
-    """``(path in b, path in a, same text)`` of aligned nodes, parents first."""
-    stack = [(a, b, pairs, "", [])]
+def aligned(a: list, b: list, pairs: list, behind: list | None = None) -> Iterator[tuple[str, list[Node] | None, bool]]:
+    """``(path in b, nodes in a, same text)`` of aligned nodes, parents first. ``behind`` has the nodes of a."""
+    stack = [(a, b, pairs, "", behind)]
     while stack:
-        a, b, pairs, path, own = stack.pop()
+        a, b, pairs, path, behind = stack.pop()
+        if len(path) > 400:  # far down, a digest stands for the path so far
+            path = hashlib.md5(path.encode()).hexdigest()
         for i, j, below in pairs:
             x, y = a[2][i], b[2][j]
-            yield f"{path}/{j}", [*own, i], x[1] == y[1]
-            stack.append((x, y, below, f"{path}/{j}", [*own, i]))
+            nodes, deeper = behind[i] if behind else (None, None)
+            yield f"{path}/{j}", nodes, x[1] == y[1]
+            stack.append((x, y, below, f"{path}/{j}", deeper))
 
 
 @lru_cache(256)
-def _loaded(shape: str) -> list:
-    return json.loads(shape)
+def _model(shape: str) -> list:
+    return read(shape)
 
 
 def main_text(page: str | None, model: str | None, template: set[str]) -> str:
@@ -249,25 +295,23 @@ def main_text(page: str | None, model: str | None, template: set[str]) -> str:
     skip: set[int] = set()
     if template:
         shape, behind = outline(root)
-        host = _loaded(model)
-        for path, own, _ in aligned(shape, host, tree_matching(shape, host)[1]):
+        host = _model(model)
+        for path, nodes, _ in aligned(shape, host, tree_matching(shape, host)[1], behind):
             if path in template:
-                nodes = behind
-                for i in own[:-1]:
-                    nodes = nodes[i][1]
-                skip.update(map(id, nodes[own[-1]][0]))
+                skip.update(map(id, nodes))
     bodies = list(_content(root, skip))
     return " ".join(text for body in bodies or [root] for text in texts_of(body, skip))
 
 
-def _content(node: Node, skip: set[int]) -> Iterator[Node]:
+def _content(root: Node, skip: set[int]) -> Iterator[Node]:
     """The outermost blocks that are marked as an article and have text."""
-    for part in node.parts:
-        if not isinstance(part, str) and not part.noise and id(part) not in skip:
-            if part.tag in CONTENT_TAGS and next(texts_of(part, skip), None):
-                yield part
-            else:
-                yield from _content(part, skip)
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        if node.tag not in CONTENT_TAGS:
+            stack.extend(part for part in reversed(node.parts) if not isinstance(part, str) and not part.noise and id(part) not in skip)
+        elif next(texts_of(node, skip), None):
+            yield node
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -278,7 +322,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     @F.pandas_udf("string")
     def shape(texts: pd.Series) -> pd.Series:
-        return pd.Series([json.dumps(outline(parse(t))[0]) for t in texts], dtype=object)
+        return pd.Series([written(outline(parse(t))[0]) for t in texts], dtype=object)
 
     shapes = staged(pages.where("html != ''").select("host", shape("html").alias("shape")), "page-outlines")
     models = shapes.groupBy("host").agg(F.min_by("shape", F.xxhash64("shape")).alias("model"))
@@ -287,7 +331,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             seen, same = Counter(), Counter()
             for host, own, model in zip(batch["host"], batch["shape"], batch["model"]):
-                a, b = json.loads(own), _loaded(model)
+                a, b = read(own), _model(model)
                 if a[1] != b[1]:
                     for path, _, equal in aligned(a, b, tree_matching(a, b)[1]):
                         seen[host, path] += 1
