@@ -53,33 +53,45 @@ def balanced_pack(lengths: list[int], capacity: int) -> list[tuple[int, int, int
         if length % capacity:
             rests.append((length % capacity, k, whole * capacity))
     rests.sort(key=lambda rest: (-attention_cost(rest[0]), rest[1]))
-    open_ones = [(0.0, 0, sequence + i) for i in range(-(-sum(r[0] for r in rests) // capacity))]  # cost, filled, sequence
+    count = -(-sum(r[0] for r in rests) // capacity)
+    heaps = [[] for _ in range(capacity + 1)]  # open sequences by free tokens: cost, sequence, free tokens
+    heaps[capacity] = [(0.0, sequence + i, capacity) for i in range(count)]
+    leaves, none = capacity + 1, (float("inf"), 0, 0)
+    cheapest = [none] * (2 * leaves)  # a binary tree over the heaps' heads, for the cheapest in a range
+
+    def update(free: int) -> None:
+        at = free + leaves
+        cheapest[at] = heaps[free][0] if heaps[free] else none
+        while at > 1:
+            at >>= 1
+            cheapest[at] = min(cheapest[2 * at], cheapest[2 * at + 1])
+
+    def with_room(length: int) -> tuple[float, int, int]:
+        low, high, found = length + leaves, 2 * leaves, none
+        while low < high:
+            if low & 1:
+                found = min(found, cheapest[low])
+                low += 1
+            if high & 1:
+                high -= 1
+                found = min(found, cheapest[high])
+            low, high = low >> 1, high >> 1
+        return found
+
+    update(capacity)
     for length, k, start in rests:
-        tried = []
-        while open_ones and open_ones[0][1] + length > capacity and len(tried) < 64:
-            tried.append(heapq.heappop(open_ones))
-        if open_ones and open_ones[0][1] + length <= capacity:
-            cost, filled, at = heapq.heappop(open_ones)
-            pieces.append((k, start, length, at, filled))
-            tried.append((cost + attention_cost(length), filled + length, at))
-        else:
-            tried.sort(key=lambda one: one[1])
-            for i, (cost, filled, at) in enumerate(tried):
-                if not length:
-                    break
-                part = min(length, capacity - filled)
-                pieces.append((k, start, part, at, filled))
-                tried[i] = (cost + attention_cost(part), filled + part, at)
-                start, length = start + part, length - part
-            while length:
-                cost, filled, at = heapq.heappop(open_ones)
-                part = min(length, capacity - filled)
-                pieces.append((k, start, part, at, filled))
-                tried.append((cost + attention_cost(part), filled + part, at))
-                start, length = start + part, length - part
-        for one in tried:
-            if one[1] < capacity:
-                heapq.heappush(open_ones, one)
+        while length:
+            cost, at, free = with_room(length)
+            if not free:
+                cost, at, free = next(heaps[n][0] for n in range(length - 1, 0, -1) if heaps[n])
+            heapq.heappop(heaps[free])
+            update(free)
+            part = min(length, free)
+            pieces.append((k, start, part, at, capacity - free))
+            if part < free:
+                heapq.heappush(heaps[free - part], (cost + attention_cost(part), at, free - part))
+                update(free - part)
+            start, length = start + part, length - part
     return pieces
 
 

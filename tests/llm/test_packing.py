@@ -64,3 +64,10 @@ def test_costs_are_balanced():
         cost[sequence] += packing.attention_cost(length)
     values = np.sort(list(cost.values()))[1:]
     assert values.std() / values.mean() < 0.1
+
+
+def test_documents_stay_whole_where_a_costlier_sequence_has_room():
+    lengths = [700] * 100 + [400] * 200 + [300] * 100 + [50] * 496
+    pieces = packing.balanced_pack(lengths, 1024)
+    assert sum(300 <= k < 400 for k, *_ in pieces) == 100
+    assert sum(length for _, _, length, _, _ in pieces) == sum(lengths)
