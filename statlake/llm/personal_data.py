@@ -29,7 +29,8 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 TOKEN = re.compile(r"[0-9]+|[^\W0-9_]+|[^\w\s]|_")
-HINT = re.compile(r"@|[\[(]at[\])]|[0-9](?:[\x20().-]{0,3}[0-9]){8}")
+AT = re.compile(r"@|[\[(]\x20?at\x20?[\])]", re.I)
+HINT = re.compile(AT.pattern + r"|[0-9](?:[\x20().-]{0,3}[0-9]){8}|(?<![0-9])[0-9]{1,3}(?:\x20?\.\x20?[0-9]{1,3}){3}(?![0-9])", re.I)
 MOST_TOKENS = 14  # of a span
 AROUND = 48  # characters before and after a hint
 Span = tuple[int, int, int]  # kind, start, end
@@ -85,7 +86,7 @@ def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> l
     right = "glued" if end < len(text) and text[end].isalnum() else "free"
     kinds = "digits" if digits and len(shape) - len(marks) <= sum(x.lstrip("_")[0] == "d" for x in shape) + len(marks) else "mixed"
     return ["any", f"shape {' '.join(shape)}", f"digits {min(len(digits), 20)}", f"digits {min(len(digits), 20)} marks {marks}", f"marks {marks} {kinds}",
-            f"left {left}", f"right {right}", f"luhn {13 <= len(digits) <= 19 and luhn(digits)}", f"tokens {len(shape)}", f"at {'@' in span or '(at' in span or '[at' in span} {left} {right}"]
+            f"left {left}", f"right {right}", f"luhn {13 <= len(digits) <= 19 and luhn(digits)}", f"tokens {len(shape)}", f"at {AT.search(span) is not None} {left} {right}"]
 
 
 @dataclass
@@ -101,13 +102,14 @@ class Lattice:
 def lattice(text: str) -> Lattice:
     """All spans of bounded length that could be personal data: they hold a digit or "at" and no outer mark but + and (."""
     tokens = [m.span() for m in TOKEN.finditer(text)]
+    signs = [m.span() for m in AT.finditer(text)]
     first, last, features = [], [], []
     for j, (a, _) in enumerate(tokens):
         if text[a].isalnum():
             for i in range(max(0, j - MOST_TOKENS + 1), j + 1):
                 start = tokens[i][0]
                 span = text[start:tokens[j][1]]
-                if (text[start].isalnum() or text[start] in "+(") and (sum(c.isdigit() for c in span) >= 4 or "@" in span or "(at" in span or "[at" in span):
+                if (text[start].isalnum() or text[start] in "+(") and (sum(c.isdigit() for c in span) >= 4 or any(start <= x and y <= tokens[j][1] for x, y in signs)):
                     first.append(i)
                     last.append(j)
                     features.append(span_features(text, tokens, i, j))
@@ -173,7 +175,9 @@ def rewritten(text: str, spans: list[Span], rng: random.Random) -> tuple[str, li
         if kind == 3 and (short := re.sub(r"^\+[0-9]{1,3}[\x20.-]*", "", span)) and sum(c.isdigit() for c in short) >= 9:
             span = short
         elif kind == 0:
-            span = span.replace("@", rng.choice([" (at) ", " [at] ", "(at)"]))
+            span = span.replace("@", rng.choice([" (at) ", " [at] ", "(at)", " (AT) ", " ( at ) "]))
+        elif kind == 1:
+            span = span.replace(".", rng.choice([" . ", ". "]))
         out += text[at:start]
         places.append((kind, len(out), len(out) + len(span)))
         out, at = out + span, end
@@ -196,7 +200,7 @@ def fit_span_field(documents: DataFrame, sample_rows: int = 20_000, sample_windo
     for text in texts:
         spans = pattern_spans(text)
         examples.append((text, spans))
-        if any(kind in (0, 3) for kind, *_ in spans):
+        if any(kind in (0, 1, 3) for kind, *_ in spans):
             examples.append(rewritten(text, spans, rng))
     if not any(spans for _, spans in examples):
         return SpanField({})

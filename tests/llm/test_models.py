@@ -84,6 +84,17 @@ def test_field_adds_looser_notations(spark):
     assert all(r.base == [] and r.added == [] for r in personal_data.find_personal_data(rows, field).collect())
 
 
+def test_field_sees_capitals_and_inner_blanks(spark):
+    rng = random.Random(6)  # made-up addresses
+    def text():
+        return (f"{sentence(rng, ['ka', 'to'], 20)} {rng.choice(['joe', 'ann'])}.{rng.randint(10, 99)}@mail{rng.randint(1, 9)}.example.com {sentence(rng, ['mi', 'so'], 20)} "
+                f"{'.'.join(str(rng.randint(0, 255)) for _ in range(4))} {sentence(rng, ['ka', 'to'], 20)}")
+    field = personal_data.fit_span_field(spark.createDataFrame([(text(),) for _ in range(200)], "text string"))
+    for span in ("ann.17 (AT) mail3.example.com", "joe.23 ( at ) mail4.example.com", "10 . 0 . 0 . 1"):
+        probe = f"so we see {span} today"
+        assert [probe[a:b] for _, a, b in personal_data.find_spans(probe, field)[1]] == [span]
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(30, 16))
