@@ -24,6 +24,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from statlake.llm.components import connected_components
 from statlake.llm.staging import staged
@@ -32,7 +33,7 @@ from statlake.sources.tables import read_table
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well-spread bits
 COUNTER_BITS = 20  # shingles share 2**20 counters, whatever the size of the corpus
 SLICES = 64
-BLOCK_ROWS = 4096  # a shingle with more groups is dealt out in blocks of about this size
+BLOCK_ROWS = 1024  # a shingle with more groups is dealt out in blocks of about this size
 
 
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
@@ -150,7 +151,7 @@ def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
 def overlapping(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_words: int, percent: int, text_col: str) -> DataFrame:
     """Those of the ``pairs`` whose whole sets overlap by ``percent``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = staged(nodes.join(wanted, "node", "left_semi").select("node", "digest"), "shingle-wanted")
+    wanted = staged(nodes.join(wanted, "node", "left_semi").select("digest", "node"), "shingle-wanted")
 
     # Most sets aren't wanted; a table of fixed size tells nearly all of them before they leave their task.
     some = documents.sparkSession.sparkContext.broadcast(tally(wanted.select("digest"), lambda digest: np.frombuffer(digest, np.uint64)[:1]) > 0)
@@ -175,7 +176,7 @@ def overlapping(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingl
         return pd.Series(found, dtype=bool)
 
     sets = (documents.select(F.col(text_col).alias("text")).mapInPandas(whole, "digest binary, keys binary").join(wanted, "digest")
-            .groupBy("node").agg(F.first("keys").alias("keys")))
+            .groupBy("digest").agg(F.first("node").alias("node"), F.first("keys").alias("keys")))
     sets = staged(sets, "shingle-sets")
     left, right = (sets.select(F.col("node").alias(side), F.col("keys").alias(f"{side}_keys")) for side in "ab")
     return pairs.join(left, "a").join(right, "b").where(enough("a_keys", "b_keys")).select("a", "b")
@@ -204,14 +205,17 @@ def overlap_components(documents: DataFrame, shingle_words: int = 5, percent: in
 
     # Equal sets are one node, nodes of equal size and prefix one group; both are named by their smallest row.
     nodes = staged(rows.where("size > 0").groupBy("digest", "front", "size").agg(F.min("node").alias("node"), F.min("id").alias("least")), "shingle-nodes")
-    groups = staged(nodes.groupBy("front").agg(F.min("node").alias("group"), F.count("*").alias("n")), "shingle-groups")
-    members = staged(nodes.join(groups, "front").select("node", "group", "size", F.lit(1).alias("one")), "shingle-members").drop("one")
-
-    # Groups under each shingle that several of them have in their prefix.
-    listed = (rows.select("node", "size", "prefix").join(groups.select(F.col("group").alias("node")), "node", "left_semi")
-              .select("node", "size", F.posexplode("prefix").alias("place", "shingle")))
-    met = staged(listed.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("place", "size", "node")).alias("typical")).where("n > 1"), "shingle-met")
-    entries = staged(listed.join(met, "shingle").select("shingle", "n", "node", "size", F.col("place").cast("long").alias("place"), "typical"), "shingle-entries")
+    groups = staged(nodes.groupBy("front").agg(F.min("node").alias("group")), "shingle-groups")
+    members = staged(nodes.join(groups, "front").select("node", "group", "size"), "shingle-members")
+
+    # Groups under each shingle that several of them have in their prefix, with the most typical one: edited copies have rare
+    # shingles of their own, which push the common ones back.
+    fronts = rows.where("size > 0").groupBy("front").agg(F.min("node").alias("node"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    listed = fronts.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
+    under = Window.partitionBy("shingle").orderBy("place", "size", "node")
+    first = F.first(F.struct("node", "size", "place")).over(under)
+    entries = listed.select("*", first.alias("typical"), F.lead("node").over(under).alias("next"))
+    entries = staged(entries.where((F.col("node") != F.col("typical.node")) | F.col("next").isNotNull()).drop("next"), "shingle-entries")
 
     # First each group with the most typical one that it meets, and each member with its group.
     typical = F.col("typical.node")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from statlake.llm import shingle_join
@@ -62,7 +63,8 @@ def test_components_equal_all_pairs(spark, seed, k, percent):
 
 def test_frequent_shingles_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 5)
-    monkeypatch.setattr(shingle_join, "COUNTER_BITS", 6)  # all shingles look alike, so prefixes meet often
+    # All shingles look equally rare, so prefixes meet often.
+    monkeypatch.setattr(shingle_join, "tally", lambda *_: np.ones(1 << shingle_join.COUNTER_BITS))
     check(spark, edited_texts(4, 6, 40), 4, 85)
 
 
