@@ -1,4 +1,8 @@
-"""Connected components of a link table by alternating large and small stars."""
+"""Connected components of a link table by alternating large and small stars.
+
+The smallest neighbours are stored before they are joined. Read back, they are a plain side of the
+join, so Spark can split a node with very many links.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +15,14 @@ from statlake.llm.staging import staged
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+    least = staged(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "smallest-neighbours")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("root"))
+    least = staged(down.groupBy("a").agg(F.min("b").alias("root")), "smallest-neighbours")
     moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
     return moved.unionAll(least.select("a", F.col("root").alias("b"))).where("a != b").distinct()
 

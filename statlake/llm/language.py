@@ -7,7 +7,6 @@ hits are counted per language and corrected for each filter's false positives.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from statlake.sources.tables import read_table
 
 GRAM = 4
 SLOT_BITS = 19
-LETTER = re.compile(r"[^\W\d_]")
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 #: Odd multipliers, one for each place that an n-gram has in the filters.
 PLACES = (0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
@@ -46,7 +44,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its share of all corrected hits."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return "und", 0.0
         hits, total = np.zeros(8 * self.masks.shape[1]), 0
         for hashes in gram_hashes(text, GRAM, letters_only=True):

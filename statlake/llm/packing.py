@@ -20,16 +20,22 @@ from statlake.sources.tables import read_table
 
 POOL_TOKENS = 4 << 20
 PIECES = "id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+END_OF_TEXT = "<|endoftext|>"
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(2)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; strings of special tokens are ordinary text."""
+    """The byte-level tokenizer of a rank file. The end-of-text mark is one token, also inside a text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The ids of a text; a null text has none."""
+    return tokenizer.encode(text or "", allowed_special="all")
 
 
 def attention_cost(tokens: int, linear: float = 1.0, quadratic: float = 1.0 / 512) -> float:
@@ -114,7 +120,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
         for batch in batches:
             for name, text in zip(batch["id"], batch["text"]):
                 names.append(name)
-                tokens.append(array("I", [*tokenizer.encode_ordinary(text or ""), end_id]).tobytes())
+                tokens.append(array("I", [*token_ids(tokenizer, text), end_id]).tobytes())
                 held += len(tokens[-1]) // 4
                 if held >= POOL_TOKENS:
                     yield placed(names, tokens, sequence)

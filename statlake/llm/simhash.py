@@ -161,7 +161,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance:
     member = least.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     smallest = member.groupBy("root").agg(F.min("least").alias("component"))
-    components = member.join(smallest, "root").select("fingerprint", "component")
+    components = staged(member.join(smallest, "root").select("fingerprint", "component"), "fingerprint-components")
     return rows.join(components, "fingerprint").select("id", "fingerprint", "component")
 
 

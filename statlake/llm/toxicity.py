@@ -140,10 +140,11 @@ def _unlike(texts: list[str], labels: np.ndarray) -> np.ndarray:
     return np.array(keep, int)
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = SAMPLE, epochs: int = 60) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, per_label: int = SAMPLE, epochs: int = 60, max_chains: int = 3000) -> ToxicityModel:
     """Learn from the columns ``text`` and ``label`` (1 for toxic), about ``per_label`` rows of each label.
 
-    The sample is small enough for the driver at any corpus size. Without both labels, no text is toxic.
+    Of the sample's chains with a toxic word, at most ``max_chains`` are learned from, chosen by a hash. The
+    sample is small enough for the driver at any corpus size. Without both labels, no text is toxic.
     """
     sample = labelled_sample(labelled.where("text is not null and label in (0, 1)").select("text", "label"), "label", per_label).toPandas()
     sample = sample.sort_values(["label", "text"]).reset_index(drop=True)
@@ -162,7 +163,8 @@ def fit_toxicity(labelled: DataFrame, per_label: int = SAMPLE, epochs: int = 60)
     # Chains with a strong word of a toxic text teach the tag; as many others teach its absence.
     marked = {w for text in words for w in set(text) if not strong.isdisjoint(word_features(w))}
     chains = [(text[k:k + CHAIN], label) for text, label in zip(words, toxic) for k in range(0, len(text), CHAIN)]
-    with_tag = [c for c in chains if c[1] and not marked.isdisjoint(c[0])][:3000]
+    with_tag = [c for c in chains if c[1] and not marked.isdisjoint(c[0])]
+    with_tag = sorted(with_tag, key=lambda c: zlib.crc32(" ".join(c[0]).encode()))[:max_chains]
     without = [c for c in chains if not c[1]]
     chains = with_tag + without[:: max(1, len(without) // max(500, len(with_tag)))]
     length = np.array([len(c) for c, _ in chains])

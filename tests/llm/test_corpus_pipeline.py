@@ -36,3 +36,16 @@ def test_stage(spark, folder, stage, stay):
 def test_whole_run(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {p.doc_id for p in pieces} <= {r[0] for r in ROWS} and sum(p.length for p in pieces if p.doc_id == 4) % [p for p in pieces if p.doc_id == 4][0].doc_tokens == 0
+
+
+def test_copies_are_dropped_alike_when_files_are_split_anew(spark, folder):
+    rows = [(i, f"text {i % 500}", "en", "s", 1, None, None) for i in range(1000)]
+    spark.createDataFrame(rows, COLUMNS).repartition(7).write.parquet(f"{folder}/many")
+    docs = spark.read.parquet(f"{folder}/many")
+    kept = corpus_pipeline.drop_copies(spark, docs, folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")  # as if the cluster had grown in between
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(500))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

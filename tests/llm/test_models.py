@@ -25,6 +25,11 @@ def test_languages_of_held_out_texts(spark):
     assert [filters.predict(t)[0] == "und" for t in ODD] == [True] * 4 + [False] * 2
 
 
+def test_numerals_are_no_letters(spark):
+    filters = language.LanguageFilters(["en"], 0, np.zeros((1 << language.SLOT_BITS, 1), np.uint8))
+    assert filters.predict("½ ² 12 _")[0] == "und" and filters.predict("½ a")[0] == "en"
+
+
 def test_languages_without_labels(spark):
     filters = language.fit_language_filters(spark.createDataFrame([("a", None)], "text string, label string"))
     assert filters.predict("some text") == ("und", 0.0)

@@ -17,13 +17,12 @@ TEXTS = [None, "", " ", "a", "  a  b\n \nc \n d ", "it's  \t x  y z <|endofte
 
 def ids_of(text):
     tokenizer = Tokenizer.from_file(PATH.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("text", TEXTS)
 def test_rank_file_gives_the_vocabularys_ids(text):
-    assert [*packing.encoding(PATH).encode_ordinary(text or ""), 0] == ids_of(text)
+    assert [*packing.token_ids(packing.encoding(PATH), text), 0] == ids_of(text)
 
 
 def test_pieces_cover_documents_and_fill_sequences(spark):
