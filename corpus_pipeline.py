@@ -21,8 +21,11 @@ from statlake.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows as ``row``, with ``no``, a number of their own, and ``id``, which sorts by document id and then number."""
-    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("no"))
+    """Rows as ``row``, with ``no``, a number of their own, and ``id``, which sorts by document id and then number.
+
+    The numbers depend on how Spark splits the files, so they are stored with the rows and never made twice.
+    """
+    numbered = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("no")), "corpus-numbered")
     return numbered.select("row", "no", F.struct(F.col("row.doc_id").isNull().alias("without"), F.col("row.doc_id").alias("doc_id"), "no").alias("id"),
                            F.col("row.text").alias("text"))
 
