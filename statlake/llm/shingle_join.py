@@ -7,7 +7,8 @@ prefixes seldom meet by chance. The join works on ever smaller tables:
 1. Equal sets become one node, and nodes of the same size and prefix become one group.
 2. Groups are listed under each shingle of their prefix. Where two groups meet, their sizes and the
    shingle's places bound the overlap; pairs below the limit are dropped.
-3. The pairs that are left are expanded to the groups' members, whose whole sets are compared.
+3. The pairs that are left are expanded to the groups' members. A short bitmap of each set shows most of
+   those that can't overlap enough; of the others, the whole sets are compared.
 
 Under each shingle, all groups are first compared with the one that looks most typical. Only nodes that
 this hasn't joined are then compared with each other, so a text with thousands of edited copies doesn't
@@ -16,6 +17,7 @@ yield all their pairs. Shingles are told apart by 64-bit hashes, sets by 128-bit
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -75,13 +77,13 @@ def tally(rows: DataFrame, hashes: Callable[[object], np.ndarray]) -> np.ndarray
                     waiting, n = [], 0
         if n:
             total += np.bincount(np.concatenate(waiting), minlength=len(total))
-        yield pd.DataFrame({"slice": range(SLICES), "counts": [part.tobytes() for part in np.split(total, SLICES)]})
+        yield pd.DataFrame({"slice": range(SLICES), "counts": [zlib.compress(part.tobytes(), 1) for part in np.split(total, SLICES)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["slice"], batch["counts"]):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+                totals[part] = totals.get(part, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
         yield pd.DataFrame({"slice": list(totals), "counts": [t.tobytes() for t in totals.values()]})
 
     schema = "slice int, counts binary"
@@ -95,9 +97,32 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
+def parity(keys: np.ndarray) -> np.ndarray:
+    """A bitmap that says for each class of shingles if a set has an odd number of them; larger sets have more classes.
+
+    Every shingle that only one of two sets has changes one bit, so two bitmaps of the same length never
+    differ in more bits than the sets do in shingles.
+    """
+    classes = max(64, 1 << len(keys).bit_length())
+    odd = np.bincount((keys % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd).view(np.int64)
+
+
+def parity_distance(a: str, b: str) -> Column:
+    """How many bits of two ``parity`` columns differ; null if one has over twice as many as the other."""
+    def both(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+
+    def halved(x: str, other: str) -> Column:
+        half = F.floor(F.size(x) / 2).cast("int")
+        return F.when(F.size(x) > F.size(other), both(F.slice(x, 1, half), F.slice(x, half + 1, half))).otherwise(F.col(x))
+
+    return F.aggregate(both(halved(a, b), halved(b, a)), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+
 def profiles(documents: DataFrame, shingle_words: int, percent: int, rarity: Broadcast, id_col: str, text_col: str) -> DataFrame:
-    """``(id, size, digest, front, prefix)``: a set's size, its hash, that of size and prefix, and the prefix, rare shingles first."""
-    schema = "size long, digest binary, front binary, prefix array<long>"
+    """A set's ``size``, its hash ``digest``, that of size and prefix, ``front``, its ``parity`` and the ``prefix``, rare shingles first."""
+    schema = "size long, digest binary, front binary, parity array<long>, prefix array<long>"
 
     @F.pandas_udf(schema)
     def profile(texts: pd.Series) -> pd.DataFrame:
@@ -110,8 +135,8 @@ def profiles(documents: DataFrame, shingle_words: int, percent: int, rarity: Bro
                 ranks = np.partition(ranks, first)
             prefix = np.sort(ranks[:first])
             rows.append((len(keys), xxhash.xxh128_digest(keys.tobytes()),
-                         xxhash.xxh128_digest(prefix.tobytes(), len(keys)), prefix.view(np.int64)))
-        return pd.DataFrame(rows, columns=["size", "digest", "front", "prefix"])
+                         xxhash.xxh128_digest(prefix.tobytes(), len(keys)), parity(keys), prefix.view(np.int64)))
+        return pd.DataFrame(rows, columns=["size", "digest", "front", "parity", "prefix"])
 
     return documents.select(F.col(id_col).alias("id"), profile(F.col(text_col)).alias("p")).select("id", "p.*")
 
@@ -150,6 +175,9 @@ def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
 
 def overlapping(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_words: int, percent: int, text_col: str) -> DataFrame:
     """Those of the ``pairs`` whose whole sets overlap by ``percent``."""
+    left, right = (nodes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), F.col("parity").alias(f"{side}_parity")) for side in "ab")
+    alike = (100 + percent) * parity_distance("a_parity", "b_parity") <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    pairs = staged(pairs.join(left, "a").join(right, "b").where(F.coalesce(alike, F.lit(True))).select("a", "b"), "shingle-alike")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = staged(nodes.join(wanted, "node", "left_semi").select("digest", "node"), "shingle-wanted")
 
@@ -204,7 +232,7 @@ def overlap_components(documents: DataFrame, shingle_words: int = 5, percent: in
     rows = staged(rows.withColumn("node", F.monotonically_increasing_id()), "shingle-profiles")
 
     # Equal sets are one node, nodes of equal size and prefix one group; both are named by their smallest row.
-    nodes = staged(rows.where("size > 0").groupBy("digest", "front", "size").agg(F.min("node").alias("node"), F.min("id").alias("least")), "shingle-nodes")
+    nodes = staged(rows.where("size > 0").groupBy("digest", "front", "size", "parity").agg(F.min("node").alias("node"), F.min("id").alias("least")), "shingle-nodes")
     groups = staged(nodes.groupBy("front").agg(F.min("node").alias("group")), "shingle-groups")
     members = staged(nodes.join(groups, "front").select("node", "group", "size"), "shingle-members")
 

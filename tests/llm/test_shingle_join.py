@@ -79,3 +79,15 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert shingle_join.overlap_components(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_bitmaps_differ_in_no_more_bits_than_sets_in_shingles(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size in (1, 60, 64, 70, 500, 3000):
+        a = np.unique(rng.integers(0, 1 << 63, size, np.int64)).view(np.uint64)
+        b = np.unique(np.r_[a[size // 10:], rng.integers(0, 1 << 63, size // 5 + 1, np.int64).view(np.uint64)])
+        rows.append((shingle_join.parity(a).tolist(), shingle_join.parity(b).tolist(), len(np.setxor1d(a, b))))
+    table = spark.createDataFrame(rows, "a array<long>, b array<long>, differ long")
+    found = table.select(shingle_join.parity_distance("a", "b").alias("bits"), "differ").collect()
+    assert all(0 < r.bits <= r.differ for r in found)
