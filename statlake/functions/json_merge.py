@@ -13,7 +13,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Ship this module's code with the UDF so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,14 +30,18 @@ def deep_merge(left, right):
     return right
 
 
-def _merge_text(left: str | None, right: str | None) -> str:
-    a = json.loads(left) if left is not None else {}
-    b = json.loads(right) if right is not None else {}
-    return json.dumps(deep_merge(a, b), ensure_ascii=False, separators=(",", ":"))
+def _parsed(text: str | None):
+    """A document and what is wrong with it; one that is missing or malformed is ``{}``."""
+    try:
+        return (json.loads(text) if isinstance(text, str) else {}), None
+    except (ValueError, RecursionError) as error:
+        return {}, str(error)
 
 
-@F.pandas_udf(StringType())
-def merge_json(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Deep-merge two columns of JSON text; a null side counts as ``{}``."""
-    return pd.Series([_merge_text(a, b) for a, b in zip(left.where(left.notna(), None),
-                                                         right.where(right.notna(), None))])
+@F.pandas_udf(StructType([StructField(name, StringType()) for name in ("merged", "left_fault", "right_fault")]))
+def merge_json(left: pd.Series, right: pd.Series) -> pd.DataFrame:
+    """Deep-merge two columns of JSON text; a null or malformed side counts as ``{}`` and its fault is told."""
+    rows = []
+    for (a, fault_a), (b, fault_b) in zip(map(_parsed, left), map(_parsed, right)):
+        rows.append((json.dumps(deep_merge(a, b), ensure_ascii=False, separators=(",", ":")), fault_a, fault_b))
+    return pd.DataFrame(rows, columns=["merged", "left_fault", "right_fault"])

@@ -23,34 +23,54 @@ DEPRECATION_MARKERS = ("inativa", "descontinuada", "descontinuado", "discontinue
 
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
-    """Map every precomposed letter to its base letter.
+    """Map every precomposed letter to its base letter, and every mark to nothing.
 
     Built from the Unicode database by rule: a character whose canonical
-    decomposition (NFD) is one base character followed only by combining marks
-    maps to that base character. ``translate`` then folds it in one pass.
+    decomposition (NFD) is one base character and otherwise marks maps to that
+    base character. ``translate`` then folds it in one pass, and deletes the
+    marks, which have no counterpart. Only Hangul syllables decompose to several
+    letters; see ``_hangul_letters``.
     """
-    src, dst = [], []
+    src, dst, marks = [], [], []
     for code in range(0xC0, 0x110000):
         ch = chr(code)
+        if unicodedata.category(ch).startswith("M"):
+            marks.append(ch)
+            continue
         decomposed = unicodedata.normalize("NFD", ch)
         if decomposed == ch:
             continue
-        base = "".join(c for c in decomposed if not unicodedata.combining(c))
+        base = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src + marks), "".join(dst)
 
 
-def fold_accents(col: Column | str) -> Column:
-    """Canonical decomposition with combining marks removed; case and punctuation kept.
+def _hangul_letters(col: Column) -> Column:
+    """Hangul syllables written as their two or three letters.
 
-    Precomposed letters are folded by ``translate``; marks that arrive already
-    decomposed are removed by the regular expression. Null stays null.
+    Syllables are numbered in the order of their first, middle and last letters,
+    of which there are 19, 21 and 28, having no last letter being the first of the 28.
     """
+    first, middle, last = ("".join(map(chr, range(start, start + n))) for start, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+    def letters(char: Column) -> Column:
+        place = F.ascii(char) - 0xAC00
+        final = (place % 28).cast("int")
+        parts = [F.substring(F.lit(first), F.floor(place / 588).cast("int") + 1, F.lit(1)),
+                 F.substring(F.lit(middle), F.floor(place % 588 / 28).cast("int") + 1, F.lit(1)),
+                 F.when(final > 0, F.substring(F.lit(last), final, F.lit(1))).otherwise("")]
+        return F.when(char.between("\uac00", "\ud7a3"), F.concat(*parts)).otherwise(char)
+
+    return F.when(col.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(col, ""), letters), "")).otherwise(col)
+
+
+def fold_accents(col: Column | str) -> Column:
+    """Canonical decomposition with combining marks removed; case and punctuation kept. Null stays null."""
     src, dst = _fold_table()
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.translate(c, src, dst), r"\p{M}+", "")
+    return _hangul_letters(F.translate(c, src, dst))
 
 
 def match_key(col: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Sub-daily sensor readings: role detection, minute timestamps and daily means."""
+"""Sub-daily sensor readings: minute timestamps and daily means."""
 
 from __future__ import annotations
 
@@ -10,32 +10,18 @@ MINUTE_PATTERN = "yyyy-M-d-H-m"
 MINUTE_SHAPE = r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
-def reading_roles(columns: list[str]) -> tuple[str, str, str]:
-    """Place, date and value columns: the first whose name contains 'place', the
-    first containing 'date' (ignoring case), and exactly one other column."""
-    lowered = [(c, c.lower()) for c in columns if c != "file_name"]
-    date = next((c for c, low in lowered if "date" in low), None)
-    place = next((c for c, low in lowered if "place" in low), None)
-    if date is None or place is None:
-        raise ValueError(f"cannot tell place and date columns apart in {columns}")
-    rest = [c for c, _ in lowered if c not in (date, place)]
-    if len(rest) != 1:
-        raise ValueError(f"expected exactly one value column besides {place} and {date}, got {rest}")
-    return place, date, rest[0]
-
-
 def parse_minute(col: F.Column) -> F.Column:
     """The minute timestamp of a reading, null when the text is not a valid one."""
     return F.when(col.rlike(MINUTE_SHAPE), F.try_to_timestamp(col, F.lit(MINUTE_PATTERN)))
 
 
-def canonicalize(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of files whose every timestamp is valid, as ``file_name, place, date, value``,
-    and the rejected files. Rejection is a grouped flag joined back, so no file is
+def canonicalize(readings: DataFrame, place: str = "place_id", minute: str = "obs_date",
+                 value: str = "reading") -> tuple[DataFrame, DataFrame]:
+    """Rows of files whose every timestamp is valid, as ``file_name, place_id, date, reading``,
+    and the rejected files. Files with other column names state them. Rejection is a grouped flag joined back, so no file is
     ever gathered in one task."""
-    place, date, value = reading_roles(readings.columns)
-    parsed = readings.select("file_name", F.col(place).alias("place_id"), F.col(date).alias("obs_date"),
-                             F.col(value).alias("reading"), parse_minute(F.col(date)).alias("ts"))
+    parsed = readings.select("file_name", F.col(place).alias("place_id"), F.col(value).alias("reading"),
+                             parse_minute(F.col(minute)).alias("ts"))
     bad = (parsed.groupBy("file_name").agg(F.count_if(F.col("ts").isNull()).alias("n_invalid"))
            .filter(F.col("n_invalid") > 0))
     good = parsed.join(bad, "file_name", "left_anti").select(

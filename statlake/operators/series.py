@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.text import match_key, territory_key, variable_id
 from statlake.operators.joins import kept, measured
+from statlake.sources.snapshots import finished
 
 SERIES_SOURCE = "series"
 STATE_LEVEL = "Estados"
@@ -43,13 +44,15 @@ class MissingCatalogError(ValueError):
     """A series run lacks one of the catalog files it needs."""
 
 
-def latest_run(landed_files: DataFrame, source: str = SERIES_SOURCE) -> str | None:
+def latest_run(landed_files: DataFrame, source: str = SERIES_SOURCE, unfinished: bool = False) -> str | None:
     """Greatest snapshot (as text) of the inventory rows of ``source``.
 
+    Runs that are still being landed count only if ``unfinished`` ones are wanted.
     Only one value reaches the driver; it becomes a literal filter that the
     Parquet scan of the line table can push down or prune partitions with.
     """
-    row = landed_files.filter(F.col("source") == source).agg(F.max("snapshot").alias("s")).first()
+    wanted = F.lit(True) if unfinished else finished()
+    row = landed_files.filter((F.col("source") == source) & wanted).agg(F.max("snapshot").alias("s")).first()
     return row["s"] if row else None
 
 

@@ -27,6 +27,7 @@ DEFAULT_PUBLISHER_URL = "https://publisher.example"
 
 
 def _run(spark: SparkSession, folder: str, snapshot: str | None = None) -> se.SeriesRun:
+    """The named run, or the latest one that is finished."""
     def t(name: str) -> DataFrame:
         return read_table(spark, folder, name)
 
@@ -34,6 +35,11 @@ def _run(spark: SparkSession, folder: str, snapshot: str | None = None) -> se.Se
                           t("series_themes"), snapshot)
 
 
+def _landing_run(spark: SparkSession, folder: str) -> se.SeriesRun:
+    """The latest run even if it is still being landed, for jobs that inspect what has arrived."""
+    return _run(spark, folder, se.latest_run(read_table(spark, folder, "landed_files"), unfinished=True))
+
+
 def _places(spark: SparkSession, folder: str) -> DataFrame:
     return se.place_dimension(read_table(spark, folder, "localities"), read_table(spark, folder, "place_ids"))
 
@@ -80,7 +86,7 @@ def read_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_series_with_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The long line table and the file table ``(code, header, ...)`` it came from."""
-    run = _run(spark, folder)
+    run = _landing_run(spark, folder)
     files = measured(run.files).filter("readable")
     lines = run.lines.join(files, "file_name").select(
         "code", "line_no", F.col("valdata").alias("raw_date"),
@@ -102,12 +108,12 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct territory levels per readable series file and whether there are several."""
-    return _run(spark, folder).profile.select("code", "n_levels", "multi_level")
+    return _landing_run(spark, folder).profile.select("code", "n_levels", "multi_level")
 
 
 def quarantine_series(spark: SparkSession, folder: str) -> DataFrame:
     """Files and slices that harmonisation skips, with the reason."""
-    return se.quarantine(_run(spark, folder))
+    return se.quarantine(_landing_run(spark, folder))
 
 
 def split_by_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +123,7 @@ def split_by_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_series(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog name, theme and description of each landed series of the latest run."""
-    run = _run(spark, folder)
+    run = _landing_run(spark, folder)
     codes = run.files.select("code").distinct()
     return (run.entries.join(codes, "code", "left_semi")
             .filter(F.col("theme").isNotNull())
@@ -156,7 +162,7 @@ def project_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with no missing field (empty text counts as missing, NaN does not)."""
-    run = _run(spark, folder)
+    run = _landing_run(spark, folder)
     rows = run.lines.join(measured(run.files).select("file_name", "code"), "file_name").select(
         "code", "line_no", F.substring("valdata", 1, 10).alias("date"),
         F.col("valvalor").alias("value"), F.col("tercodigo").alias("territory"))

@@ -1,6 +1,6 @@
 -- Place, date and value rows of every accepted series of the latest run (national fallback for single-level files).
 WITH run AS (
-    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series'
+    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series' AND NOT starts_with(snapshot, 'tmp_')
 ), files AS (
     SELECT file_name, regexp_extract(file_name, 'values/(.+)\.csv', 1) AS code, max(header) AS header
     FROM landed_files

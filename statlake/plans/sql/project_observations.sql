@@ -1,6 +1,6 @@
 -- Lines of accepted single-level series as national rows, nothing dropped.
 WITH run AS (
-    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series'
+    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series' AND NOT starts_with(snapshot, 'tmp_')
 ), files AS (
     SELECT file_name, regexp_extract(file_name, 'values/(.+)\.csv', 1) AS code, max(header) AS header
     FROM landed_files

@@ -1,6 +1,6 @@
 -- Municipal lines of the latest series run: code to gazetteer name, name key to every city place ID.
 WITH run AS (
-    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series'
+    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series' AND NOT starts_with(snapshot, 'tmp_')
 ), files AS (
     SELECT DISTINCT file_name FROM landed_files
     WHERE source = 'series' AND snapshot = (SELECT s FROM run) AND regexp_full_match(file_name, 'values/.+\.csv')

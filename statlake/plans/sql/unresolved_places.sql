@@ -1,7 +1,7 @@
 -- uses: split_by_level
 -- Per supported multi-level slice: its lines, those whose code reaches no place ID, and their distinct codes.
 WITH run AS (
-    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series'
+    SELECT max(snapshot) AS s FROM landed_files WHERE source = 'series' AND NOT starts_with(snapshot, 'tmp_')
 ), slices AS (
     SELECT 'values/' || code || '.csv' AS source_file, level, file_name
     FROM split_by_level

@@ -170,11 +170,9 @@ def stream_means(spark: SparkSession, readings: DataFrame, work: str) -> DataFra
     timestamps per file; the current means combine all partials and leave out
     every file that has shown an invalid timestamp."""
     partial_path, invalid_path = f"{work}/partials", f"{work}/invalid"
-    place, date, value = rd.reading_roles(readings.columns)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select("file_name", F.col(place).alias("place_id"), F.col(value).alias("reading"),
-                              rd.parse_minute(F.col(date)).alias("ts"))
+        parsed = batch.select("file_name", "place_id", "reading", rd.parse_minute(F.col("obs_date")).alias("ts"))
         valid = parsed.filter(F.col("ts").isNotNull()).withColumn("date", F.to_date("ts"))
         _stage(rd.daily_partials(valid), partial_path, batch_id)
         _stage(parsed.groupBy("file_name").agg(F.count_if(F.col("ts").isNull()).alias("n_invalid")),

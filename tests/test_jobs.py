@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statlake.operators import census as cs
 from statlake.operators import series as se
 from statlake.operators.doses import dose_places
+from statlake.operators.manifest import manifest_document
 from statlake.plans import api, census, doses, failures, readings, risk, series
 from statlake.sources.tables import read_table
 from tests.conftest import data_dir
@@ -180,3 +181,23 @@ def test_series_lines_come_from_readable_files(spark, odd):
     typed = {r.input_file for r in series.prune_untyped_inputs(spark, odd).collect()}
     kept = {r.file_name for r in series.split_by_level(spark, odd).collect() if r.supported}
     assert kept <= typed
+
+
+def test_unfinished_series_runs_are_only_inspected(spark, odd, tmp_path):
+    before = sorted(map(str, series.series_slice_coverage(spark, odd).collect()))
+    for name in ("landed_files", "series_rows", "series_catalog", "series_themes", "localities", "place_ids"):
+        table = read_table(spark, odd, name)
+        if name in ("landed_files", "series_rows"):  # a made-up run that is still being landed, with one file
+            run = table.filter(F.col("file_name").startswith("values/") & (F.col("snapshot") == se.latest_run(read_table(spark, odd, "landed_files"))))
+            first = F.col("file_name") == run.agg(F.min("file_name")).first()[0]
+            table = table.unionByName(run.filter(first).withColumn("snapshot", F.lit("tmp_1")))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert sorted(map(str, series.series_slice_coverage(spark, str(tmp_path)).collect())) == before
+    assert series.profile_levels(spark, str(tmp_path)).count() <= 1 < series.profile_levels(spark, odd).count()
+
+
+def test_sources_without_a_name_are_left_out_of_the_manifest(spark):
+    inputs = spark.createDataFrame([("a.csv", None, None)], "input_file string, provenance string, entity_type string")
+    variables = spark.createDataFrame([("v", "n", None, None)], "variable string, name string, description string, group string")
+    sources = spark.createDataFrame([(None, "u"), ("s", None)], "source string, url string")
+    assert manifest_document(inputs, variables, sources, "p", "u").first().sources["p"].provenances == {"s": None}

@@ -59,9 +59,13 @@ def test_merge_metadata_by_aggregate(spark):
     c = census(spark, [("r1", "u/1/metadados", '{"a":{"x":1},"b":[1]}', "metadata", "1"),
                        ("r2", "u/1/metadados", '{"a":{"y":2},"b":[2]}', "metadata", "1"),
                        ("r1", "u/2/metadados", '{"z":1}', "metadata", "2"),
-                       ("r2", "u/3/metadados", '{"w":1}', "metadata", "3")])
-    got = {r["aggregate_id"]: json.loads(r["merged"]) for r in merge_metadata(c, "r1", "r2").collect()}
-    assert got == {"1": {"a": {"x": 1, "y": 2}, "b": [2]}, "2": {"z": 1}, "3": {"w": 1}}
+                       ("r2", "u/3/metadados", '{"w":1}', "metadata", "3"),
+                       ("r1", "u/4/metadados", '{"v":1}', "metadata", "4"),
+                       ("r2", "u/4/metadados", '{"v":', "metadata", "4")])  # cut off on purpose
+    rows = merge_metadata(c, "r1", "r2").collect()
+    got = {r["aggregate_id"]: json.loads(r["merged"]) for r in rows}
+    assert got == {"1": {"a": {"x": 1, "y": 2}, "b": [2]}, "2": {"z": 1}, "3": {"w": 1}, "4": {"v": 1}}
+    assert [r["aggregate_id"] for r in rows if r["left_fault"] or r["right_fault"]] == ["4"]
 
 
 def test_expand_variable_levels_keeps_positions(spark):

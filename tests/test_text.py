@@ -105,3 +105,9 @@ def test_match_ignoring_accents_matches_brute_force(spark):
         return ids.index(ordered[hits[0]][0]) if hits else None
 
     assert got == {p: position(p) for p in ["Sao Paulo", "Belem", "Itau", "OUTRA", "Nenhuma"]}
+
+
+def test_folding_equals_the_unicode_database(spark):
+    chars = [chr(i) for i in range(1, 0x30000) if not 0xD800 <= i < 0xE000]
+    found = spark.createDataFrame([(c,) for c in chars], "c string").select("c", fold_accents("c").alias("folded")).collect()
+    assert all(r.folded == "".join(x for x in unicodedata.normalize("NFD", r.c) if unicodedata.category(x)[0] != "M") for r in found)
