@@ -350,3 +350,17 @@ def changed_points(rows: DataFrame, latest: str, earlier: str | None) -> DataFra
               .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "revised"))
     return (points.withColumn("change", change).filter("change is not null")
             .select("code", "level", "territory", "date", "change", "old_value", "new_value"))
+
+
+def suspect_values(rows: DataFrame, factor: float = 100.0, least_points: int = 5) -> DataFrame:
+    """Points at least ``factor`` times as large as is usual for their series, level and territory.
+
+    The usual size is the median of the absolute values, in groups of at least ``least_points``. A
+    group has one point for each date at most, whatever the number of lines, so its median stays small work."""
+    place = ["code", "level", "territory"]
+    points = (rows.groupBy("code", F.col("nivnome").alias("level"), F.col("tercodigo").alias("territory"), F.substring("valdata", 1, 10).alias("date"))
+              .agg(F.max_by("valvalor", "line_no").alias("value")).filter("value is not null and not isnan(value)"))
+    usual = points.groupBy(*[F.col(c).alias(f"_{c}") for c in place]).agg(F.median(F.abs("value")).alias("usual_size"), F.count("*").alias("_n"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]
+    return (points.join(usual.filter((F.col("_n") >= least_points) & (F.col("usual_size") > 0)), same)
+            .filter(F.abs("value") >= factor * F.col("usual_size")).select(*place, "date", "value", "usual_size"))

@@ -74,8 +74,22 @@ def compare_series_runs(spark: SparkSession, folder: str) -> DataFrame:
     if latest is None:
         raise se.MissingCatalogError("no series run has been landed")
     earlier = se.latest_run(landed.filter(F.col("snapshot") < latest))
-    files = se.series_files(landed, latest).filter("has_valdata and has_valvalor").select("file_name", "code")
-    return se.changed_points(read_table(spark, folder, "series_rows").join(measured(files), "file_name"), latest, earlier)
+    return se.changed_points(_dated_lines(spark, folder, landed, latest), latest, earlier)
+
+
+def _dated_lines(spark: SparkSession, folder: str, landed: DataFrame, run: str) -> DataFrame:
+    """Lines of all runs in the files that have dates and values in ``run``."""
+    files = se.series_files(landed, run).filter("has_valdata and has_valvalor").select("file_name", "code")
+    return read_table(spark, folder, "series_rows").join(measured(files), "file_name")
+
+
+def flag_suspect_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of the latest finished run that are far too large for their place, to check before an import."""
+    landed = read_table(spark, folder, "landed_files")
+    latest = se.latest_run(landed)
+    if latest is None:
+        raise se.MissingCatalogError("no series run has been landed")
+    return se.suspect_values(_dated_lines(spark, folder, landed, latest).filter(F.col("snapshot") == latest))
 
 
 def read_series(spark: SparkSession, folder: str) -> DataFrame:
