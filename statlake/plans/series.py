@@ -19,6 +19,7 @@ from statlake.operators.joins import caches_released, measured
 from statlake.operators.labels import apply_labels, latest_answers
 from statlake.session import fresh_dir
 from statlake.sources import sinks, snapshots
+from statlake.sources.publishing import published
 from statlake.sources.tables import read_table
 
 # Publisher under which the manifest nests the series sources.
@@ -51,17 +52,20 @@ def latest_snapshot(spark: SparkSession, folder: str, requested: dict[str, str]
     """Per landed source, the run to read back: a requested snapshot or the newest
     finished one (``tmp_`` runs never finished), with its file count. The runs are
     first landed in a store with one folder each, which the choice reads."""
-    landed, store = read_table(spark, folder, "landed_files"), output_dir or fresh_dir(spark, "landed-files")
-    snapshots.publish_runs(landed, store)
+    landed = read_table(spark, folder, "landed_files")
+    with published(spark, output_dir or fresh_dir(spark, "landed-files")) as store:
+        snapshots.publish_runs(landed, store)
     return snapshots.pick_snapshots(snapshots.read_store(spark, store, landed), requested)
 
 
 def land_run(spark: SparkSession, folder: str, timestamp: str = "20240420_020000", output_dir: str | None = None) -> DataFrame:
     """Publish unfinished runs under their final timestamp; the landed rows per table, source and run."""
-    out, found = output_dir or fresh_dir(spark, "landed-runs"), []
-    for name in ("responses", "landed_files"):
-        table = read_table(spark, folder, name)
-        snapshots.publish_runs(table, f"{out}/{name}", timestamp)
+    tables = {name: read_table(spark, folder, name) for name in ("responses", "landed_files")}
+    with published(spark, output_dir or fresh_dir(spark, "landed-runs")) as out:
+        for name, table in tables.items():
+            snapshots.publish_runs(table, f"{out}/{name}", timestamp)
+    found = []
+    for name, table in tables.items():
         found.append(snapshots.read_store(spark, f"{out}/{name}", table).groupBy(F.lit(name).alias("table_name"), "source", "snapshot")
                      .agg(F.count(F.lit(1)).alias("n_rows")))
     return found[0].unionByName(found[1])
@@ -294,8 +298,8 @@ def write_manifest(spark: SparkSession, folder: str, output_dir: str | None = No
     """The nested import manifest; also written as one JSON document keeping null fields."""
     run = _run(spark, folder)
     doc = _document(spark, folder, run)
-    out = output_dir or fresh_dir(spark, "series-output")
-    sinks.write_json_document(mf.manifest_json(doc), f"{out}/manifest")
+    with published(spark, output_dir or fresh_dir(spark, "series-output")) as out:
+        sinks.write_json_document(mf.manifest_json(doc), f"{out}/manifest")
     return doc
 
 
@@ -329,8 +333,8 @@ def write_observations(spark: SparkSession, folder: str, output_dir: str | None
     run = _run(spark, folder)
     places = _places(spark, folder)
     rows = se.drop_incomplete_rows(se.routed_observations(run, places), ["entity", "date"], ["value"])
-    out = output_dir or fresh_dir(spark, "series-output")
-    return _write_observations(run, rows, out)
+    with published(spark, output_dir or fresh_dir(spark, "series-output")) as out:
+        return _write_observations(run, rows, out)
 
 
 def _slice_validity(run: se.SeriesRun, places: DataFrame) -> DataFrame:
@@ -357,22 +361,23 @@ def drop_unresolved_files(spark: SparkSession, folder: str, output_dir: str | No
     run = _run(spark, folder)
     survivors = _slice_validity(run, _places(spark, folder)).filter(~F.col("dropped")).drop("dropped").cache()
     document = _document(spark, folder, run, _inputs_of(run, survivors))
-    sinks.write_json_document(mf.manifest_json(document), f"{output_dir or fresh_dir(spark, 'series-output')}/manifest")
+    with published(spark, output_dir or fresh_dir(spark, "series-output")) as out:
+        sinks.write_json_document(mf.manifest_json(document), f"{out}/manifest")
     return survivors
 
 
 def repair_published_output(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Publish the latest run again without slices that miss a place ID and without untyped manifest inputs.
 
-    The files and the manifest in ``output_dir`` are replaced, so what was
-    published there before is gone. Returns the manifest inputs that remain."""
+    The files and the manifest in ``output_dir`` are replaced together by a new
+    version. Returns the manifest inputs that remain."""
     run, places = _run(spark, folder), _places(spark, folder)
     survivors = _slice_validity(run, places).filter(~F.col("dropped")).select("file_name").cache()
     inputs = mf.prune_untyped(_inputs_of(run, survivors)).cache()
-    out = output_dir or fresh_dir(spark, "series-output")
-    _write_slices(_slice_headers(run).join(survivors, "file_name", "left_semi"),
-                  se.routed_observations(run, places), out)
-    sinks.write_json_document(mf.manifest_json(_document(spark, folder, run, inputs)), f"{out}/manifest")
+    with published(spark, output_dir or fresh_dir(spark, "series-output")) as out:
+        _write_slices(_slice_headers(run).join(survivors, "file_name", "left_semi"),
+                      se.routed_observations(run, places), out)
+        sinks.write_json_document(mf.manifest_json(_document(spark, folder, run, inputs)), f"{out}/manifest")
     return inputs
 
 
@@ -389,17 +394,17 @@ def process_series_run(spark: SparkSession, folder: str, output_dir: str | None
     se.check_catalog_files(landed, snapshot)
     run = _run(spark, folder, snapshot)
     places = _places(spark, folder)
-    out = output_dir or fresh_dir(spark, "series-output")
     rows = se.drop_incomplete_rows(se.routed_observations(run, places, "compat", country),
                                    ["entity", "date"], ["value"])
-    # The long table is written once; the CSV files, the summary and the
-    # returned rows all read it back instead of re-running the harmonisation.
-    sinks.write_table(rows.select(*se.OUTPUT_COLUMNS, "line_no"), f"{out}/observations_table")
-    stored = spark.read.parquet(f"{out}/observations_table")
-    sinks.write_table(se.quarantine(run), f"{out}/rejects")
-    _write_observations(run, stored, out)
-    doc = _document(spark, folder, run, publisher=publisher, publisher_url=publisher_url)
-    sinks.write_json_document(mf.manifest_json(doc), f"{out}/manifest")
+    with published(spark, output_dir or fresh_dir(spark, "series-output")) as out:
+        # The long table is written once; the CSV files, the summary and the
+        # returned rows all read it back instead of re-running the harmonisation.
+        sinks.write_table(rows.select(*se.OUTPUT_COLUMNS, "line_no"), f"{out}/observations_table")
+        stored = spark.read.parquet(f"{out}/observations_table")
+        sinks.write_table(se.quarantine(run), f"{out}/rejects")
+        _write_observations(run, stored, out)
+        doc = _document(spark, folder, run, publisher=publisher, publisher_url=publisher_url)
+        sinks.write_json_document(mf.manifest_json(doc), f"{out}/manifest")
     return stored.select(se.OUTPUT_COLUMNS)
 
 
@@ -411,13 +416,13 @@ def load_observation_store(spark: SparkSession, folder: str, output_dir: str | N
     uncertain; loading the same run again gives the same store."""
     run, localities = _run(spark, folder), read_table(spark, folder, "localities")
     place_ids = read_table(spark, folder, "place_ids")
-    out = output_dir or fresh_dir(spark, "observation-store")
     rows = se.drop_incomplete_rows(se.routed_observations(run, se.place_dimension(localities, place_ids), "by_level"),
                                    ["entity", "date"], ["value"])
     judged = se.ambiguous_reason(rows, pl.unambiguous_towns(localities, place_ids), localities)
-    sinks.write_report(judged.filter("reason is not null").select("code", "line_no", "level", "tercodigo", "nome", "entity", "date", "value", "reason"),
-                       f"{out}/ambiguous")
-    sinks.write_table(se.current_observations(judged.filter("reason is null"), run.entries), f"{out}/observations")
+    with published(spark, output_dir or fresh_dir(spark, "observation-store")) as out:
+        sinks.write_report(judged.filter("reason is not null").select("code", "line_no", "level", "tercodigo", "nome", "entity", "date", "value", "reason"),
+                           f"{out}/ambiguous")
+        sinks.write_table(se.current_observations(judged.filter("reason is null"), run.entries), f"{out}/observations")
     return spark.read.parquet(f"{out}/observations")
 
 

@@ -1,6 +1,7 @@
 """Whole jobs: what they leave in their output folder, and their laws on the small table copy with odd rows."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from statlake.operators import series as se
 from statlake.operators.doses import dose_places
 from statlake.operators.manifest import manifest_document
 from statlake.plans import api, census, doses, failures, readings, risk, series
+from statlake.sources.publishing import current, published
 from statlake.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -23,18 +25,23 @@ def slice_names(folder):
     return {p.name.removeprefix("file_name=") for p in folder.glob("file_name=*")}
 
 
+def output(spark, folder):
+    """Where the newest output of a job lies."""
+    return Path(current(spark, str(folder)))
+
+
 def manifest(folder):
     return json.loads(next(folder.glob("part-*")).read_text())
 
 
 def test_repair_replaces_files_and_manifest(spark, odd, tmp_path):
     series.write_observations(spark, odd, f"{tmp_path}/out")
-    before = slice_names(tmp_path / "out/observations")
+    before = slice_names(output(spark, tmp_path / "out") / "observations")
     inputs = {r.input_file for r in series.repair_published_output(spark, odd, f"{tmp_path}/out").collect()}
     survivors = {r.file_name for r in series.drop_unresolved_files(spark, odd, f"{tmp_path}/dropped").collect()}
-    assert inputs <= survivors and slice_names(tmp_path / "out/observations") == survivors < before
-    assert set(manifest(tmp_path / "out/manifest")["inputFiles"]) == inputs
-    assert set(manifest(tmp_path / "dropped/manifest")["inputFiles"]) == survivors
+    assert inputs <= survivors and slice_names(output(spark, tmp_path / "out") / "observations") == survivors < before
+    assert set(manifest(output(spark, tmp_path / "out") / "manifest")["inputFiles"]) == inputs
+    assert set(manifest(output(spark, tmp_path / "dropped") / "manifest")["inputFiles"]) == survivors
 
 
 def test_complete_results_land_in_the_current_run(spark, odd, tmp_path):
@@ -128,7 +135,7 @@ def test_store_keeps_the_last_line_of_each_point(spark):
 def test_store_leaves_out_uncertain_places_and_reports_them(spark, odd, tmp_path):
     first = series.load_observation_store(spark, odd, f"{tmp_path}/store").collect()
     assert len({(r.code, r.entity, r.date) for r in first}) == len(first) > 0
-    left_out = spark.read.json(f"{tmp_path}/store/ambiguous")
+    left_out = spark.read.json(str(output(spark, tmp_path / "store") / "ambiguous"))
     assert {r.reason for r in left_out.select("reason").distinct().collect()} == {"national_row_with_territory", "ambiguous_municipality"}
     points = {(r.code, r.level, r.entity, r.date) for r in series.harmonize_series_by_level(spark, odd).collect()}
     lost = {(r.code, r.entity, r.date) for r in left_out.collect()}
@@ -201,3 +208,23 @@ def test_sources_without_a_name_are_left_out_of_the_manifest(spark):
     variables = spark.createDataFrame([("v", "n", None, None)], "variable string, name string, description string, group string")
     sources = spark.createDataFrame([(None, "u"), ("s", None)], "source string, url string")
     assert manifest_document(inputs, variables, sources, "p", "u").first().sources["p"].provenances == {"s": None}
+
+
+def test_a_job_that_fails_midway_leaves_the_old_output(spark, odd, tmp_path, monkeypatch):
+    series.process_series_run(spark, odd, f"{tmp_path}/out")
+    before = output(spark, tmp_path / "out")
+    found = manifest(before / "manifest"), slice_names(before / "observations")
+    monkeypatch.setattr(series.sinks, "write_json_document", lambda *_: 1 / 0)  # the last step fails
+    with pytest.raises(ZeroDivisionError):
+        series.process_series_run(spark, odd, f"{tmp_path}/out")
+    assert len(list((tmp_path / "out/versions").iterdir())) == 2 and output(spark, tmp_path / "out") == before
+    assert found == (manifest(before / "manifest"), slice_names(before / "observations"))
+
+
+def test_nothing_is_current_before_the_first_output(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        current(spark, str(tmp_path))
+    for i in range(2):
+        with published(spark, str(tmp_path)) as out:
+            spark.range(i).write.parquet(f"{out}/t")
+    assert spark.read.parquet(f"{current(spark, str(tmp_path))}/t").count() == 1

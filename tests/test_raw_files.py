@@ -10,6 +10,7 @@ from statlake.operators import regions, risk_search
 from statlake.operators.raw_series import series_lines
 from statlake.operators.risk import SubsetBudgetError
 from statlake.plans import raw
+from statlake.sources.publishing import current
 from statlake.sources.raw_files import files_in
 
 LINE = ("2020-01-01", 1.5, "Estados", "035")
@@ -47,8 +48,9 @@ def test_ingest_writes_lines_and_rejects(spark, tmp_path):
     table(spark, SERIES).write.parquet(f"{tmp_path}/raw_files.parquet")
     found = raw.ingest_series_files(spark, str(tmp_path), f"{tmp_path}/out")
     assert {tuple(r) for r in found.collect()} == LINES
-    assert {(r.code, r.reason) for r in spark.read.json(f"{tmp_path}/out/rejects").collect()} == {(x[0], x[-1]) for x in LINES if x[-1]}
-    assert spark.read.parquet(f"{tmp_path}/out/lines").filter("good = 'true'").count() == 4
+    out = current(spark, f"{tmp_path}/out")
+    assert {(r.code, r.reason) for r in spark.read.json(f"{out}/rejects").collect()} == {(x[0], x[-1]) for x in LINES if x[-1]}
+    assert spark.read.parquet(f"{out}/lines").filter("good = 'true'").count() == 4
 
 
 PLACES = {
