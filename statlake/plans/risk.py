@@ -8,8 +8,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statlake.operators import release as rl
 from statlake.operators import risk as rk
+from statlake.operators.joins import caches_released, kept
 from statlake.session import entries, fresh_dir
+from statlake.sources import sinks
+from statlake.sources.publishing import published
 from statlake.sources.tables import read_table
 
 QIDS = list(rk.VACCINATION_QIDS)
@@ -211,3 +215,25 @@ def risk_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
     others = [q for q in QIDS if q != AREA_QID]
     return rk.reidentification_by_area(read_microdata(spark, folder), GROUP, AREA_QID, others).select(
         "dataset", F.col(AREA_QID).alias("municipality"), "n", "n_classes", "posterior_reid")
+
+
+@caches_released()
+def release_microdata(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Coarsen each dataset as little as possible until few records stand out, and withhold those that still do.
+
+    Writes the released records without their id and date, and a report of the levels chosen, in the order
+    of the QIDs, and the records withheld. A dataset that can't be made safe is reported with null levels.
+    """
+    records = read_table(spark, folder, "vaccinations").dropDuplicates(["record_id"]).select("dataset", *QIDS, *SENSITIVE)
+    levels = rl.vaccination_levels()
+    choices = rl.safe_levels(records, levels)
+    with published(spark, output_dir or fresh_dir(spark, "released-microdata")) as out:
+        judged = kept(rl.release(records, levels, choices))
+        digits = 1 + max(map(len, levels.values()))
+        chosen = F.transform(F.sequence(F.lit(len(QIDS) - 1), F.lit(0), F.lit(-1)), lambda place: F.floor(F.col("choice") / F.pow(F.lit(digits), place)) % digits)
+        counts = judged.groupBy("dataset", "choice").agg(F.count_if("withheld").alias("n_withheld"))
+        report = records.select("dataset").distinct().join(counts, "dataset", "left").select(
+            "dataset", F.when(F.col("choice").isNotNull(), chosen).alias("levels"), "n_withheld")
+        sinks.write_report(report, f"{out}/report")
+        sinks.write_table(judged.filter("not withheld").select("dataset", *QIDS, *SENSITIVE), f"{out}/records")
+    return spark.read.parquet(f"{out}/records")

@@ -1,3 +1,5 @@
+import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from statlake.operators import risk as rk
 from statlake.plans import risk as plans
+from statlake.sources.publishing import current
 
 QIDS = ["sex", "age"]
 ROWS = [("d", "F", "30", "flu"), ("d", "F", "30", "flu"), ("d", "F", "30", "cold"), ("d", "F", "40", "cold"),
@@ -142,3 +145,44 @@ def test_reidentification_by_area_matches_brute_force(spark):
         classes = {(r[2], r[3]) for r in inside}
         want[key] = (len(inside), len(classes), len(classes) / len(inside))
     assert got == want
+
+
+def coarse(record, choice):
+    """A record's values at these levels, written plainly."""
+    out = []
+    for q, value, level in zip(rk.VACCINATION_QIDS, record, choice):
+        top = 2 if q in ("co_municipio_paciente", "nu_idade_paciente") else 1
+        if q == "nu_idade_paciente" and value is not None:
+            value = value.strip(" ")
+            if level == 1 and value.isdigit():
+                value = str(int(value) // 10 * 10)
+        elif level == 1 and value is not None:
+            value = value[:2]
+        out.append("*" if level == top else value)
+    return tuple(out)
+
+
+def plain_release(records):
+    """The released values by trying every choice of levels."""
+    best = None
+    for choice in itertools.product(*[range(3 if q in ("co_municipio_paciente", "nu_idade_paciente") else 2) for q in rk.VACCINATION_QIDS]):
+        classes = Counter(coarse(r, choice) for r in records)
+        if 100 * sum(n for n in classes.values() if n < 5) <= len(records):
+            rank = (sum(choice), -sum(n >= 5 for n in classes.values()), choice)
+            best = min(best, (rank, classes)) if best else (rank, classes)
+    return Counter({c: n for c, n in best[1].items() if n >= 5}) if best else Counter()
+
+
+def test_released_microdata_equal_all_choices(spark, tmp_path):
+    rng = random.Random(3)  # made-up records
+    pick = lambda *values: rng.choice(values)
+    people = {name: [(pick("F", "M"), pick("1", "2", None), pick("110", "112", "230", None), "10", pick("B", "") if name == "a" else "B",
+                      pick("7", "8") if name == "a" else "7", pick("34", " 35", "5", "x", "61")) for _ in range(n)] for name, n in (("a", 400), ("b", 150), ("tiny", 3))}
+    rows = [(f"{name}{i}", name, *r, "v", None) for name, records in people.items() for i, r in enumerate(records)]
+    schema = ", ".join(f"{c} string" for c in ("record_id", "dataset", *rk.VACCINATION_QIDS, *rk.VACCINATION_SENSITIVE))
+    spark.createDataFrame(rows + rows[:50], schema).write.parquet(f"{tmp_path}/vaccinations.parquet")
+    found = plans.release_microdata(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    for name, records in people.items():
+        assert Counter(tuple(r)[1:8] for r in found if r.dataset == name) == plain_release(records)
+    report = {r.dataset: r for r in spark.read.json(f"{current(spark, f'{tmp_path}/out')}/report").collect()}
+    assert report["tiny"].levels is None and report["a"].n_withheld == 400 - sum(r.dataset == "a" for r in found)
