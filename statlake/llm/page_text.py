@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from statlake.llm.staging import staged
 from statlake.sources.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+NAME = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)|[!?])")
+PLAIN = re.compile(r"""[^>"']*+""")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ZEROS, LONG_NUMBER = re.compile(r"&#0+(?=[0-9])"), re.compile(r"&#[0-9]{8,};?")
 #: Tags whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 #: Tags that stand within a line of text.
@@ -56,28 +58,61 @@ class Node:
         self.noise = tag in NOISE_TAGS or tag not in ("html", "body", *CONTENT_TAGS) and not NOISE_WORDS.isdisjoint(words) or tag in CONTENT_TAGS and "comment" in words
 
 
+class Markup:
+    """A page's tags and comments. However broken they are, reading all takes time in proportion to the page."""
+
+    def __init__(self, page: str) -> None:
+        self.page, self.last = page, page.rfind(">")
+        self.unclosed: set[int] = set()  # quotes from which no tag's end is in reach
+
+    def _end(self, at: int) -> int:
+        """Where the tag that is open at ``at`` ends: at the next > outside quotes, else at the next one."""
+        first, passed = at, []
+        while True:
+            at = PLAIN.match(self.page, at).end()
+            if self.page.startswith(">", at):
+                return at
+            passed.append(at)
+            if at == len(self.page) or at in self.unclosed or not (at := self.page.find(self.page[at], at + 1) + 1):
+                self.unclosed.update(passed)
+                return self.page.find(">", first)
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """``(start, end, closing, name, attributes)`` of the next tag; comments and declarations have no name."""
+        while (start := self.page.find("<" if at <= self.last else "<!--", at)) >= 0:
+            if self.page.startswith("<!--", start):
+                end = self.page.find("-->", start + 4)
+                return start, end + 3 if end >= 0 else len(self.page), False, "", ""
+            at = start + 1
+            if start < self.last and (found := NAME.match(self.page, start)):
+                end = self._end(found.end()) if found[2] else self.page.find(">", start)
+                return start, end + 1, bool(found[1]), (found[2] or "").lower(), self.page[found.end():end]
+        return None
+
+
 def parse(page: str) -> Node:
     """The page's blocks as a tree; unclosed, stray and deeply nested tags are tolerated."""
-    root = Node("html")
+    root, markup = Node("html"), Markup(page)
     stack, at = [root], 0
     opened = Counter()  # tags on the stack
-    while found := TOKEN.search(page, at):
-        if found.start() > at:
-            stack[-1].parts.append(page[at:found.start()])
-        at, tag = found.end(), (found[2] or "").lower()
+    while found := markup.after(at):
+        start, end, closing, tag, attributes = found
+        if start > at:
+            stack[-1].parts.append(page[at:start])
+        at = end
         if not tag:
             continue
         if tag == "br":
             stack[-1].parts.append(" ")
-        elif found[1]:
+        elif closing:
             others = max(0, opened[tag] - 1)
             while opened[tag] > others:
                 opened[stack.pop().tag] -= 1
         elif tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             at = end.start() if end else len(page)
-        elif tag not in VOID and (tag not in INLINE or "class" in found[3] or "id" in found[3]):
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3]))
+        elif tag not in VOID and (tag not in INLINE or "class" in attributes or "id" in attributes):
+            names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
             node = Node(tag, names)
             if tag in INLINE:
                 if not node.noise:
@@ -91,7 +126,7 @@ def parse(page: str) -> Node:
             if tag in ("html", "body"):
                 continue
             stack[-1].parts.append(node)
-            if not found[3].endswith("/"):
+            if not attributes.endswith("/"):
                 stack.append(node)
                 opened[tag] += 1
     stack[-1].parts.append(page[at:])
@@ -116,8 +151,13 @@ def texts_of(node: Node, skip: set[int] = frozenset()) -> Iterator[str]:
             stack.append(iter(part.parts))
 
 
+def decoded(text: str) -> str:
+    """Text with its character references decoded; numbers beyond any character stand for U+FFFD, however long."""
+    return html.unescape(LONG_NUMBER.sub("\ufffd", ZEROS.sub("&#", text)) if "&#" in text else text)
+
+
 def _tidy(run: list[str]) -> Iterator[str]:
-    if text := " ".join(html.unescape("".join(run)).split()):
+    if text := " ".join(decoded("".join(run)).split()):
         yield text
 
 

@@ -11,8 +11,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from array import array
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -32,6 +36,8 @@ TOKEN = re.compile(r"[0-9]+|[^\W0-9_]+|[^\w\s]|_")
 AT = re.compile(r"@|[\[(]\x20?at\x20?[\])]", re.I)
 HINT = re.compile(AT.pattern + r"|[0-9](?:[\x20().-]{0,3}[0-9]){8}|(?<![0-9])[0-9]{1,3}(?:\x20?\.\x20?[0-9]{1,3}){3}(?![0-9])", re.I)
 MOST_TOKENS = 14  # of a span
+MOST_KNOWN = 50_000  # looks of spans whose scores are kept
+DIGITS = set("0123456789")
 AROUND = 48  # characters before and after a hint
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -72,21 +78,47 @@ def windows(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> list[str]:
-    """What a span of tokens looks like as a whole, and what touches it."""
-    start, end = tokens[i][0], tokens[j][1]
-    span, shape, last = text[start:end], [], start
-    for a, b in tokens[i:j + 1]:
-        first = text[a]
-        shape.append(("_" if a > last else "") + (f"d{min(b - a, 5)}" if first.isdigit() else "a" if first.isalpha() else first))
-        last = b
-    digits = "".join(c for c in span if c in "0123456789")
-    marks = "".join(sorted({x.lstrip("_") for x in shape if x.lstrip("_")[0] not in "da"}))
-    left = "glued" if start and not text[start - 1].isspace() else "free"
-    right = "glued" if end < len(text) and text[end].isalnum() else "free"
-    kinds = "digits" if digits and len(shape) - len(marks) <= sum(x.lstrip("_")[0] == "d" for x in shape) + len(marks) else "mixed"
-    return ["any", f"shape {' '.join(shape)}", f"digits {min(len(digits), 20)}", f"digits {min(len(digits), 20)} marks {marks}", f"marks {marks} {kinds}",
-            f"left {left}", f"right {right}", f"luhn {13 <= len(digits) <= 19 and luhn(digits)}", f"tokens {len(shape)}", f"at {AT.search(span) is not None} {left} {right}"]
+Traits = tuple[str, int, bool, bool, bool, bool]
+
+
+def candidates(text: str) -> Iterator[tuple[int, list[tuple[int, int, Traits]]]]:
+    """For each token in turn, its end and the spans ending there that could be personal data, as ``(tokens, start, traits)``.
+
+    Such spans have a bounded number of tokens, hold digits or "at" and have no outer mark but + and (. The
+    traits are the span's shape, number of digits, whether they pass the Luhn check, whether it holds "at",
+    and whether other characters touch it left and right. Only the last few tokens are held in memory.
+    """
+    near: deque[tuple[int, bool, str, str, int, str]] = deque(maxlen=MOST_TOKENS)
+    signs, at, last = AT.finditer(text), -1, 0  # the latest "at" that has ended starts at ``at``
+    sign = next(signs, None)
+    for found in TOKEN.finditer(text):
+        start, end = found.span()
+        token, first = found[0], text[start]
+        form = f"d{min(end - start, 5)}" if first.isdigit() else "a" if first.isalpha() else first
+        near.appendleft((start, first.isalnum() or first in "+(", form, " " if start > last else "", sum(map(str.isdigit, token)), token if first in DIGITS else ""))
+        last = end
+        while sign and sign.end() <= end:
+            at, sign = sign.start(), next(signs, None)
+        spans = []
+        if first.isalnum():
+            right = end < len(text) and text[end].isalnum()
+            shape, gap, count, digits = "", "", 0, ""
+            for n, (begin, opens, form, before, some, own) in enumerate(near, 1):
+                shape, gap, count, digits = form + gap + shape, before, count + some, own + digits
+                if opens and (count >= 4 or at >= begin):
+                    passes = 13 <= len(digits) <= 19 and luhn(digits)
+                    spans.append((n, begin, (shape, min(len(digits), 20), passes, at >= begin, begin > 0 and not text[begin - 1].isspace(), right)))
+        yield end, spans[::-1]
+
+
+def span_features(traits: Traits) -> list[str]:
+    """What a span looks like as a whole, and what touches it."""
+    shape, digits, passes, sign, left, right = traits
+    marks = "".join(sorted({c for c in shape if not c.isalnum() and c != " "}))
+    numbers, tokens = shape.count("d"), sum(not c.isdigit() and c != " " for c in shape)
+    kinds = "digits" if digits and tokens - len(marks) <= numbers + len(marks) else "mixed"
+    return ["any", f"shape {shape}", f"digits {digits}", f"digits {digits} marks {marks}", f"marks {marks} {kinds}",
+            f"left {left}", f"right {right}", f"luhn {passes}", f"tokens {tokens}", f"at {sign} {left} {right}"]
 
 
 @dataclass
@@ -100,20 +132,10 @@ class Lattice:
 
 
 def lattice(text: str) -> Lattice:
-    """All spans of bounded length that could be personal data: they hold a digit or "at" and no outer mark but + and (."""
+    """All candidate spans of a short window, to learn from."""
     tokens = [m.span() for m in TOKEN.finditer(text)]
-    signs = [m.span() for m in AT.finditer(text)]
-    first, last, features = [], [], []
-    for j, (a, _) in enumerate(tokens):
-        if text[a].isalnum():
-            for i in range(max(0, j - MOST_TOKENS + 1), j + 1):
-                start = tokens[i][0]
-                span = text[start:tokens[j][1]]
-                if (text[start].isalnum() or text[start] in "+(") and (sum(c.isdigit() for c in span) >= 4 or any(start <= x and y <= tokens[j][1] for x, y in signs)):
-                    first.append(i)
-                    last.append(j)
-                    features.append(span_features(text, tokens, i, j))
-    return Lattice(tokens, np.array(first, int), np.array(last, int), features)
+    found = [(j - n + 1, j, span_features(traits)) for j, (_, spans) in enumerate(candidates(text)) for n, _, traits in spans]
+    return Lattice(tokens, np.array([i for i, *_ in found], int), np.array([j for _, j, _ in found], int), [features for *_, features in found])
 
 
 def _sums(grid: Lattice, scores: np.ndarray) -> tuple[np.ndarray, float]:
@@ -138,30 +160,44 @@ class SpanField:
     """Weights of span features for each kind."""
 
     weights: dict[str, np.ndarray]
+    known: dict[Traits, tuple[float, int]] = field(default_factory=dict, repr=False, compare=False)
+
+    def best_kind(self, traits: Traits) -> tuple[float, int]:
+        """The score of a span's likeliest kind, and that kind; spans that look alike are scored once."""
+        if (found := self.known.get(traits)) is None:
+            if len(self.known) >= MOST_KNOWN:
+                self.known.clear()
+            none = np.full(len(KINDS), -0.5)
+            scores = sum((self.weights.get(f, none) for f in span_features(traits)), np.zeros(len(KINDS)))
+            found = self.known[traits] = float(scores.max()), int(scores.argmax())
+        return found
 
     def decode(self, text: str) -> list[Span]:
-        """The best division of a window into spans and other tokens."""
-        grid = lattice(text)
-        if not len(grid.first) or not self.weights:
+        """The best division of a window into spans and other tokens.
+
+        A token keeps the place and kind of the best span that ends there, if any, so memory does not
+        grow with the number of candidates.
+        """
+        if not self.weights:
             return []
-        none = np.full(len(KINDS), -0.5)
-        scores = np.array([sum((self.weights.get(f, none) for f in features), np.zeros(len(KINDS))) for features in grid.features])
-        kind, score = scores.argmax(1), scores.max(1)
-        best, back = np.zeros(len(grid.tokens) + 1), np.full(len(grid.tokens) + 1, -1)
-        cuts = np.searchsorted(grid.last, np.arange(len(grid.tokens) + 1))
-        for t in range(len(grid.tokens)):
-            best[t + 1] = best[t]
-            for k in range(cuts[t], cuts[t + 1]):
-                if best[grid.first[k]] + score[k] > best[t + 1]:
-                    best[t + 1], back[t + 1] = best[grid.first[k]] + score[k], k
-        out, t = [], len(grid.tokens)
-        while t:
-            k = back[t]
-            if k < 0:
-                t -= 1
-            else:
-                out.append((int(kind[k]), grid.tokens[grid.first[k]][0], grid.tokens[grid.last[k]][1]))
-                t = grid.first[k]
+        best = deque([0.0], maxlen=MOST_TOKENS + 1)  # weight of the best division before each of the last tokens, latest first
+        ends, starts, sizes, kinds = array("q"), array("q"), array("b"), array("b")
+        for end, spans in candidates(text):
+            top, start, size, kind = best[0], -1, 1, 0
+            for n, begin, traits in spans:
+                score, likeliest = self.best_kind(traits)
+                if best[n - 1] + score > top:
+                    top, start, size, kind = best[n - 1] + score, begin, n, likeliest
+            best.appendleft(top)
+            ends.append(end)
+            starts.append(start)
+            sizes.append(size)
+            kinds.append(kind)
+        out, t = [], len(ends) - 1
+        while t >= 0:
+            if starts[t] >= 0:
+                out.append((kinds[t], starts[t], ends[t]))
+            t -= sizes[t]
         return out[::-1]
 
 
@@ -228,15 +264,17 @@ def fit_span_field(documents: DataFrame, sample_rows: int = 20_000, sample_windo
     return SpanField({f: weights[i] for f, i in names.items()})
 
 
-def find_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
+def find_spans(text: str, model: SpanField) -> tuple[list[Span], list[Span]]:
     """The exact patterns' spans, and those that the field adds where no other span lies."""
     base = pattern_spans(text)
     taken, added = sorted((a, b) for _, a, b in base), []
+    reach = list(accumulate((b for _, b in taken), max))  # where the spans up to each one end at the latest
     for start, end in windows(text):
-        for kind, a, b in field.decode(text[start:end]):
+        for kind, a, b in model.decode(text[start:end]):
             a, b = a + start, b + start
             cut = start and a == start or b == end < len(text)  # the window may have cut it
-            if not cut and all(y <= a or b <= x for x, y in taken if x < b):
+            before = bisect_left(taken, (b,))
+            if not cut and not (before and reach[before - 1] > a):
                 added.append((kind, a, b))
     return base, added
 
@@ -246,7 +284,7 @@ def joined(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{a}:{b}" for kind, a, b in sorted(spans))
 
 
-def find_personal_data(documents: DataFrame, field: SpanField, text_col: str = "text") -> DataFrame:
+def find_personal_data(documents: DataFrame, model: SpanField, text_col: str = "text") -> DataFrame:
     """Add ``base`` and ``added`` to every row: arrays of ``kind``, ``start`` and ``end`` (in code points, end exclusive).
 
     ``base`` holds the matches of the exact patterns, ``added`` what the field found besides. Whole texts are
@@ -256,7 +294,7 @@ def find_personal_data(documents: DataFrame, field: SpanField, text_col: str = "
 
     @F.pandas_udf(f"base {spans}, added {spans}")
     def find(texts: pd.Series) -> pd.DataFrame:
-        rows = [find_spans(t or "", field) for t in texts]
+        rows = [find_spans(t or "", model) for t in texts]
         return pd.DataFrame([[[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(part)] for part in row] for row in rows], columns=["base", "added"])
 
     found = documents.withColumn("_found", find(F.col(text_col)))

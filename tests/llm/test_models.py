@@ -89,6 +89,19 @@ def test_field_adds_looser_notations(spark):
     assert all(r.base == [] and r.added == [] for r in personal_data.find_personal_data(rows, field).collect())
 
 
+def test_spans_of_long_and_odd_texts():
+    # Made-up numbers; the weights know only two notations of phone numbers.
+    unlikely, phone = np.full(4, -0.5), np.array([-0.5, -0.5, -0.5, 9.0])
+    field = personal_data.SpanField({"any": unlikely, "shape d3_d3_d4": phone, "shape d3 d3 d4": phone})
+    text = "call 212_555_0199 or 212 555 0143 " * 3000
+    found = personal_data.find_spans(text, field)[1]
+    assert [text[a:b] for _, a, b in found[:2]] == ["212_555_0199", "212 555 0143"] and len(found) >= 5999
+    for _, spans in personal_data.candidates("7 " * 100_000):
+        assert len(spans) <= personal_data.MOST_TOKENS
+    grid = personal_data.lattice("_12_34__5 (at) x")
+    assert len(grid.features) == len(grid.first) > 0
+
+
 def test_field_sees_capitals_and_inner_blanks(spark):
     rng = random.Random(6)  # made-up addresses
     def text():
