@@ -7,6 +7,7 @@ Spark sums over all documents; a rate follows from its document's shares and the
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +64,7 @@ def fit_steps(rows: DataFrame, targets: np.ndarray, least: float, tolerance: flo
 
     With ``least`` at 1 no document may shrink, so the common scale grows until every target can be met.
     Steps are scaled by the inverse of the active documents' second moments, which keeps their number small.
+    Targets that can't be met, or not within ``most`` steps, are told in a warning with the shares reached.
     """
     k = len(targets)
 
@@ -82,7 +84,7 @@ def fit_steps(rows: DataFrame, targets: np.ndarray, least: float, tolerance: flo
         return out[:k], out[k:2 * k], out[2 * k:].reshape(k, k)
 
     steps: list[np.ndarray] = []
-    while len(steps) < most:
+    while True:
         plain, now, moments = totals(steps)
         total = plain.sum()
         if not total:
@@ -91,7 +93,10 @@ def fit_steps(rows: DataFrame, targets: np.ndarray, least: float, tolerance: flo
         aim = np.where(can, targets, 0) / max(targets[can].sum(), 1e-300)
         scale = max([1.0, *(plain[can] / total / aim[can])]) if least >= 1 else 1.0
         miss = now / total - aim * scale
-        if np.abs(miss).max() <= tolerance * scale:
+        met = np.abs(miss).max() <= tolerance * scale
+        if met or len(steps) == most:
+            if not met or not can[targets > 0].all():
+                warnings.warn(f"Target shares {targets.tolist()} were missed: {(now / max(now.sum(), 1e-300)).round(4).tolist()} reached after {len(steps)} steps", stacklevel=2)
             break
         steps.append(np.linalg.solve(moments / total + 1e-6 * np.eye(k), miss))
     return steps

@@ -61,6 +61,12 @@ class PartRouter:
         scaled = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         return np.argsort(-softmax(np.c_[scaled, np.ones(len(scaled))] @ self.weights), axis=1, kind="stable")
 
+    def visited(self, vectors: np.ndarray, held: dict[int, int], least: int) -> list[np.ndarray]:
+        """The parts that each query visits: ``visits`` of them, and further ones until they hold ``least`` rows."""
+        order = self.parts(vectors)
+        rows = np.array([held.get(part, 0) for part in range(order.shape[1])])[order].cumsum(axis=1)
+        return [parts[:max(self.visits, 1 + n)].astype("int32") for parts, n in zip(order, (rows < least).sum(axis=1))]
+
 
 def fit_router(sample: np.ndarray, parts: int, k: int, recall: float = 0.97) -> PartRouter:
     """Cut the sample's neighbour graph, learn the parts and measure how many a query must visit for ``recall``."""
@@ -108,7 +114,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
 
     Both tables have the columns ``id_col`` and ``vector_col``. Vectors that are null or zero, or hold a
     null or non-finite component, take no part, nor do rows without an id. A row is never its own
-    neighbour. A query that is repeated counts once; a repeated candidate counts each time. The router
+    neighbour. Every query gets ``k`` rows, or all candidates if there are fewer. A query that is repeated counts once; a repeated candidate counts each time. The router
     learns from about ``sample_rows`` vectors; every vector is indexed.
     """
     def usable(df: DataFrame) -> DataFrame:
@@ -123,16 +129,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
     taken = rows.where(place < sample_rows / max(1, total)).orderBy("id").select("vector").toPandas()["vector"]
     router = fit_router(np.stack(taken).astype(float) if len(taken) else np.zeros((0, 0)), min(256, max(16, total // BLOCK_ROWS)), k)
 
-    def routed(visits: int):
-        @F.pandas_udf("array<int>")
-        def parts(values: pd.Series) -> pd.Series:
-            return pd.Series(list(router.parts(np.stack(values).astype(float))[:, :visits].astype("int32"))) if len(values) else pd.Series([], dtype=object)
-        return parts
+    @F.pandas_udf("int")
+    def home(values: pd.Series) -> pd.Series:
+        return pd.Series(router.parts(np.stack(values).astype(float))[:, 0] if len(values) else [], dtype="int32")
+
+    homes = staged(rows.withColumn("part", home("vector")), "vector-parts")
+    held = {r["part"]: r["count"] for r in homes.groupBy("part").count().collect()}
+    # Rows with the query's own id are no candidates, so a query looks for that many more.
+    copies = homes.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+
+    @F.pandas_udf("array<int>")
+    def visited(values: pd.Series) -> pd.Series:
+        return pd.Series(router.visited(np.stack(values).astype(float), held, k + copies) if len(values) else [], dtype=object)
 
-    homes = staged(rows.withColumn("part", routed(1)("vector")[0]), "vector-parts")
-    visits = staged(asked.withColumn("part", F.explode(routed(router.visits)("vector"))), "query-parts")
+    visits = staged(asked.withColumn("part", F.explode(visited("vector"))), "query-parts")
     # Large parts are compared in blocks of rows and blocks of queries.
-    blocks = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in homes.groupBy("part").count().collect()}
+    blocks = {part: -(-n // BLOCK_ROWS) for part, n in held.items()}
     turns = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in visits.groupBy("part").count().collect()}
     both = sorted(set(blocks) & set(turns))
     id_type = rows.schema["id"].dataType.simpleString()

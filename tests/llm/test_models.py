@@ -151,6 +151,22 @@ def test_expected_tokens_meet_targets(spark, least):
     assert mixed["rate"].min() >= least and len(mixed) == 502 and (mixed["copies"] - mixed["rate"]).abs().max() < 1
 
 
+def test_missed_targets_are_told(spark):
+    rows = spark.createDataFrame([(10, [1.0, 0.0]), (20, [1.0, 0.0])], "tokens long, shares array<double>")
+    with pytest.warns(UserWarning, match="were missed"):
+        mixing.fit_steps(rows, np.array([0.5, 0.5]), 0.0)
+    even = spark.createDataFrame([(10, [1.0, 0.0]), (30, [0.0, 1.0])], "tokens long, shares array<double>")
+    with pytest.warns(UserWarning, match="after 0 steps"):
+        mixing.fit_steps(even, np.array([0.5, 0.5]), 0.0, most=0)
+
+
+def test_queries_visit_parts_until_they_hold_enough_rows():
+    router = neighbours.PartRouter(np.array([[3.0, 2.0, 1.0, 0.0], [0.0, 0.0, 0.0, 0.0]]), 1)
+    ask = np.array([[1.0], [-1.0]])
+    assert [parts.tolist() for parts in router.visited(ask, {0: 5, 1: 1, 3: 9}, 6)] == [[0, 1], [3]]
+    assert [len(parts) for parts in router.visited(ask, {0: 5, 1: 1, 3: 9}, 99)] == [4, 4]
+
+
 def test_mixing_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, label string")
     assert mixing.mix_to_targets(df, df, {"a": 1.0}).count() == 0
