@@ -365,7 +365,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
         return pd.Series([written(outline(parse(t))[0]) for t in texts], dtype=object)
 
     shapes = staged(pages.where("html != ''").select("host", shape("html").alias("shape")), "page-outlines")
-    models = shapes.groupBy("host").agg(F.min_by("shape", F.xxhash64("shape")).alias("model"))
+    # Read back, the models are a plain side of the join, so Spark can split a host with very many pages.
+    models = staged(shapes.groupBy("host").agg(F.min_by("shape", F.xxhash64("shape")).alias("model")), "host-models")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
