@@ -84,6 +84,25 @@ def test_sweep_matches_brute_force_and_laws(spark, records):
                 assert got[",".join(bigger)]["posterior_reid"] >= r["posterior_reid"] - 1e-12
 
 
+def test_sweep_with_values_in_too_many_records_for_a_task(spark):
+    rng = random.Random(5)  # made-up records
+    rows = [(rng.choice("de"), str(rng.randrange(40)), rng.choice(["x", None]), rng.choice("ab"), rng.choice(["v", "w", None]), rng.choice("st")) for _ in range(300)]
+    df = spark.createDataFrame(rows, "dataset string, q1 string, q2 string, q3 string, s string, t string")
+    args = df, ["dataset"], ["q1", "q2", "q3"], ["s", "t"], rk.qid_subsets(["q1", "q2", "q3"])
+    found = {most: Counter(map(tuple, rk.sweep(*args, most_records=most).collect())) for most in (0, 50, 1000)}
+    assert found[0] == found[50] == found[1000] and len(found[0]) == 28
+    for dataset, qids, _, attribute, *_, reid, ai in found[50]:
+        mine = [r for r in rows if r[0] == dataset]
+        assert (reid, ai) == pytest.approx(brute_force(mine, ["q1", "q2", "q3"], qids.split(","), 4 if attribute == "s" else 5))
+
+
+@pytest.mark.parametrize("query", [plans.risk_sweep])
+def test_records_are_not_multiplied_by_subsets_before_a_shuffle(spark, tmp_path, query):
+    columns = ["dataset", *rk.VACCINATION_QIDS, *rk.VACCINATION_SENSITIVE]
+    spark.createDataFrame([("d", *"1234567", "v", None)], ", ".join(f"{c} string" for c in columns)).write.parquet(f"{tmp_path}/vaccinations.parquet")
+    assert "Generate" not in query(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_approximate_sweep_is_close_and_bounded(spark):
     import random
     rnd = random.Random(7)
