@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -103,6 +104,13 @@ def test_records_are_not_multiplied_by_subsets_before_a_shuffle(spark, tmp_path,
     assert "Generate" not in query(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_assessed_records_are_not_multiplied_by_subsets(spark, tmp_path):
+    specs = spark.createDataFrame([("good", "d", QIDS, ["dx"], 1)], "name string, path string, qids array<string>, sensitive_attributes array<string>, spec_pos long")
+    found = plans.assess(spark, spark.createDataFrame(ROWS, SCHEMA), specs, f"{tmp_path}/out").results
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan and not re.search(r"Generate.*_subset", plan)
+
+
 def test_approximate_sweep_is_close_and_bounded(spark):
     import random
     rnd = random.Random(7)
