@@ -97,7 +97,7 @@ def test_sweep_with_values_in_too_many_records_for_a_task(spark):
         assert (reid, ai) == pytest.approx(brute_force(mine, ["q1", "q2", "q3"], qids.split(","), 4 if attribute == "s" else 5))
 
 
-@pytest.mark.parametrize("query", [plans.risk_sweep, plans.risk_growth_by_size, plans.riskiest_qid_subsets])
+@pytest.mark.parametrize("query", [plans.risk_sweep, plans.risk_growth_by_size, plans.riskiest_qid_subsets, plans.posterior_inference])
 def test_records_are_not_multiplied_by_subsets_before_a_shuffle(spark, tmp_path, query):
     columns = ["dataset", *rk.VACCINATION_QIDS, *rk.VACCINATION_SENSITIVE]
     spark.createDataFrame([("d", *"1234567", "v", None)], ", ".join(f"{c} string" for c in columns)).write.parquet(f"{tmp_path}/vaccinations.parquet")
