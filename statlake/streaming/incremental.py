@@ -1,13 +1,15 @@
 """Incremental versions of the series, API and reading jobs with Structured Streaming.
 
-Every job follows one pattern, chosen because its results depend on whole
-groups (a file's level count, an endpoint's page walk, a file's validity):
+Results depend on whole groups (a file's level count, an endpoint's page walk, a
+file's validity), which later batches may still change. So every job follows one
+pattern:
 
-1. each micro-batch is staged under its batch id with ``overwrite``, so a batch
-   replayed after a restart replaces itself instead of adding rows again;
-2. only the keys the batch touched (series files, endpoints) are recomputed
-   from the staged rows and written with dynamic partition overwrite, or, for
-   the daily mean, only mergeable partial sums are staged.
+1. each micro-batch works on its own rows only, and stores their results under
+   its batch id with ``overwrite``, so a batch replayed after a restart replaces
+   itself instead of adding rows again;
+2. beside them it stores a small summary of its groups (levels, page states,
+   partial sums). Reading combines the summaries of all batches and keeps the
+   results that they call for.
 
 The streaming checkpoint records which batches are committed; together with
 the idempotent writes above a stop and restart neither loses nor repeats rows.
@@ -17,10 +19,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from statlake.operators import api
 from statlake.operators import readings as rd
@@ -30,22 +33,9 @@ from statlake.session import entries, fresh_dir
 from statlake.sources.tables import read_table
 
 
-def _stage(batch: DataFrame, path: str, batch_id: int, keys: tuple[str, ...] = ()) -> None:
-    """Write a batch, with one folder for each value of ``keys``; large ones are spread over several files."""
-    rows = batch.hint("rebalance", *keys) if keys else batch
-    rows.write.mode("overwrite").partitionBy(*keys).parquet(f"{path}/batch_id={batch_id}")
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def _staged(spark: SparkSession, path: str, batch_id: int, schema, keys: tuple[str, ...]) -> DataFrame:
-    """All staged rows that share their ``keys`` with the batch; other keys' folders aren't read."""
-    rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
-    touched = rows.filter(F.col("batch_id") == batch_id).select(*keys).distinct()
-    return rows.join(touched, list(keys), "left_semi").select(schema.fieldNames())
+def _stage(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write what a batch adds; if the batch is replayed it replaces this again."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
@@ -78,30 +68,35 @@ def stream_series(spark: SparkSession, lines: DataFrame, landed_files: DataFrame
                   policy: str = "compat") -> DataFrame:
     """Harmonise series lines as they arrive; returns the accumulated output.
 
-    A file's level profile depends on all its lines, so each batch recomputes
-    the files it touched from their staged lines and overwrites their output."""
+    Whether a file has several levels, and so is split by level, depends on all
+    its lines. Until it has shown a second level, its lines are stored both as
+    national and as split rows; reading keeps the kind that its levels call
+    for. So each line is harmonised once, however many batches follow."""
     snapshot = se.latest_run(landed_files)
     places = se.place_dimension(localities, place_ids)
-    schema = lines.schema
-    staged_path, out_path = f"{work}/staged_lines", f"{work}/observations"
+    levels_path, out_path = f"{work}/levels", f"{work}/observations"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        mine = batch.filter(F.col("snapshot") == snapshot)
-        _stage(mine, staged_path, batch_id, ("file_name",))
-        staged = _staged(spark, staged_path, batch_id, schema, ("file_name",))
-        if staged.isEmpty():
+        run = se.prepare_run(landed_files, batch, catalog, themes, snapshot)
+        if run.levels.isEmpty():
             return
-        run = se.prepare_run(landed_files, staged, catalog, themes, snapshot)
-        rows = se.harmonize(run, places, policy)
-        # Files whose output became empty still replace their old partition.
-        marker = run.files.join(staged.select("file_name").distinct(), "file_name", "left_semi").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != "code"], "code")
-        _overwrite_partitions(rows.unionByName(marker.select(rows.columns)), out_path, ["code"])
+        _stage(run.levels.join(run.files.filter("has_nivnome").select("file_name", "code"), "file_name").select("code", "nivnome"),
+               levels_path, batch_id)
+        if policy == "compat":
+            kinds = {False: run.accepted.filter("not multi_level"), True: run.accepted.filter("has_nivnome")}
+        else:
+            kinds = {None: run.accepted}
+        rows = [se.harmonize(replace(run, accepted=files if split is None else files.withColumn("multi_level", F.lit(split))), places, policy)
+                .withColumn("split", F.lit(split).cast("boolean")) for split, files in kinds.items()]
+        _stage(reduce(DataFrame.unionByName, rows), out_path, batch_id)
 
     run_until_caught_up(lines, on_batch, f"{work}/checkpoint")
-    empty = ", ".join(f"{c} {'double' if c == 'value' else 'string'}" for c in se.OUTPUT_COLUMNS)
-    out = read_output(spark, out_path, se.OUTPUT_COLUMNS, empty)
-    return out.filter(F.col("file_name").isNotNull())
+    columns = ", ".join(f"{c} {'double' if c == 'value' else 'string'}" for c in se.OUTPUT_COLUMNS)
+    out = read_output(spark, out_path, [*se.OUTPUT_COLUMNS, "split"], f"{columns}, split boolean")
+    levels = read_output(spark, levels_path, ["code", "nivnome"], "code string, nivnome string").distinct()
+    several = levels.groupBy("code").agg((F.count(F.lit(1)) > 1).alias("several"))
+    return (out.join(several, "code", "left")
+            .filter(F.col("split").isNull() | (F.col("split") == F.coalesce("several", F.lit(False)))).select(se.OUTPUT_COLUMNS))
 
 
 def read_output(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
@@ -130,29 +125,27 @@ RECORD_COLUMNS = ["response_id", "snapshot", "endpoint", "page_offset", "positio
 
 
 def stream_records(spark: SparkSession, responses: DataFrame, work: str) -> DataFrame:
-    """Unwrap API pages into records as they land; each batch re-walks the pages of
-    the endpoints it touched, so a page arriving late still counts."""
-    schema = responses.schema
-    staged_path, out_path = f"{work}/staged_pages", f"{work}/records"
+    """Unwrap API pages into records as they land; returns the records of the pages that count.
+
+    Each batch stores its pages' records once, and their states beside them.
+    Which pages count depends on all pages of an endpoint, so that is decided
+    from the states alone when the records are read, and a late page still counts."""
+    pages_path, out_path = f"{work}/pages", f"{work}/records"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        mine = batch.filter((F.col("source") == api.API_SOURCE) & F.col("endpoint").isNotNull())
-        _stage(mine, staged_path, batch_id, ("snapshot", "endpoint"))
-        staged = _staged(spark, staged_path, batch_id, schema, ("snapshot", "endpoint"))
-        touched = staged.select("snapshot", "endpoint").distinct()
-        kept = api.trim_pages(api.page_records(api.landed_pages(staged)))
-        recs = api.explode_records(kept, ["response_id", "snapshot", "endpoint", "page_offset"])
-        # Endpoints whose result became empty still replace their old partition.
-        marker = touched.select(*[F.col(f.name) if f.name in touched.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                                  for f in recs.schema])
-        _overwrite_partitions(recs.unionByName(marker).withColumn("run", F.col("snapshot")).withColumn("ep", F.col("endpoint")),
-                              out_path, ["run", "ep"])
+        pages = api.page_records(api.landed_pages(batch))
+        _stage(pages.drop("body", "records"), pages_path, batch_id)
+        _stage(api.explode_records(pages, RECORD_COLUMNS[:4]), out_path, batch_id)
 
     run_until_caught_up(responses, on_batch, f"{work}/checkpoint")
-    out = read_output(spark, out_path, RECORD_COLUMNS,
-                      "response_id bigint, snapshot string, endpoint string, page_offset bigint, "
-                      "position bigint, record string")
-    return out.filter(F.col("response_id").isNotNull())
+    page = "response_id long, snapshot string, endpoint string, page_offset long"
+    fetched = responses.schema["fetched_at"].dataType.simpleString()
+    records = read_output(spark, out_path, [*RECORD_COLUMNS, "batch_id"], f"{page}, position long, record string, batch_id long")
+    pages = read_output(spark, pages_path, [*RECORD_COLUMNS[:4], "fetched_at", "page_state", "batch_id"],
+                        f"{page}, fetched_at {fetched}, page_state string, batch_id long")
+    kept = api.trim_pages(api.latest_fetch(pages))
+    same = [records[c].eqNullSafe(kept[c]) for c in ("batch_id", "snapshot", "endpoint", "page_offset")]
+    return records.join(kept, same, "left_semi").select(RECORD_COLUMNS)
 
 
 def stream_api_records(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
