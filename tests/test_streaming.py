@@ -62,6 +62,20 @@ def test_series_stream_in_several_batches_equals_batch(spark, tmp_path):
     assert as_bag(got) == as_bag(harmonize_series(spark, folder).collect())
 
 
+def test_streams_store_files_by_batch_not_by_key(spark, tmp_path):
+    for stream, name in ((inc.stream_series_observations, "series"), (inc.stream_api_records, "api")):
+        stream(spark, data_dir("sf0.001"), str(tmp_path / name))
+        folders = [d for d, _, files in os.walk(tmp_path / name) if any(f.endswith(".parquet") for f in files)]
+        assert 0 < len(folders) <= 2, "many series or endpoints must not mean many small files"
+
+
+def test_api_stream_in_several_batches_equals_kept_pages(spark, tmp_path):
+    folder, landed = data_dir("odd"), str(tmp_path / "landed")
+    _split_table(spark, folder, "responses", landed, 3)
+    got = inc.stream_api_records(spark, landed, str(tmp_path / "several")).collect()
+    assert got and as_bag(got) == as_bag(inc.stream_api_records(spark, folder, str(tmp_path / "one")).collect())
+
+
 def test_api_stream_equals_kept_pages(spark, tmp_path):
     from statlake.plans.api import _harvest
     from statlake.operators import api
