@@ -3,12 +3,16 @@
 Each quasi-identifier (QID) has levels: its values in ever coarser form, the last one the same for all
 records. Choosing a level for every QID sorts records into classes of equal values. Choices are measured in
 the order of the sum of their levels, all those of one sum in one pass, until one of them is safe.
+
+Coarser levels only ever join classes. So if few QIDs are unsafe while all others are hidden, every choice
+that shows as much of them is unsafe too, and isn't measured.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 from itertools import product
+from operator import le, lt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,7 @@ from statlake.operators.joins import measured
 from statlake.operators.risk import VACCINATION_QIDS
 
 HIDDEN = "*"
+SHOWN_FIRST = 2  # measure choices that show up to so many QIDs before all others
 
 
 def vaccination_levels() -> dict[str, list[Column]]:
@@ -59,16 +64,32 @@ def safe_levels(records: DataFrame, levels: dict[str, list[Column]], least_class
     base = 1 + max(map(len, levels.values()))
     distinct = measured(records.groupBy("dataset", *qids).agg(F.count("*").alias("w")))
     choices = sorted(product(*[range(len(levels[q]) + 1) for q in qids]), key=sum)
-    open_, found = {r["dataset"] for r in distinct.select("dataset").distinct().collect()}, {}
-    for total in range(sum(choices[-1]) + 1):
-        if not open_:
-            break
-        codes = [reduce(lambda code, level: code * base + level, c, 0) for c in choices if sum(c) == total]
-        rows = distinct.filter(F.col("dataset").isin(list(open_))).withColumn("choice", F.explode(F.lit(np.array(codes, np.int64))))
-        classes = _with_class(rows, qids, levels, base).groupBy("dataset", "choice", "k0", "k1").agg(F.sum("w").alias("n"))
+    top = choices[-1]
+    open_, found = {r["dataset"] for r in distinct.select("dataset").dropna().distinct().collect()}, {}
+    unsafe: dict[str, list[tuple[int, ...]]] = {d: [] for d in open_}
+    unsafe_part = 100 * F.col("small") > percent * F.col("n")
+
+    def judged(wanted: list[tuple[int, ...]]) -> DataFrame | None:
+        """Class sizes of the wanted choices, for each dataset without those that are finer than an unsafe one."""
+        by_code = {(d, reduce(lambda code, level: code * base + level, c, 0)) for d in open_ for c in wanted
+                   if not any(all(map(le, c, coarser)) for coarser in unsafe[d])}
+        if not by_code:
+            return None
+        codes = {d: np.array(sorted(code for of, code in by_code if of == d), np.int64) for d in open_}
+        which = F.coalesce(*[F.when(F.col("dataset") == d, F.lit(c)) for d, c in codes.items() if len(c)])
+        classes = (_with_class(distinct.withColumn("choice", F.explode(which)), qids, levels, base)
+                   .groupBy("dataset", "choice", "k0", "k1").agg(F.sum("w").alias("n")))
         small = F.col("n") < least_class
-        sums = classes.groupBy("dataset", "choice").agg(F.sum("n").alias("n"), F.sum(F.when(small, F.col("n")).otherwise(0)).alias("small"), F.count_if(~small).alias("classes"))
-        best = sums.filter(100 * F.col("small") <= percent * F.col("n")).groupBy("dataset").agg(F.min(F.struct(-F.col("classes"), "choice"))["choice"].alias("choice"))
+        return classes.groupBy("dataset", "choice").agg(F.sum("n").alias("n"), F.sum(F.when(small, F.col("n")).otherwise(0)).alias("small"), F.count_if(~small).alias("classes"))
+
+    for shown in range(1, min(SHOWN_FIRST, len(qids) - 1) + 1):
+        if (sums := judged([c for c in choices if sum(map(lt, c, top)) == shown])) is not None:
+            for r in sums.filter(unsafe_part).collect():
+                unsafe[r["dataset"]].append(tuple(r["choice"] // base ** place % base for place in reversed(range(len(qids)))))
+    for total in range(sum(top) + 1):
+        if (sums := judged([c for c in choices if sum(c) == total])) is None:
+            continue
+        best = sums.filter(~unsafe_part).groupBy("dataset").agg(F.min(F.struct(-F.col("classes"), "choice"))["choice"].alias("choice"))
         found |= {r["dataset"]: r["choice"] for r in best.collect()}
         open_ -= found.keys()
     return found

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from statlake.operators import release as rl
 from statlake.operators import risk as rk
 from statlake.plans import risk as plans
 from statlake.sources.publishing import current
@@ -213,3 +214,11 @@ def test_released_microdata_equal_all_choices(spark, tmp_path):
         assert Counter(tuple(r)[1:8] for r in found if r.dataset == name) == plain_release(records)
     report = {r.dataset: r for r in spark.read.json(f"{current(spark, f'{tmp_path}/out')}/report").collect()}
     assert report["tiny"].levels is None and report["a"].n_withheld == 400 - sum(r.dataset == "a" for r in found)
+
+
+def test_choices_finer_than_an_unsafe_one_are_not_measured(spark, monkeypatch):
+    records = spark.range(40).select(F.lit("d").alias("dataset"), F.col("id").cast("string").alias("a"), *[F.lit("x").alias(q) for q in "bcd"])
+    measured, plain = [], rl._with_class
+    monkeypatch.setattr(rl, "_with_class", lambda rows, *args: measured.extend(r.choice for r in rows.select("choice").distinct().collect()) or plain(rows, *args))
+    assert rl.safe_levels(records, {q: [F.col(q)] for q in "abcd"}) == {"d": 8}
+    assert [choice for choice in measured if choice < 8] == [7], "everyone has a value of their own in a"
