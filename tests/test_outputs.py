@@ -56,3 +56,11 @@ def test_deeply_nested_page_is_read():
 def test_folding_covers_later_scripts(spark):
     row = spark.createDataFrame([("が", "が")], "a string, b string").select(text.fold_accents("a").alias("a"), text.fold_accents("b").alias("b")).first()
     assert row.a == row.b == "か"
+
+
+def test_rows_of_sliced_csv_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("a.csv", 1, "x"), ("b.csv", 2, "y")], "file_name string, line_no long, value string")
+    headers = spark.createDataFrame([("a.csv", "v"), ("b.csv", "v")], "file_name string, header string")
+    text = sinks._sliced_text(rows, headers, [F.col("value")], "line_no")
+    assert "SortMergeJoin" not in text._jdf.queryExecution().executedPlan().toString()
+    assert sorted(line for r in text.collect() for line in r.value.split("\n") if line != "v") == ["x", "y"]
