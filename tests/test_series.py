@@ -7,6 +7,7 @@ import pytest
 from statlake.operators import manifest as mf
 from statlake.operators import series as se
 from statlake.plans import series as ps
+from statlake.sources.publishing import current
 
 DATE = "2020-01-01T23:00:00-03:00"
 CATALOG_FILES = ["metadata.csv", "themes.csv", "territories.csv", "countries.csv", "latest_updates.csv"]
@@ -91,11 +92,11 @@ def test_process_run_writes_slices_and_manifest(spark, tables, tmp_path):
     out = str(tmp_path / "published")
     rows = ps.process_series_run(spark, tables, output_dir=out).collect()
     assert len(rows) == 6
-    folders = {os.path.basename(p): p for p in glob.glob(f"{out}/observations/file_name=*")}
+    folders = {os.path.basename(p) for p in glob.glob(f"{current(spark, out)}/observations/file_name=*")}
     assert len(folders) == 5
 
     def read(name):
-        parts = sorted(glob.glob(f"{folders['file_name=' + name]}/part-*"))
+        parts = sorted(glob.glob(f"{current(spark, out)}/observations/file_name={name}/part-*"))
         return [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
 
     assert read("Estados_E.csv") == ["wikidataId,date,serie_e"]
@@ -104,7 +105,7 @@ def test_process_run_writes_slices_and_manifest(spark, tables, tmp_path):
     assert read("Municípios_M.csv")[0] == "wikidataId,date,serie_m"
     assert sorted(read("Municípios_M.csv")[1:]) == ["QC1,2020-01-01,6.0", "QC2,2020-01-01,7.0",
                                                      "QC3,2020-01-01,7.0"]
-    manifest = json.loads(open(glob.glob(f"{out}/manifest/part-*")[0], encoding="utf-8").read())
+    manifest = json.loads(open(glob.glob(f"{current(spark, out)}/manifest/part-*")[0], encoding="utf-8").read())
     assert set(manifest["inputFiles"]) == {"N.csv", "S.csv", "Estados_M.csv", "Municípios_M.csv", "Estados_E.csv"}
     assert manifest["inputFiles"]["Estados_E.csv"] == {"provenance": "https://pub.example/E",
                                                        "entityType": "AdministrativeArea1"}
