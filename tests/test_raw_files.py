@@ -101,6 +101,18 @@ def test_smallest_sets_equal_brute_force(spark, seed, columns, rows, limit):
     assert sorted(found) == sorted(brute_force(records, qids, limit))
 
 
+def test_sets_are_counted_without_a_row_per_record_and_set(spark, monkeypatch):
+    qids = [f"q{i}" for i in range(5)]
+    hashes = risk_search.hashed(spark.createDataFrame(people(5, 5, 200), ", ".join(f"{q} string" for q in qids)), qids)
+    single = risk_search.measure_single(hashes)
+    most, masks = {qid: found[3] for qid, found in single.items()}, [0b11, 0b10100, 0b11100, 0b11111]
+    shuffled = risk_search.measure(hashes, masks, 200, most, most_records=0)
+    monkeypatch.setattr(risk_search, "by_subset", None)
+    counted = risk_search.measure(hashes, masks, 200, most)
+    assert {m: c for m, (c, _) in counted.items()} == {m: c for m, (c, _) in shuffled.items()}
+    assert all(abs(counted[m][1] - shuffled[m][1]) < 1e-9 for m in masks)
+
+
 def test_search_budget_is_stated(spark):
     with pytest.raises(SubsetBudgetError):
         risk_search.smallest_sets(spark.createDataFrame([("a", "b")] * 9, "x string, y string"), ["x", "y"], max_sets=1)
