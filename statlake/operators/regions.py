@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.text import territory_key
-from statlake.operators.joins import kept
+from statlake.operators.joins import kept, measured
 from statlake.operators.series import CITY_LEVEL
 
 MUNICIPALITIES = "localidades/municipios.json"
 REGION_LISTS = ("localidades/regioes-metropolitanas.json", "localidades/regioes-integradas-de-desenvolvimento.json")
+LINES_OF_A_TASK = 250_000
 
 
 def _elements(files: DataFrame, paths: tuple[str, ...]) -> DataFrame:
@@ -66,13 +67,14 @@ def regional_totals(lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """``(code, level, place_id, date, total, n_values, n_members)`` from municipal lines with their municipality.
 
     Of several lines for a municipality and date the last one counts. A total is there if at least one
-    municipality of the place has a value; ``n_members`` says how many it has in all. Lines are combined
-    per municipality before they meet the places above it.
+    municipality of the place has a value; ``n_members`` says how many it has in all. All lines of a series and
+    date meet in one task, which totals them for every place, so lines are shuffled once and never once per place.
     """
     dated = lines.select("code", "municipality_id", F.substring("valdata", 1, 10).alias("date"), "line_no", "valvalor").filter("date != ''")
+    dated = dated.repartition(1 + dated.count() // LINES_OF_A_TASK, "code", "date")
     last = dated.groupBy("code", "municipality_id", "date").agg(F.max_by("valvalor", "line_no").alias("value"))
     members = hierarchy.groupBy("level", "place_id").agg(F.count("*").alias("n_members"))
-    above = hierarchy.select("municipality_id", "level", "place_id").join(members, ["level", "place_id"])
+    above = measured(hierarchy.select("municipality_id", "level", "place_id").join(members, ["level", "place_id"]))
     return (last.filter("value is not null and not isnan(value)").join(above, "municipality_id")
             .groupBy("code", "level", "place_id", "date", "n_members").agg(F.sum("value").alias("total"), F.count("*").alias("n_values"))
             .select("code", "level", "place_id", "date", "total", "n_values", "n_members"))

@@ -3,6 +3,7 @@
 import itertools
 import json
 import random
+import re
 
 import pytest
 
@@ -79,6 +80,14 @@ def test_places_above_municipalities_and_their_totals(spark):
         ("s", "regioes-metropolitanas", "01", day, 10.0, 1, 1)]
 
 
+def test_totals_shuffle_no_row_per_place(spark):
+    hierarchy = spark.createDataFrame([("1", "UF", "7", "S"), ("2", "UF", "7", "S")], "municipality_id string, level string, place_id string, place_name string")
+    lines = spark.createDataFrame([("s", "1", "2020-01-01", 1, 5.0), ("s", "2", "2020-01-01", 2, 6.0)], "code string, municipality_id string, valdata string, line_no long, valvalor double")
+    totals = regions.regional_totals(lines, hierarchy)
+    assert [tuple(r) for r in totals.collect()] == [("s", "UF", "7", "2020-01-01", 11.0, 2, 2)]
+    assert not re.search(r"hashpartitioning\(code#\d+, level#", totals._jdf.queryExecution().executedPlan().toString())
+
+
 def people(seed, columns, rows):
     """Made-up records whose first columns tell people apart best."""
     rng = random.Random(seed)
