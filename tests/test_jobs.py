@@ -1,6 +1,7 @@
 """Whole jobs: what they leave in their output folder, and their laws on the small table copy with odd rows."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -128,7 +129,9 @@ def test_store_keeps_the_last_line_of_each_point(spark):
                                   ("a", "BRA", "2020-01-01", 3, float("nan"), "Country"), ("a", "Q1", "2020-01-01", 2, 5.0, "Estados")],
                                  "code string, entity string, date string, line_no long, value double, level string")
     entries = spark.createDataFrame([("a", "v", "https://u.example")], "code string, variable string, source_url string")
-    got = {(r.entity, r.entity_type, str(r.value), r.n_lines, r.variable, r.provenance) for r in se.current_observations(rows, entries).collect()}
+    stored = se.current_observations(rows, entries)
+    got = {(r.entity, r.entity_type, str(r.value), r.n_lines, r.variable, r.provenance) for r in stored.collect()}
+    assert not re.search(r"hashpartitioning\([^)]*line_no#", stored._jdf.queryExecution().executedPlan().toString())
     assert got == {("BRA", "Country", "nan", 2, "v", "https://u.example"), ("Q1", "AdministrativeArea1", "5.0", 1, "v", "https://u.example")}
 
 
