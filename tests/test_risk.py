@@ -98,6 +98,16 @@ def test_sweep_with_values_in_too_many_records_for_a_task(spark):
         assert (reid, ai) == pytest.approx(brute_force(mine, ["q1", "q2", "q3"], qids.split(","), 4 if attribute == "s" else 5))
 
 
+def test_more_records_get_more_tasks(spark, monkeypatch):
+    df = spark.createDataFrame([("d", str(i % 7), str(i % 5), "v") for i in range(300)], "dataset string, q1 string, q2 string, s string")
+    args = df, ["dataset"], ["q1", "q2"], ["s"], [("q1", "q2")]
+    few = rk.sweep(*args).collect()
+    monkeypatch.setattr(rk, "RECORDS_OF_A_TASK", 4)
+    found = rk.sweep(*args)
+    assert re.search(r"RepartitionByExpression \[_key#\d+L\], 75\b", found._jdf.queryExecution().optimizedPlan().toString())
+    assert found.collect() == few and few[0]["n_classes"] == 35
+
+
 @pytest.mark.parametrize("query", [plans.risk_sweep, plans.risk_growth_by_size, plans.riskiest_qid_subsets, plans.posterior_inference])
 def test_records_are_not_multiplied_by_subsets_before_a_shuffle(spark, tmp_path, query):
     columns = ["dataset", *rk.VACCINATION_QIDS, *rk.VACCINATION_SENSITIVE]
