@@ -64,3 +64,13 @@ def test_rows_of_sliced_csv_are_shuffled_once(spark):
     text = sinks._sliced_text(rows, headers, [F.col("value")], "line_no")
     assert "SortMergeJoin" not in text._jdf.queryExecution().executedPlan().toString()
     assert sorted(line for r in text.collect() for line in r.value.split("\n") if line != "v") == ["x", "y"]
+
+
+def test_text_of_sliced_csv_is_made_after_the_shuffle(spark):
+    rows = spark.createDataFrame([("a.csv", 2, "y"), ("a.csv", 1, "x"), ("a.csv", 1, None)], "file_name string, line_no long, value string")
+    headers = spark.createDataFrame([("a.csv", "v"), ("none.csv", "w")], "file_name string, header string")
+    text = sinks._sliced_text(rows, headers, [F.col("value"), F.col("line_no").cast("string")], "line_no")
+    plan = text._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("concat_ws") < plan.index("RepartitionByExpression") and plan.count("concat_ws") == 1
+    found = "\n".join(r.value for r in text.filter("file_name = 'a.csv'").collect())
+    assert found.replace("v\n", "").split("\n") == [",1", "x,1", "y,2"]
