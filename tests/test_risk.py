@@ -108,6 +108,28 @@ def test_more_records_get_more_tasks(spark, monkeypatch):
     assert found.collect() == few and few[0]["n_classes"] == 35
 
 
+def plan_nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from plan_nodes(plan.children().apply(i))
+
+
+def test_records_are_shuffled_as_few_longs(spark, monkeypatch):
+    rng = random.Random(8)  # made-up records
+    qids = [f"q{i}" for i in range(5)]
+    rows = [(rng.choice("de"), *[rng.choice(["a", "b", "c", None]) for _ in qids], rng.choice("vw")) for _ in range(200)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("dataset", *qids, "s")))
+    args = df, ["dataset"], qids, ["s"], [tuple(qids), ("q1", "q3"), ("q0",)]
+    found = rk.sweep(*args)
+    widths = [n.output().size() for n in plan_nodes(found._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "RepartitionByExpression"]
+    assert widths and max(widths) == 3
+    # Columns with more values than this keep their hashes, which fill a long each.
+    monkeypatch.setattr(rk, "MOST_NUMBERED", 3)
+    assert Counter(map(tuple, rk.sweep(*args).collect())) == Counter(map(tuple, found.collect()))
+    for dataset, subset, _, _, *_, reid, ai in found.collect():
+        assert (reid, ai) == pytest.approx(brute_force([r for r in rows if r[0] == dataset], qids, subset.split(","), 6))
+
+
 @pytest.mark.parametrize("query", [plans.risk_sweep, plans.risk_growth_by_size, plans.riskiest_qid_subsets, plans.posterior_inference])
 def test_records_are_not_multiplied_by_subsets_before_a_shuffle(spark, tmp_path, query):
     columns = ["dataset", *rk.VACCINATION_QIDS, *rk.VACCINATION_SENSITIVE]
