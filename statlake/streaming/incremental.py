@@ -50,12 +50,15 @@ def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Read a landed table (``<folder>/<name>.parquet``, a file or a folder of parts)
-    as a stream of its Parquet files."""
+    as a stream of its Parquet files.
+
+    A batch takes as many files as fit in ``bytes_per_batch``, at least one. So all cores share the work,
+    and many small files don't mean many batches."""
     schema = read_table(spark, folder, name).schema
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if os.path.isfile(path.replace("file:", "", 1)):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)

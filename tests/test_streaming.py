@@ -76,6 +76,16 @@ def test_api_stream_in_several_batches_equals_kept_pages(spark, tmp_path):
     assert got and as_bag(got) == as_bag(inc.stream_api_records(spark, folder, str(tmp_path / "one")).collect())
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    landed, work = str(tmp_path / "landed"), str(tmp_path / "work")
+    _split_table(spark, data_dir("odd"), "responses", landed, 5)
+    assert inc.stream_api_records(spark, landed, work).count() > 0
+    assert [d for d in os.listdir(f"{work}/pages") if d.startswith("batch_id=")] == ["batch_id=0"]
+    files = inc.table_stream(spark, landed, "responses", bytes_per_batch=1)
+    inc.stream_records(spark, files, f"{work}/single")
+    assert len([d for d in os.listdir(f"{work}/single/pages") if d.startswith("batch_id=")]) == 5
+
+
 def test_api_stream_equals_kept_pages(spark, tmp_path):
     from statlake.plans.api import _harvest
     from statlake.operators import api
